@@ -75,36 +75,42 @@ def _norm(v: list[float]) -> float:
     return math.sqrt(sum(x * x for x in v))
 
 
+def _sql_double(x: float) -> str:
+    """A double literal for Spark SQL that parses back to exactly ``x``."""
+    if math.isfinite(x):
+        return f"{float(x)!r}D"
+    return f"CAST('{'NaN' if math.isnan(x) else ('Infinity' if x > 0 else '-Infinity')}' AS DOUBLE)"
+
+
 def fit_svm_sgd(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
                 num_iterations: int = 100, step: float = 1.0, reg: float = 0.01,
                 convergence_tol: float = 0.001, name: str = "svm") -> LinearModel:
     """Full-batch subgradient descent on the hinge loss, as described in the module doc.
 
     ``train`` may hold features already transformed (e.g. centred); the columns
-    named in ``features`` are read with NULL as 0.0.
+    named in ``features`` are read with NULL as 0.0.  The rows are persisted
+    once as ``v_j = z * x_j``; each step is then one SQL aggregate
+    ``sum(CASE WHEN w . v < 1 THEN v_j ELSE 0 END)`` over them, built as text
+    so a step costs one planning round and one job.
     """
-    z = (F.col(label) * 2 - 1).alias("z")
-    data = train.select(z, *[filled(c).alias(f"x{j}") for j, c in enumerate(features)])
+    z = F.col(label) * 2 - 1
+    data = train.select(*[(z * filled(c)).alias(f"v{j}") for j, c in enumerate(features)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = train.sparkSession
     try:
         n = data.count()
         d = len(features)
         w = [0.0] * d
         if n == 0:
             return LinearModel(name, w, list(features), "svm", 0)
-        xs = [F.col(f"x{j}") for j in range(d)]
+        sums = ", ".join(f"sum(CASE WHEN m < 1 THEN v{j} ELSE 0D END) AS s{j}" for j in range(d))
+        vs = ", ".join(f"v{j}" for j in range(d))
         done = 0
         for t in range(1, num_iterations + 1):
-            margin = F.lit(0.0)
-            for wj, xj in zip(w, xs):
-                margin = margin + F.lit(wj) * xj
-            active = F.col("z") * margin < 1
-            # collect() of the one-row aggregate: no extra limit in the plan.
-            sums = data.agg(
-                *[F.sum(F.when(active, F.col("z") * xj).otherwise(F.lit(0.0))) for xj in xs]
-            ).collect()[0]
+            margin = " + ".join(f"{_sql_double(wj)} * v{j}" for j, wj in enumerate(w))
+            row = spark.sql(f"SELECT {sums} FROM (SELECT {vs}, {margin} AS m FROM {{rows}})", rows=data).collect()[0]
             eta = step / math.sqrt(t)
-            new_w = [(1 - reg * eta) * wj + eta * (float(s) / n) for wj, s in zip(w, sums)]
+            new_w = [(1 - reg * eta) * wj + eta * (float(row[f"s{j}"]) / n) for j, wj in enumerate(w)]
             change = _norm([a - b for a, b in zip(new_w, w)])
             w = new_w
             done = t
@@ -115,20 +121,6 @@ def fit_svm_sgd(train: DataFrame, label: str = LABEL, features: list[str] = FEAT
         data.unpersist()
 
 
-def _iterations(model) -> int:
-    if not model.hasSummary:
-        return 0
-    summary = model.summary
-    summary = summary() if callable(summary) else summary
-    return int(summary.totalIterations)
-
-
-def _vectorised(train: DataFrame, label: str, features: list[str]) -> DataFrame:
-    return train.select(
-        F.col(label).alias("label"), array_to_vector(feature_array(features)).alias("features")
-    )
-
-
 def _smoothed_stats_fn(w: list[float], h: float, d: int):
     """Per-partition sums of the smoothed hinge objective, gradient and Hessian at ``w``.
 
