@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from enrollsight.functions.ratings import (
     RATING_COLUMNS,
+    is_counted_rating,
     is_fully_valid,
     utc_month,
     utc_year,
@@ -85,8 +86,13 @@ def latest_rating_per_user_movie(spark: SparkSession, location: str | None,
 
 
 def movie_rating_stats(spark: SparkSession, location: str | None) -> DataFrame:
-    """Per film with counted ratings: n_ratings, n_users, mean/min/max and catalogue membership."""
-    counted = R.counted_ratings(load_ratings(spark, location))
+    """Per film with counted ratings: n_ratings, n_users, mean/min/max and catalogue membership.
+
+    Rows are clustered once on (movieId, userId): that shuffle serves both the
+    collapse of exact repeats and the (film, user) step of the distinct count.
+    """
+    raw = load_ratings(spark, location).filter(is_counted_rating()).select(*RATING_COLUMNS)
+    counted = R.clustered_distinct(raw, ["movieId", "userId"])
     stats = counted.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("userId").alias("n_users"),
@@ -143,7 +149,9 @@ def rating_value_histogram(spark: SparkSession, location: str | None) -> DataFra
 
 
 def user_activity_stats(spark: SparkSession, location: str | None) -> DataFrame:
-    clean = R.clean_ratings(load_ratings(spark, location))
+    """Per user: ratings, distinct films, mean rating, first and last rating time."""
+    raw = load_ratings(spark, location).filter(is_fully_valid()).select(*RATING_COLUMNS)
+    clean = R.clustered_distinct(raw, ["userId", "movieId"])
     return clean.groupBy("userId").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("movieId").alias("n_movies"),
