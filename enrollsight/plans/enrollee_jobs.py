@@ -514,11 +514,7 @@ def predictions_csv_round_trip(spark: SparkSession, location: str | None) -> Dat
     path = fresh_dir(spark, "predictions_round_trip")
     batch_score_enrollees(spark, location, output=path)
     back = read_predictions_csv(spark, path)
-    back.persist()
-    try:
-        back.count()  # FAILFAST surfaces any malformed line here
-    finally:
-        back.unpersist()
+    back.count()  # FAILFAST surfaces any malformed line here, before the rows are handed on
     return back
 
 

@@ -8,6 +8,7 @@ a ``pyspark.ml`` model whose ``transform`` runs in the JVM.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -63,15 +64,23 @@ def holdout_predictions(model, holdout: DataFrame) -> DataFrame:
     return model.predict(holdout.withColumn("label", F.col(LABEL))).select(ID, "label", "prediction", "score")
 
 
-def fit_all(split: Split) -> dict[str, object]:
-    """The four compared models, fitted on one shared training side."""
+def fit_all(split: Split, parallelism: int = 4) -> dict[str, object]:
+    """The four compared models, fitted on one shared (persisted) training side.
+
+    The fits are independent, so they are submitted from a small thread pool:
+    Spark runs their jobs side by side and the many short jobs of the
+    iterative fits overlap instead of queueing.
+    """
     depth, bins = COMPARISON_TREE
-    return {
-        "svm": fit_svm_sgd(split.train),
-        "logistic": fit_logistic(split.train),
-        "tree": fit_tree(split.train, depth, bins),
-        "naive_bayes": fit_naive_bayes(split.train),
+    fits = {
+        "svm": lambda: fit_svm_sgd(split.train),
+        "logistic": lambda: fit_logistic(split.train),
+        "tree": lambda: fit_tree(split.train, depth, bins),
+        "naive_bayes": lambda: fit_naive_bayes(split.train),
     }
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(fn) for name, fn in fits.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def metric_table(predictions: DataFrame) -> DataFrame:

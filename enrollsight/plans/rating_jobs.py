@@ -261,3 +261,18 @@ def publish_genre_average_report(spark: SparkSession, location: str | None, path
 def publish_top_count_report(spark: SparkSession, location: str | None, path: str | None = None) -> DataFrame:
     report = top_count_report(load_ratings(spark, location), load_movies(spark, location))
     return publish(report, ["movieId"], path=path or fresh_dir(spark, "report_top_count"))
+
+
+def top_by_average_rating(spark: SparkSession, location: str | None, k: int = 10, min_count: int = 1) -> DataFrame:
+    """The k catalogue films with the highest half-up mean rating (ties: smaller movieId)."""
+    return top_average_report(load_ratings(spark, location), load_movies(spark, location), k, min_count)
+
+
+def average_rating_by_genre(spark: SparkSession, location: str | None) -> DataFrame:
+    """Half-up mean rating of every genre, each rating counted once per distinct genre of its film."""
+    return genre_average_report(load_ratings(spark, location), load_movies(spark, location))
+
+
+def top_by_rating_count(spark: SparkSession, location: str | None, k: int = 10) -> DataFrame:
+    """The k catalogue films with the most counted ratings (ties: smaller movieId)."""
+    return top_count_report(load_ratings(spark, location), load_movies(spark, location), k)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrollsight.plans import enrollee_jobs, rating_jobs
+from enrollsight.plans.reference_sql import reference_sql
 
 from .compare import assert_same_rows, duck
 from .conftest import data_dir
@@ -79,18 +80,9 @@ def test_median_rating_is_a_middle_value(spark):
 
 
 REPORT_SQL = {
-    "publish_top_average_report": f"""
-        WITH c AS (SELECT DISTINCT userId, movieId, rating, rated_at FROM ratings WHERE movieId IS NOT NULL AND {STAR_SQL}),
-        f AS (SELECT movieId, count(*) AS n, sum(CAST(rating * 2 AS BIGINT)) AS h FROM c GROUP BY movieId),
-        r AS (SELECT f.movieId, substr(regexp_replace(m.title, '^\\s+|\\s+$', '', 'g'), 1, 100) AS title,
-                     CAST(floor((100 * h + n) / (2 * n)) / 100 AS DECIMAL(10,2)) AS avgRating
-              FROM f JOIN movies m ON m.movieId = f.movieId)
-        SELECT * FROM r ORDER BY avgRating DESC, movieId LIMIT 10""",
-    "publish_top_count_report": f"""
-        WITH c AS (SELECT DISTINCT userId, movieId, rating, rated_at FROM ratings WHERE movieId IS NOT NULL AND {STAR_SQL}),
-        f AS (SELECT movieId, count(*) AS n FROM c GROUP BY movieId)
-        SELECT f.movieId, substr(regexp_replace(m.title, '^\\s+|\\s+$', '', 'g'), 1, 100) AS title, CAST(n AS INTEGER)
-        FROM f JOIN movies m ON m.movieId = f.movieId ORDER BY n DESC, f.movieId LIMIT 10""",
+    "publish_top_average_report": "top_by_average_rating",
+    "publish_top_count_report": "top_by_rating_count",
+    "publish_genre_average_report": "average_rating_by_genre",
 }
 
 
@@ -101,7 +93,7 @@ def test_published_reports(spark, name, scratch):
     got = getattr(rating_jobs, name)(spark, location, path=path)
     rows = got.collect()
     assert len({r.update_time for r in rows}) == 1
-    assert_same_rows([tuple(r)[:-1] for r in rows], duck(location).execute(REPORT_SQL[name]).fetchall())
+    assert_same_rows([tuple(r)[:-1] for r in rows], duck(location).execute(reference_sql(REPORT_SQL[name])).fetchall())
     again = getattr(rating_jobs, name)(spark, location, path=path).collect()
     assert_same_rows([tuple(r)[:-1] for r in again], [tuple(r)[:-1] for r in rows])
 
