@@ -168,16 +168,21 @@ def _smoothed_stats_fn(w: list[float], h: float, d: int):
 
 
 def _line_search_fn(w: list[float], step: list[float], ts: list[float], h: float, d: int):
-    """Per-partition sums of the smoothed hinge at ``w - t * step`` for every ``t`` in ``ts``."""
+    """Per-partition sums of the smoothed hinge at ``w - t * step`` for every ``t`` in ``ts``,
+    followed by the objective, gradient and Hessian sums at the full step ``w - step``."""
     import numpy as np
     import pandas as pd
 
     wv = np.asarray(w, dtype=float)
     sv = np.asarray(step, dtype=float)
     tv = np.asarray(ts, dtype=float)
+    iu = np.triu_indices(d)
 
     def run(batches):
         tot = np.zeros(len(ts))
+        f = 0.0
+        g = np.zeros(d)
+        hs = np.zeros((d, d))
         for pdf in batches:
             x = pdf[[f"x{j}" for j in range(d)]].to_numpy(dtype=float)
             z = pdf["z"].to_numpy(dtype=float)
@@ -186,7 +191,15 @@ def _line_search_fn(w: list[float], step: list[float], ts: list[float], h: float
             m = a[:, None] - b[:, None] * tv[None, :]
             loss = np.where(m >= 1, 0.0, np.where(m > 1 - h, (1 - m) ** 2 / (2 * h), 1 - m - h / 2))
             tot += loss.sum(axis=0)
-        yield pd.DataFrame([tot.tolist()], columns=[f"t{i}" for i in range(len(ts))])
+            m1 = a - b
+            lin = m1 <= 1 - h
+            quad = (m1 < 1) & ~lin
+            f += float(np.sum(1 - m1[lin] - h / 2) + np.sum((1 - m1[quad]) ** 2) / (2 * h))
+            g += x.T @ (np.where(lin, -1.0, np.where(quad, (m1 - 1) / h, 0.0)) * z)
+            xq = x[quad]
+            hs += xq.T @ xq
+        yield pd.DataFrame([[*tot.tolist(), f, *g.tolist(), *hs[iu].tolist()]],
+                           columns=[f"t{i}" for i in range(len(ts))] + _stat_names(d))
 
     return run
 
@@ -219,17 +232,19 @@ SMOOTHING_WIDTHS = [1.0, 1e-1, 1e-2, 1e-3, 1e-4, 1e-5, 1e-6]
 
 
 def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
-                   reg: float = 0.01, solver: str = "newton", max_iter: int = 20,
-                   tol: float = 1e-12, name: str = "svm") -> LinearModel:
+                   reg: float = 0.01, solver: str = "newton", max_iter: int = 30,
+                   tol: float = 1e-14, name: str = "svm") -> LinearModel:
     """Converged minimiser of mean hinge loss + (reg / 2) * ||w||^2, no intercept or scaling.
 
     ``solver="newton"`` (default) follows a Huber-smoothed hinge from width 1
-    down to 1e-6, taking Newton steps at each width.  A step is two passes over
-    the persisted rows: ``mapInPandas`` sums the objective, gradient and
-    d(d+1)/2 Hessian entries per partition (a Spark aggregate adds the
-    per-partition rows), then a second pass evaluates the objective at 30 step
-    lengths and the best one is taken.  The smoothed optimum at width h is
-    within O(h) of the hinge optimum in objective.  ``solver="owlqn"`` uses
+    down to 1e-6, taking Newton steps at each width.  Each step is one pass over
+    the persisted rows in which ``mapInPandas`` sums, per partition, the
+    objective at 30 step lengths along the Newton direction and the
+    objective, gradient and d(d+1)/2 Hessian entries at the full step (a
+    Spark aggregate adds the per-partition rows).  The best step length is
+    taken; only when it is not the full step does the next Newton system
+    cost another pass.  The smoothed optimum at width h is within O(h) of the
+    hinge optimum in objective.  ``solver="owlqn"`` uses
     ``pyspark.ml.LinearSVC``, whose quasi-Newton method on the non-smooth loss
     stops short of the optimum (about 0.4% off in weight norm on our data).
     """
@@ -247,14 +262,12 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     names = _stat_names(d)
     schema = ", ".join(f"{c} double" for c in names)
+    ts = [2.0 ** -k for k in range(30)]
+    ls_names = [f"t{i}" for i in range(len(ts))] + names
+    ls_schema = ", ".join(f"{c} double" for c in ls_names)
     passes = 0
 
-    def stats(w, h):
-        nonlocal passes
-        passes += 1
-        r = data.mapInPandas(_smoothed_stats_fn(w, h, d), schema).agg(
-            *[F.sum(c).alias(c) for c in names]
-        ).collect()[0]
+    def unpack(r, w, h):
         ww = sum(x * x for x in w)
         f = float(r["f"] or 0.0) / n + reg / 2 * ww
         g = [float(r[f"g{j}"] or 0.0) / n + reg * w[j] for j in range(d)]
@@ -265,23 +278,37 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
             hess[j][j] += reg
         return f, g, hess
 
+    def stats(w, h):
+        nonlocal passes
+        passes += 1
+        r = data.mapInPandas(_smoothed_stats_fn(w, h, d), schema).agg(
+            *[F.sum(c).alias(c) for c in names]
+        ).collect()[0]
+        return unpack(r, w, h)
+
+    def search(w, step, h):
+        nonlocal passes
+        passes += 1
+        return data.mapInPandas(_line_search_fn(w, step, ts, h, d), ls_schema).agg(
+            *[F.sum(c).alias(c) for c in ls_names]
+        ).collect()[0]
+
     try:
         n = data.count()
         w = [0.0] * d
         if n == 0:
             return LinearModel(name, w, list(features), "svm", 0)
-        ts = [2.0 ** -k for k in range(30)]
-        ls_schema = ", ".join(f"t{i} double" for i in range(len(ts)))
-        for h in SMOOTHING_WIDTHS:
+        for level, h in enumerate(SMOOTHING_WIDTHS):
+            last = level == len(SMOOTHING_WIDTHS) - 1
+            # Stop a width once the Newton decrement g.H^-1.g is negligible against the objective.
+            level_tol = tol if last else 1e-9
+            f0, g, hess = stats(w, h)
             for _ in range(max_iter):
-                f0, g, hess = stats(w, h)
                 step = _solve(hess, g)
-                if not sum(a * b for a, b in zip(g, step)) > 0:
+                decrement = sum(a * b for a, b in zip(g, step))
+                if not decrement > level_tol * max(f0, 1.0):
                     break
-                passes += 1
-                r = data.mapInPandas(_line_search_fn(w, step, ts, h, d), ls_schema).agg(
-                    *[F.sum(f"t{i}").alias(f"t{i}") for i in range(len(ts))]
-                ).collect()[0]
+                r = search(w, step, h)
                 best_t, best_f = 0.0, f0
                 for i, t in enumerate(ts):
                     cand = [a - t * b for a, b in zip(w, step)]
@@ -291,8 +318,10 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
                 if best_t == 0.0:
                     break
                 w = [a - best_t * b for a, b in zip(w, step)]
-                if best_t * _norm(step) <= tol * max(_norm(w), 1.0):
-                    break
+                if best_t == 1.0:
+                    f0, g, hess = unpack(r, w, h)
+                else:
+                    f0, g, hess = stats(w, h)
         return LinearModel(name, w, list(features), "svm", passes)
     finally:
         data.unpersist()
