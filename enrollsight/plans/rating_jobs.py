@@ -57,11 +57,37 @@ def ingest_ratings(spark: SparkSession, location: str | None, clean_path: str |
 def latest_ratings(clean: DataFrame) -> DataFrame:
     """One row per (userId, movieId): the rating of the newest row (highest rating on a
     time tie) and the number of distinct valid rows of the pair."""
-    latest = F.max(F.struct(F.col("rated_at"), F.col("rating")))
-    out = clean.groupBy("userId", "movieId").agg(latest.alias("_l"), F.count(F.lit(1)).alias("versions"))
-    return out.select(
-        "userId", "movieId", F.col("_l.rating").alias("rating"), F.col("_l.rated_at").alias("rated_at"), "versions"
+    return table_rows(merge_latest(None, clean))
+
+
+def merge_latest(table: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """Merge ratings into a latest-rating table keyed by (userId, movieId).
+
+    The stored table keeps, per pair, the set of its distinct valid versions
+    ``history`` (an array of (rated_at, rating)); re-ratings are rare, so the
+    set stays small.  Merging is a set union per key, so merging the same rows
+    again, or in any order or batches, gives the same table; the current
+    rating is the newest version (highest rating on a time tie), so a late
+    row never replaces a newer one.
+    """
+    rows = arriving.filter(is_fully_valid()).select(
+        "userId", "movieId", F.array(F.struct("rated_at", "rating")).alias("history")
     )
+    if table is not None:
+        rows = table.select("userId", "movieId", "history").unionByName(rows)
+    merged = rows.groupBy("userId", "movieId").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("history")))).alias("history")
+    )
+    newest = F.array_max("history")
+    return merged.select(
+        "userId", "movieId", newest["rating"].alias("rating"), newest["rated_at"].alias("rated_at"),
+        F.size("history").cast("bigint").alias("versions"), "history",
+    )
+
+
+def table_rows(table: DataFrame) -> DataFrame:
+    """The published columns of a latest-rating table."""
+    return table.select("userId", "movieId", "rating", "rated_at", "versions")
 
 
 def merge_clean(existing: DataFrame | None, arriving: DataFrame) -> DataFrame:
@@ -76,10 +102,12 @@ def merge_clean(existing: DataFrame | None, arriving: DataFrame) -> DataFrame:
 
 
 def latest_rating_per_user_movie(spark: SparkSession, location: str | None,
-                                 path: str | None = None) -> DataFrame:
-    """The current rating per user and film as a table keyed by (userId, movieId)."""
-    clean = merge_clean(None, load_ratings(spark, location))
-    return write_table(latest_ratings(clean), path or fresh_dir(spark, "latest_ratings"))
+                                 path: str | None = None, current: str | None = None) -> DataFrame:
+    """Merge the ratings into the latest-rating table at ``current`` (none: an empty table),
+    write the merged table to ``path`` and return its rows."""
+    table = spark.read.parquet(current) if current else None
+    merged = write_table(merge_latest(table, load_ratings(spark, location)), path or fresh_dir(spark, "latest_ratings"))
+    return table_rows(merged)
 
 
 # ---------------------------------------------------------------- film and user statistics

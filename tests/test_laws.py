@@ -119,3 +119,17 @@ def test_salted_top_k_equals_a_plain_ranking(spark):
     w = Window.partitionBy("g").orderBy(*order)
     expected = df.withColumn("rank", F.row_number().over(w)).filter("rank <= 4").select("g", "rank", "id", "n")
     assert_same_rows(got.collect(), expected.collect())
+
+
+def test_latest_rating_merge_is_idempotent_and_order_free(spark, scratch):
+    location = data_dir("odd")
+    ratings = spark.read.parquet(f"{location}/ratings.parquet")
+    first, second = ratings.randomSplit([0.5, 0.5], seed=3)
+    a = rating_jobs.merge_latest(rating_jobs.merge_latest(None, first), second)
+    b = rating_jobs.merge_latest(rating_jobs.merge_latest(None, second), first)
+    again = rating_jobs.merge_latest(a, ratings)
+    whole = rating_jobs.latest_rating_per_user_movie(spark, location, path=f"{scratch}/latest")
+    expected = duck(location).execute(reference_sql("latest_rating_per_user_movie")).fetchall()
+    for t in (a, b, again):
+        assert_same_rows(rating_jobs.table_rows(t).collect(), expected)
+    assert_same_rows(whole.collect(), expected)
