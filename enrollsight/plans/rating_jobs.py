@@ -152,15 +152,19 @@ def top_movies_per_genre(spark: SparkSession, location: str | None, k: int = 10)
 
 
 def orphan_ratings(spark: SparkSession, location: str | None) -> DataFrame:
-    """Films named by ratings but absent from the catalogue: distinct rows and time range."""
+    """Films named by ratings but absent from the catalogue: distinct rows and time range.
+
+    Rows are aggregated per film before the anti-join, so the join sees one row
+    per film and a hot film never lands whole in one join task.
+    """
     rows = load_ratings(spark, location).filter(F.col("movieId").isNotNull()).distinct()
-    movies = load_movies(spark, location).select("movieId")
-    orphans = rows.join(movies, "movieId", "left_anti")
-    return orphans.groupBy("movieId").agg(
+    per = rows.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
     )
+    movies = load_movies(spark, location).select("movieId")
+    return per.join(movies, "movieId", "left_anti")
 
 
 def rating_value_histogram(spark: SparkSession, location: str | None) -> DataFrame:

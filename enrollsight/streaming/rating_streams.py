@@ -16,7 +16,7 @@ idempotent keyed sink (see :mod:`enrollsight.streaming.sinks`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsight.functions.ratings import (
@@ -26,6 +26,7 @@ from enrollsight.functions.ratings import (
     utc_day,
     utc_hour,
 )
+from enrollsight.operators.ratings import top_k_per_group
 from enrollsight.schema import RATINGS_SCHEMA
 from enrollsight.sources.tables import table_path
 from enrollsight.sources.workspace import fresh_dir
@@ -136,15 +137,14 @@ def streaming_hourly_top_movies(spark: SparkSession, location: str, out: str | N
                                 files_per_trigger: int | None = None, k: int = 3) -> DataFrame:
     """hour, rank, movieId, n_ratings: the k most rated films of each UTC hour.
 
-    The stream keeps per-(hour, film) counts in update mode; the ranking is a
-    window per hour over that keyed table, so an hour's group is the films
-    rated in that hour.
+    The stream keeps per-(hour, film) counts in update mode; the ranking runs
+    over that keyed table in salted slices per hour, then over the survivors.
     """
     out = out or fresh_dir(spark, "ratings_stream_hourly")
     rows = distinct_valid(_source(spark, location, files_per_trigger))
     counts = rows.groupBy(utc_hour("rated_at").alias("hour"), "movieId").agg(F.count(F.lit(1)).alias("n_ratings"))
     run_to_end(_upsert_query(counts, out, "hourly"))
     t = read_keyed_table(spark, f"{out}/hourly", ["hour", "movieId"], ["n_ratings"])
-    w = Window.partitionBy("hour").orderBy(F.col("n_ratings").desc(), F.col("movieId").asc())
-    ranked = t.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    order = [F.col("n_ratings").desc(), F.col("movieId").asc()]
+    ranked = top_k_per_group(t, "hour", order, k, "movieId")
     return ranked.select("hour", F.col("rank").cast("int").alias("rank"), "movieId", "n_ratings")
