@@ -83,14 +83,16 @@ class NaiveBayesModel:
         return spark.createDataFrame(rows, schema)
 
 
-def fit_naive_bayes(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
-                    smoothing: float = 1.0) -> NaiveBayesModel:
-    """Fit on ``train``; labels must be 0 or 1 and features non-negative (NULL reads as 0.0)."""
+def class_sum_aggs(features: list[str] = FEATURES) -> list[Column]:
+    """Per-class row count, feature sums and feature minimums (for the sign check)."""
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(filled(c)).alias(f"s{j}") for j, c in enumerate(features)]
     aggs += [F.min(filled(c)).alias(f"m{j}") for j, c in enumerate(features)]
-    rows = train.groupBy(F.col(label).alias("label")).agg(*aggs).collect()
+    return aggs
 
+
+def model_from_sums(rows, features: list[str] = FEATURES, smoothing: float = 1.0) -> NaiveBayesModel:
+    """The closed-form model from the rows of :func:`class_sum_aggs` grouped by ``label``."""
     d = len(features)
     counts = {c: 0 for c in CLASSES}
     sums = {c: [0.0] * d for c in CLASSES}
@@ -103,7 +105,6 @@ def fit_naive_bayes(train: DataFrame, label: str = LABEL, features: list[str] =
                 raise NegativeFeature(f"negative value in feature {features[j]}: {m}")
         counts[r["label"]] = r["n"]
         sums[r["label"]] = [float(r[f"s{j}"]) for j in range(d)]
-
     n = sum(counts.values())
     log_prior = {c: math.log((counts[c] + 1.0) / (n + 2.0)) for c in CLASSES}
     log_likelihood = {}
@@ -111,3 +112,10 @@ def fit_naive_bayes(train: DataFrame, label: str = LABEL, features: list[str] =
         denom = sum(sums[c]) + smoothing * d
         log_likelihood[c] = [math.log((s + smoothing) / denom) for s in sums[c]]
     return NaiveBayesModel(list(features), log_prior, log_likelihood)
+
+
+def fit_naive_bayes(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
+                    smoothing: float = 1.0) -> NaiveBayesModel:
+    """Fit on ``train``; labels must be 0 or 1 and features non-negative (NULL reads as 0.0)."""
+    rows = train.groupBy(F.col(label).alias("label")).agg(*class_sum_aggs(features)).collect()
+    return model_from_sums(rows, features, smoothing)

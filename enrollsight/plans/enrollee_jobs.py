@@ -12,7 +12,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from enrollsight.functions.features import (
     DEFAULT_SEED,
@@ -33,9 +32,8 @@ from enrollsight.operators.metrics import (
     roc_points,
     with_rates,
 )
-from enrollsight.operators.naive_bayes import CLASSES, fit_naive_bayes
-from enrollsight.operators.tree import fit_tree, tree_estimator, tree_summary_frame, with_vector
-from enrollsight.plans.scoring import resume_score
+from enrollsight.operators.naive_bayes import class_sum_aggs, fit_naive_bayes, model_from_sums
+from enrollsight.operators.tree import fit_tree, tree_summary_frame
 from enrollsight.plans.enrollees import (
     COMPARISON_TREE,
     SCORING_TREE,
@@ -50,6 +48,7 @@ from enrollsight.plans.enrollees import (
     tagged,
     tree_sampling_threshold,
 )
+from enrollsight.plans.scoring import resume_score
 from enrollsight.schema import FEATURES, ID, LABEL
 from enrollsight.sources.predictions import read_predictions_csv, write_predictions_csv
 from enrollsight.sources.tables import load_scoring, load_training, require_not_null
@@ -375,45 +374,22 @@ def repeated_naive_bayes_resplit(spark: SparkSession, location: str | None, runs
     exploded = df.select("*", runs_col).withColumn("seed", F.col("run") + F.lit(base_seed))
     exploded = exploded.withColumn("is_train", is_train(split_bucket(ID, F.col("seed"))))
 
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(filled(c)).alias(f"s{j}") for j, c in enumerate(FEATURES)]
-    aggs += [F.min(filled(c)).alias(f"m{j}") for j, c in enumerate(FEATURES)]
-    sums = exploded.filter("is_train").groupBy("run", F.col(LABEL).alias("label")).agg(*aggs).collect()
-
-    import math
-
-    d = len(FEATURES)
-    params = {}
-    for r in range(runs):
-        counts = {c: 0 for c in CLASSES}
-        s = {c: [0.0] * d for c in CLASSES}
-        for row in sums:
-            if row["run"] != r:
-                continue
-            if row["label"] not in CLASSES:
-                raise ValueError(f"naive Bayes label must be 0 or 1, found {row['label']}")
-            if any(row[f"m{j}"] is not None and row[f"m{j}"] < 0 for j in range(d)):
-                raise ValueError("naive Bayes input has a negative feature value")
-            counts[row["label"]] = row["n"]
-            s[row["label"]] = [float(row[f"s{j}"]) for j in range(d)]
-        n = sum(counts.values())
-        prior = {c: math.log((counts[c] + 1.0) / (n + 2.0)) for c in CLASSES}
-        theta = {c: [math.log((x + 1.0) / (sum(s[c]) + d)) for x in s[c]] for c in CLASSES}
-        params[r] = (prior, theta)
-
-    def class_score(c):
+    sums = (
+        exploded.filter("is_train")
+        .groupBy("run", F.col(LABEL).alias("label"))
+        .agg(*class_sum_aggs(FEATURES))
+        .collect()
+    )
+    models = {r: model_from_sums([row for row in sums if row["run"] == r]) for r in range(runs)}
+
+    def by_run(expr_of):
         expr = None
-        for r, (prior, theta) in params.items():
-            val = F.lit(prior[c])
-            for t, col in zip(theta[c], FEATURES):
-                val = val + F.lit(t) * filled(col)
-            expr = F.when(F.col("run") == r, val) if expr is None else expr.when(F.col("run") == r, val)
+        for r, m in models.items():
+            e = expr_of(m)
+            expr = F.when(F.col("run") == r, e) if expr is None else expr.when(F.col("run") == r, e)
         return expr
 
-    lowest = F.least(*[filled(c) for c in FEATURES])
-    pred = F.when(lowest < 0, F.raise_error(F.lit("naive Bayes input has a negative feature value"))).otherwise(
-        F.when(class_score(1.0) > class_score(0.0), F.lit(1.0)).otherwise(F.lit(0.0))
-    )
+    pred = by_run(lambda m: m.prediction())
     holdout = exploded.filter(~F.col("is_train")).select("run", "seed", F.col(LABEL).alias("label"), pred.alias("prediction"))
     per_run = holdout.groupBy("run", "seed").agg(*confusion_aggs())
     all_runs = spark.range(runs).select(F.col("id").cast("int").alias("run"), (F.col("id") + base_seed).cast("int").alias("seed"))

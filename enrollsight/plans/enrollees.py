@@ -45,12 +45,25 @@ class Split:
         self.labelled.unpersist()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core for data that many passes will read.
+
+    A small table can arrive as a single file and so a single partition, which
+    would run every pass of an iterative fit on one core; a large table
+    already has more partitions than cores and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def split_frame(labelled: DataFrame, seed: int = DEFAULT_SEED,
                 fraction: float = DEFAULT_TRAIN_FRACTION, persist: bool = True) -> Split:
     df = labelled.withColumn(LABEL, require_not_null(LABEL, "labelled table"))
     df = df.withColumn("bucket", split_bucket(ID, seed)).withColumn("is_train", is_train(F.col("bucket"), fraction))
     if persist:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
     return Split(df, df.filter(F.col("is_train")), df.filter(~F.col("is_train")))
 
 
