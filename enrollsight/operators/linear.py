@@ -13,8 +13,9 @@ stopping from step 2 once ``||w_t - w_{t-1}|| < tol * max(||w_t||, 1)``.  Each s
 is one aggregate over the persisted training rows; only the twelve partial sums
 come back to the driver.
 
-``fit_linear_svc`` and ``fit_logistic`` use ``pyspark.ml`` (OWL-QN / L-BFGS with
-tree aggregation) for the converged optimum of the same losses.
+``fit_linear_svc`` finds the converged optimum of the same hinge loss and
+penalty with Newton steps on a smoothed hinge (see its docstring);
+``fit_logistic`` uses ``pyspark.ml`` (L-BFGS with tree aggregation).
 """
 
 from __future__ import annotations
@@ -135,77 +136,32 @@ def _vectorised(train: DataFrame, label: str, features: list[str]) -> DataFrame:
     )
 
 
-def _smoothed_stats_fn(w: list[float], h: float, d: int):
-    """Per-partition sums of the smoothed hinge objective, gradient and Hessian at ``w``.
+def _array_sql(values: list[float]) -> str:
+    return "array(" + ", ".join(_sql_double(v) for v in values) + ")"
 
-    Runs inside ``mapInPandas``: each Arrow batch is a block of rows handled by
-    numpy; one row of d(d+3)/2 + 1 partial sums leaves each partition.
+
+def _margin_sql(features_array: str, weights: list[float]) -> str:
+    """``w . x`` in SQL with the weights as one array literal.
+
+    The literal array is handed to the generated code as an object, so the
+    compiled code is the same for every ``w`` and is compiled once.
     """
-    import numpy as np
-    import pandas as pd
-
-    wv = np.asarray(w, dtype=float)
-    iu = np.triu_indices(d)
-
-    def run(batches):
-        f = 0.0
-        g = np.zeros(d)
-        hs = np.zeros((d, d))
-        for pdf in batches:
-            x = pdf[[f"x{j}" for j in range(d)]].to_numpy(dtype=float)
-            z = pdf["z"].to_numpy(dtype=float)
-            m = z * (x @ wv)
-            lin = m <= 1 - h
-            quad = (m < 1) & ~lin
-            f += float(np.sum(1 - m[lin] - h / 2) + np.sum((1 - m[quad]) ** 2) / (2 * h))
-            dl = np.where(lin, -1.0, np.where(quad, (m - 1) / h, 0.0))
-            g += x.T @ (dl * z)
-            xq = x[quad]
-            hs += xq.T @ xq
-        yield pd.DataFrame([[f, *g.tolist(), *hs[iu].tolist()]], columns=_stat_names(d))
-
-    return run
-
-
-def _line_search_fn(w: list[float], step: list[float], ts: list[float], h: float, d: int):
-    """Per-partition sums of the smoothed hinge at ``w - t * step`` for every ``t`` in ``ts``,
-    followed by the objective, gradient and Hessian sums at the full step ``w - step``."""
-    import numpy as np
-    import pandas as pd
-
-    wv = np.asarray(w, dtype=float)
-    sv = np.asarray(step, dtype=float)
-    tv = np.asarray(ts, dtype=float)
-    iu = np.triu_indices(d)
-
-    def run(batches):
-        tot = np.zeros(len(ts))
-        f = 0.0
-        g = np.zeros(d)
-        hs = np.zeros((d, d))
-        for pdf in batches:
-            x = pdf[[f"x{j}" for j in range(d)]].to_numpy(dtype=float)
-            z = pdf["z"].to_numpy(dtype=float)
-            a = z * (x @ wv)
-            b = z * (x @ sv)
-            m = a[:, None] - b[:, None] * tv[None, :]
-            loss = np.where(m >= 1, 0.0, np.where(m > 1 - h, (1 - m) ** 2 / (2 * h), 1 - m - h / 2))
-            tot += loss.sum(axis=0)
-            m1 = a - b
-            lin = m1 <= 1 - h
-            quad = (m1 < 1) & ~lin
-            f += float(np.sum(1 - m1[lin] - h / 2) + np.sum((1 - m1[quad]) ** 2) / (2 * h))
-            g += x.T @ (np.where(lin, -1.0, np.where(quad, (m1 - 1) / h, 0.0)) * z)
-            xq = x[quad]
-            hs += xq.T @ xq
-        yield pd.DataFrame([[*tot.tolist(), f, *g.tolist(), *hs[iu].tolist()]],
-                           columns=[f"t{i}" for i in range(len(ts))] + _stat_names(d))
-
-    return run
-
-
-def _stat_names(d: int) -> list[str]:
-    return ["f"] + [f"g{j}" for j in range(d)] + [f"h{j}_{k}" for j in range(d) for k in range(j, d)]
+    return (f"aggregate(zip_with({features_array}, {_array_sql(weights)}, (a, b) -> a * b), "
+            f"0D, (acc, v) -> acc + v)")
+
+
+def _stats_select(m: str, h: float, d: int, suffix: str = "") -> list[str]:
+    """Sums of the smoothed hinge, its gradient and its Hessian entries at margins ``m``."""
+    lo = _sql_double(1 - h)
+    lin = f"({m} <= {lo})"
+    quad = f"({m} < 1D AND {m} > {lo})"
+    out = [f"sum(CASE WHEN {lin} THEN 1D - {m} - {_sql_double(h / 2)} "
+           f"WHEN {quad} THEN (1D - {m}) * (1D - {m}) / {_sql_double(2 * h)} ELSE 0D END) AS f{suffix}"]
+    out += [f"sum(CASE WHEN {lin} THEN -z * x{j} WHEN {quad} THEN ({m} - 1D) / {_sql_double(h)} * z * x{j} "
+            f"ELSE 0D END) AS g{j}{suffix}" for j in range(d)]
+    out += [f"sum(CASE WHEN {quad} THEN x{j} * x{k} ELSE 0D END) AS h{j}_{k}{suffix}"
+            for j in range(d) for k in range(j, d)]
+    return out
 
 
 def _solve(a: list[list[float]], b: list[float]) -> list[float]:
@@ -237,13 +193,13 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
     """Converged minimiser of mean hinge loss + (reg / 2) * ||w||^2, no intercept or scaling.
 
     ``solver="newton"`` (default) follows a Huber-smoothed hinge from width 1
-    down to 1e-6, taking Newton steps at each width.  Each step is one pass over
-    the persisted rows in which ``mapInPandas`` sums, per partition, the
-    objective at 30 step lengths along the Newton direction and the
-    objective, gradient and d(d+1)/2 Hessian entries at the full step (a
-    Spark aggregate adds the per-partition rows).  The best step length is
+    down to 1e-6, taking Newton steps at each width.  Each step is one SQL
+    aggregate over the persisted rows that sums the objective at 30 step
+    lengths along the Newton direction and the objective, gradient and
+    d(d+1)/2 Hessian entries at the full step.  The best step length is
     taken; only when it is not the full step does the next Newton system
-    cost another pass.  The smoothed optimum at width h is within O(h) of the
+    cost another pass.  Weights enter the SQL as one array literal, so the
+    generated code is compiled once per smoothing width.  The smoothed optimum at width h is within O(h) of the
     hinge optimum in objective.  ``solver="owlqn"`` uses
     ``pyspark.ml.LinearSVC``, whose quasi-Newton method on the non-smooth loss
     stops short of the optimum (about 0.4% off in weight norm on our data).
@@ -257,41 +213,46 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
     if solver != "newton":
         raise ValueError(f"unknown solver {solver}")
     d = len(features)
+    spark = train.sparkSession
     z = (F.col(label) * 2 - 1).cast("double").alias("z")
     data = train.select(z, *[filled(c).alias(f"x{j}") for j, c in enumerate(features)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    names = _stat_names(d)
-    schema = ", ".join(f"{c} double" for c in names)
     ts = [2.0 ** -k for k in range(30)]
-    ls_names = [f"t{i}" for i in range(len(ts))] + names
-    ls_schema = ", ".join(f"{c} double" for c in ls_names)
+    xs = ", ".join(f"x{j}" for j in range(d))
+    xarr = f"array({xs})"
     passes = 0
 
-    def unpack(r, w, h):
+    def unpack(r, w, h, suffix=""):
         ww = sum(x * x for x in w)
-        f = float(r["f"] or 0.0) / n + reg / 2 * ww
-        g = [float(r[f"g{j}"] or 0.0) / n + reg * w[j] for j in range(d)]
+        f = float(r[f"f{suffix}"] or 0.0) / n + reg / 2 * ww
+        g = [float(r[f"g{j}{suffix}"] or 0.0) / n + reg * w[j] for j in range(d)]
         hess = [[0.0] * d for _ in range(d)]
         for j in range(d):
             for k in range(j, d):
-                hess[j][k] = hess[k][j] = float(r[f"h{j}_{k}"] or 0.0) / (n * h)
+                hess[j][k] = hess[k][j] = float(r[f"h{j}_{k}{suffix}"] or 0.0) / (n * h)
             hess[j][j] += reg
         return f, g, hess
 
     def stats(w, h):
         nonlocal passes
         passes += 1
-        r = data.mapInPandas(_smoothed_stats_fn(w, h, d), schema).agg(
-            *[F.sum(c).alias(c) for c in names]
-        ).collect()[0]
-        return unpack(r, w, h)
+        sql = (f"SELECT {', '.join(_stats_select('m', h, d))} FROM "
+               f"(SELECT {xs}, z, z * {_margin_sql(xarr, w)} AS m FROM {{rows}})")
+        return unpack(spark.sql(sql, rows=data).collect()[0], w, h)
 
     def search(w, step, h):
+        """Objective at 30 step lengths, and the statistics at the full step, in one pass."""
         nonlocal passes
         passes += 1
-        return data.mapInPandas(_line_search_fn(w, step, ts, h, d), ls_schema).agg(
-            *[F.sum(c).alias(c) for c in ls_names]
-        ).collect()[0]
+        lo, h2, hh = _sql_double(1 - h), _sql_double(h / 2), _sql_double(2 * h)
+        trials = []
+        for i, t in enumerate(ts):
+            m = f"(a - {_sql_double(t)} * b)"
+            trials.append(f"sum(CASE WHEN {m} >= 1D THEN 0D WHEN {m} > {lo} THEN (1D - {m}) * (1D - {m}) / {hh} "
+                          f"ELSE 1D - {m} - {h2} END) AS t{i}")
+        sql = (f"SELECT {', '.join(trials + _stats_select('(a - b)', h, d, '_full'))} FROM "
+               f"(SELECT {xs}, z, z * {_margin_sql(xarr, w)} AS a, z * {_margin_sql(xarr, step)} AS b FROM {{rows}})")
+        return spark.sql(sql, rows=data).collect()[0]
 
     try:
         n = data.count()
@@ -319,7 +280,7 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
                     break
                 w = [a - best_t * b for a, b in zip(w, step)]
                 if best_t == 1.0:
-                    f0, g, hess = unpack(r, w, h)
+                    f0, g, hess = unpack(r, w, h, "_full")
                 else:
                     f0, g, hess = stats(w, h)
         return LinearModel(name, w, list(features), "svm", passes)

@@ -140,3 +140,28 @@ def roc_points(df: DataFrame, score: str = "score", label: str = "label",
     )
     start = spark.createDataFrame([(None, 0.0, 0.0)], schema)
     return start.unionByName(pts)
+
+
+def calibration(df: DataFrame, score: str = "score", label: str = "label", bins: int = 10) -> DataFrame:
+    """bin, rows, mean_score, positive_rate, low, high per score quantile bin.
+
+    Cut points are approximate quantiles of the score (one mergeable sketch);
+    rows are then bucketed and aggregated in one grouped pass.  Equal scores
+    always share a bin, so bins can hold unequal row counts.
+    """
+    probs = [i / bins for i in range(1, bins)]
+    row = df.agg(F.percentile_approx(score, probs, 10000).alias("q")).first()
+    bounds = sorted({float(b) for b in (row["q"] or [])})
+    splits = [float("-inf")] + bounds + [float("inf")]
+    if len(splits) < 3:
+        bucketed = df.withColumn("_bin", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_bin", handleInvalid="keep").transform(df)
+    out = bucketed.groupBy(F.col("_bin").cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(score).alias("mean_score"),
+        F.avg(F.col(label).cast("double")).alias("positive_rate"),
+        F.min(score).alias("low"),
+        F.max(score).alias("high"),
+    )
+    return out

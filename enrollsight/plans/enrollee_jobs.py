@@ -25,6 +25,7 @@ from enrollsight.operators import profile
 from enrollsight.operators.linear import fit_linear_svc, fit_logistic, fit_svm_sgd
 from enrollsight.operators.metrics import (
     accuracy_expr,
+    calibration,
     auc_hard_expr,
     auc_score,
     confusion_aggs,
@@ -277,6 +278,14 @@ def logistic_roc_curve(spark: SparkSession, location: str | None) -> DataFrame:
     return _with_split(spark, location, lambda s: roc_points(holdout_predictions(fit_logistic(s.train), s.holdout)))
 
 
+def holdout_calibration(spark: SparkSession, location: str | None, bins: int = 10) -> DataFrame:
+    """Calibration of the logistic model on the holdout: per probability decile, the row
+    count, mean predicted probability, observed share of positives and the decile's range."""
+    return _with_split(
+        spark, location, lambda s: calibration(holdout_predictions(fit_logistic(s.train), s.holdout), bins=bins)
+    )
+
+
 # ---------------------------------------------------------------- comparisons and repeats
 
 

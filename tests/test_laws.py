@@ -133,3 +133,15 @@ def test_latest_rating_merge_is_idempotent_and_order_free(spark, scratch):
     for t in (a, b, again):
         assert_same_rows(rating_jobs.table_rows(t).collect(), expected)
     assert_same_rows(whole.collect(), expected)
+
+
+def test_calibration_bins_cover_the_holdout(spark):
+    location = data_dir("sf0.001")
+    cal = enrollee_jobs.holdout_calibration(spark, location).toPandas().sort_values("bin")
+    preds = enrollee_jobs.predict_holdout_logistic(spark, location).toPandas()
+    assert cal.rows.sum() == len(preds)
+    assert (cal.low <= cal.mean_score).all() and (cal.mean_score <= cal.high).all()
+    assert (cal.high.iloc[:-1].to_numpy() < cal.low.iloc[1:].to_numpy()).all()
+    assert (cal.rows * cal.positive_rate).sum() == pytest.approx(preds.label.sum())
+    overall = (cal.rows * cal.mean_score).sum() / cal.rows.sum()
+    assert overall == pytest.approx(preds.probability.mean())
