@@ -17,14 +17,12 @@ from enrollsight.functions.features import (
     DEFAULT_SEED,
     centred,
     feature_array,
-    filled,
     is_train,
     split_bucket,
 )
 from enrollsight.operators import profile
 from enrollsight.operators.linear import fit_linear_svc, fit_logistic, fit_svm_sgd
 from enrollsight.operators.metrics import (
-    accuracy_expr,
     calibration,
     auc_hard_expr,
     auc_score,
@@ -377,6 +375,7 @@ def repeated_naive_bayes_resplit(spark: SparkSession, location: str | None, runs
 
     Every row is repeated once per run with that run's bucket; one grouped pass
     fits all runs' class sums, one more counts every run's confusion cells.
+    The per-run metrics and their means follow from those ``runs`` rows.
     """
     df = load_training(spark, location)
     runs_col = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
@@ -399,22 +398,24 @@ def repeated_naive_bayes_resplit(spark: SparkSession, location: str | None, runs
         return expr
 
     pred = by_run(lambda m: m.prediction())
-    holdout = exploded.filter(~F.col("is_train")).select("run", "seed", F.col(LABEL).alias("label"), pred.alias("prediction"))
-    per_run = holdout.groupBy("run", "seed").agg(*confusion_aggs())
-    all_runs = spark.range(runs).select(F.col("id").cast("int").alias("run"), (F.col("id") + base_seed).cast("int").alias("seed"))
-    per_run = all_runs.join(per_run.drop("seed"), "run", "left").na.fill(0, ["n", "tp", "fp", "fn", "tn"])
-    per_run = per_run.select(
-        "run", "seed", F.col("n").alias("n_holdout"), accuracy_expr().alias("accuracy"), auc_hard_expr().alias("auc_hard")
-    )
-    # ``runs`` rows; the mean row is a global aggregate over them.
-    mean_row = per_run.agg(
-        F.lit(None).cast("int").alias("run"),
-        F.lit(None).cast("int").alias("seed"),
-        F.lit(None).cast("bigint").alias("n_holdout"),
-        F.avg("accuracy").alias("accuracy"),
-        F.avg("auc_hard").alias("auc_hard"),
-    )
-    return per_run.unionByName(mean_row)
+    holdout = exploded.filter(~F.col("is_train")).select("run", F.col(LABEL).alias("label"), pred.alias("prediction"))
+    # One confusion row per run: at most ``runs`` rows reach the driver.
+    counts = {r["run"]: r for r in holdout.groupBy("run").agg(*confusion_aggs()).collect()}
+    rows = []
+    for r in range(runs):
+        c = counts.get(r)
+        tp, fp, fn, tn = (c["tp"], c["fp"], c["fn"], c["tn"]) if c else (0, 0, 0, 0)
+        n = tp + fp + fn + tn
+        acc = (tp + tn) / n if n else None
+        hard = (tp / (tp + fn) + tn / (tn + fp)) / 2 if tp + fn and tn + fp else None
+        rows.append((r, base_seed + r, n, acc, hard))
+
+    def mean(xs):
+        xs = [x for x in xs if x is not None]
+        return sum(xs) / len(xs) if xs else None
+
+    rows.append((None, None, None, mean([x[3] for x in rows]), mean([x[4] for x in rows])))
+    return spark.createDataFrame(rows, "run int, seed int, n_holdout bigint, accuracy double, auc_hard double")
 
 
 def tree_grid(split, depths=range(3, 8), bins=range(2, 7), runs: int = 30,
