@@ -308,3 +308,24 @@ def average_rating_by_genre(spark: SparkSession, location: str | None) -> DataFr
 def top_by_rating_count(spark: SparkSession, location: str | None, k: int = 10) -> DataFrame:
     """The k catalogue films with the most counted ratings (ties: smaller movieId)."""
     return top_count_report(load_ratings(spark, location), load_movies(spark, location), k)
+
+
+def genre_audience(spark: SparkSession, location: str | None) -> DataFrame:
+    """Per genre: distinct raters, distinct rated films, valid ratings, and the density of
+    that user x film matrix (ratings / (raters * films)), the sparsity a recommender faces.
+
+    Ratings are first reduced to one row per (film, user) with its count; the
+    genre join then sees pairs, and the distinct counts per genre start from
+    (genre, user) and (genre, film) keys, which spread even the largest genre.
+    """
+    clean = R.clean_ratings(load_ratings(spark, location))
+    pairs = clean.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
+    rows = pairs.join(R.genre_pairs(load_movies(spark, location)), "movieId")
+    out = rows.groupBy("genre").agg(
+        F.count_distinct("userId").alias("n_users"),
+        F.count_distinct("movieId").alias("n_movies"),
+        F.sum("n").alias("n_ratings"),
+    )
+    return out.withColumn(
+        "density", (F.col("n_ratings") / (F.col("n_users") * F.col("n_movies"))).cast("double")
+    )
