@@ -44,18 +44,6 @@ def counted_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.filter(is_counted_rating()).select(*RATING_COLUMNS).distinct()
 
 
-def clustered_distinct(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Exact repeats collapsed after one shuffle on ``keys`` (a subset of the row's columns).
-
-    Hash partitioning on a subset of the rating columns already co-locates
-    exact repeats, so the collapse needs no shuffle of its own, and a later
-    grouping on ``keys`` (such as the first step of a distinct count) reuses
-    the same partitioning.  ``keys`` must spread hot values: (movieId, userId)
-    splits even the hottest film across tasks.
-    """
-    return rows.repartition(*keys).distinct()
-
-
 def per_film(counted: DataFrame) -> DataFrame:
     """movieId, n_ratings, sum_halves: pre-aggregated so later joins see one row per film."""
     return counted.groupBy("movieId").agg(

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from enrollsight.functions.ratings import (
     RATING_COLUMNS,
-    is_counted_rating,
     is_fully_valid,
     utc_month,
     utc_year,
@@ -54,60 +53,41 @@ def ingest_ratings(spark: SparkSession, location: str | None, clean_path: str |
     return write_table(R.clean_ratings(raw), clean_path or f"{base}/clean")
 
 
-def latest_ratings(clean: DataFrame) -> DataFrame:
-    """One row per (userId, movieId): the rating of the newest row (highest rating on a
-    time tie) and the number of distinct valid rows of the pair."""
-    return table_rows(merge_latest(None, clean))
+def latest_ratings(versions: DataFrame) -> DataFrame:
+    """One row per (userId, movieId) of a versions table: the rating of the newest row
+    (highest rating on a time tie) and the number of distinct valid rows of the pair.
 
-
-def merge_latest(table: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Merge ratings into a latest-rating table keyed by (userId, movieId).
-
-    The stored table keeps, per pair, the set of its distinct valid versions
-    ``history`` (an array of (rated_at, rating)); re-ratings are rare, so the
-    set stays small.  Merging is a set union per key, so merging the same rows
-    again, or in any order or batches, gives the same table; the current
-    rating is the newest version (highest rating on a time tie), so a late
-    row never replaces a newer one.
+    Both are aggregates combined per task (a maximum of (rated_at, rating) and a
+    count), so a pair with very many versions costs one partial row per task.
     """
-    rows = arriving.filter(is_fully_valid()).select(
-        "userId", "movieId", F.array(F.struct("rated_at", "rating")).alias("history")
-    )
-    if table is not None:
-        rows = table.select("userId", "movieId", "history").unionByName(rows)
-    merged = rows.groupBy("userId", "movieId").agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("history")))).alias("history")
-    )
-    newest = F.array_max("history")
-    return merged.select(
-        "userId", "movieId", newest["rating"].alias("rating"), newest["rated_at"].alias("rated_at"),
-        F.size("history").cast("bigint").alias("versions"), "history",
+    latest = F.max(F.struct(F.col("rated_at"), F.col("rating")))
+    out = versions.groupBy("userId", "movieId").agg(latest.alias("_l"), F.count(F.lit(1)).alias("versions"))
+    return out.select(
+        "userId", "movieId", F.col("_l.rating").alias("rating"), F.col("_l.rated_at").alias("rated_at"), "versions"
     )
 
 
-def table_rows(table: DataFrame) -> DataFrame:
-    """The published columns of a latest-rating table."""
-    return table.select("userId", "movieId", "rating", "rated_at", "versions")
+def merge_versions(table: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """Merge ratings into a versions table: each distinct valid row once, keyed by (userId, movieId).
 
-
-def merge_clean(existing: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Merge arriving ratings into a clean table: valid rows only, each distinct row once.
-
-    Merging the same rows again, in any order or in any batches, gives the same table.
+    Merging is a set union, so merging the same rows again, or in any order or
+    batches, gives the same table; the current rating of a pair is read from it
+    with :func:`latest_ratings`, so a late row never replaces a newer one.
     """
     rows = arriving.filter(is_fully_valid()).select(*RATING_COLUMNS)
-    if existing is not None:
-        rows = existing.select(*RATING_COLUMNS).unionByName(rows)
+    if table is not None:
+        rows = table.select(*RATING_COLUMNS).unionByName(rows)
     return rows.distinct()
 
 
 def latest_rating_per_user_movie(spark: SparkSession, location: str | None,
                                  path: str | None = None, current: str | None = None) -> DataFrame:
-    """Merge the ratings into the latest-rating table at ``current`` (none: an empty table),
-    write the merged table to ``path`` and return its rows."""
+    """Merge the ratings into the versions table at ``current`` (none: an empty table), write
+    the merged versions and the latest-rating table under ``path`` and return the latter."""
     table = spark.read.parquet(current) if current else None
-    merged = write_table(merge_latest(table, load_ratings(spark, location)), path or fresh_dir(spark, "latest_ratings"))
-    return table_rows(merged)
+    base = path or fresh_dir(spark, "latest_ratings")
+    versions = write_table(merge_versions(table, load_ratings(spark, location)), f"{base}/versions")
+    return write_table(latest_ratings(versions), f"{base}/latest")
 
 
 # ---------------------------------------------------------------- film and user statistics
@@ -116,11 +96,11 @@ def latest_rating_per_user_movie(spark: SparkSession, location: str | None,
 def movie_rating_stats(spark: SparkSession, location: str | None) -> DataFrame:
     """Per film with counted ratings: n_ratings, n_users, mean/min/max and catalogue membership.
 
-    Rows are clustered once on (movieId, userId): that shuffle serves both the
-    collapse of exact repeats and the (film, user) step of the distinct count.
+    Exact repeats collapse in a distinct that is combined per task before its
+    shuffle, so even a huge group of copies reaches one reducer as a few rows;
+    the distinct-user count then starts from (film, user) keys.
     """
-    raw = load_ratings(spark, location).filter(is_counted_rating()).select(*RATING_COLUMNS)
-    counted = R.clustered_distinct(raw, ["movieId", "userId"])
+    counted = R.counted_ratings(load_ratings(spark, location))
     stats = counted.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("userId").alias("n_users"),
@@ -182,8 +162,7 @@ def rating_value_histogram(spark: SparkSession, location: str | None) -> DataFra
 
 def user_activity_stats(spark: SparkSession, location: str | None) -> DataFrame:
     """Per user: ratings, distinct films, mean rating, first and last rating time."""
-    raw = load_ratings(spark, location).filter(is_fully_valid()).select(*RATING_COLUMNS)
-    clean = R.clustered_distinct(raw, ["userId", "movieId"])
+    clean = R.clean_ratings(load_ratings(spark, location))
     return clean.groupBy("userId").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.count_distinct("movieId").alias("n_movies"),

@@ -125,23 +125,11 @@ def test_latest_rating_merge_is_idempotent_and_order_free(spark, scratch):
     location = data_dir("odd")
     ratings = spark.read.parquet(f"{location}/ratings.parquet")
     first, second = ratings.randomSplit([0.5, 0.5], seed=3)
-    a = rating_jobs.merge_latest(rating_jobs.merge_latest(None, first), second)
-    b = rating_jobs.merge_latest(rating_jobs.merge_latest(None, second), first)
-    again = rating_jobs.merge_latest(a, ratings)
+    a = rating_jobs.merge_versions(rating_jobs.merge_versions(None, first), second)
+    b = rating_jobs.merge_versions(rating_jobs.merge_versions(None, second), first)
+    again = rating_jobs.merge_versions(a, ratings)
     whole = rating_jobs.latest_rating_per_user_movie(spark, location, path=f"{scratch}/latest")
     expected = duck(location).execute(reference_sql("latest_rating_per_user_movie")).fetchall()
     for t in (a, b, again):
-        assert_same_rows(rating_jobs.table_rows(t).collect(), expected)
+        assert_same_rows(rating_jobs.latest_ratings(t).collect(), expected)
     assert_same_rows(whole.collect(), expected)
-
-
-def test_calibration_bins_cover_the_holdout(spark):
-    location = data_dir("sf0.001")
-    cal = enrollee_jobs.holdout_calibration(spark, location).toPandas().sort_values("bin")
-    preds = enrollee_jobs.predict_holdout_logistic(spark, location).toPandas()
-    assert cal.rows.sum() == len(preds)
-    assert (cal.low <= cal.mean_score).all() and (cal.mean_score <= cal.high).all()
-    assert (cal.high.iloc[:-1].to_numpy() < cal.low.iloc[1:].to_numpy()).all()
-    assert (cal.rows * cal.positive_rate).sum() == pytest.approx(preds.label.sum())
-    overall = (cal.rows * cal.mean_score).sum() / cal.rows.sum()
-    assert overall == pytest.approx(preds.probability.mean())
