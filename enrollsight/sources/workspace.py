@@ -8,18 +8,28 @@ Each run takes a fresh sub-folder; nothing here deletes files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder.
+
+    On a cluster it must be set (``spark.checkpoint.dir``).  A local-mode
+    session, where every task runs on this machine, gets a new temporary
+    folder as its checkpoint folder when none is set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
