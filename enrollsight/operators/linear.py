@@ -21,12 +21,13 @@ penalty with Newton steps on a smoothed hinge (see its docstring);
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,28 +91,33 @@ def fit_svm_sgd(train: DataFrame, label: str = LABEL, features: list[str] = FEAT
 
     ``train`` may hold features already transformed (e.g. centred); the columns
     named in ``features`` are read with NULL as 0.0.  The rows are persisted
-    once as ``v_j = z * x_j``; each step is then one SQL aggregate
-    ``sum(CASE WHEN w . v < 1 THEN v_j ELSE 0 END)`` over them, built as text
-    so a step costs one planning round and one job.
+    once as ``v_j = z * x_j``.  Each step is one pass that computes the margin
+    ``w . v`` (weights as SQL literals) and collects the twelve sums
+    ``sum(CASE WHEN w . v < 1 THEN v_j ELSE 0 END)`` as observed metrics of a
+    no-op write: a single stage with no shuffle, whose per-task sums Spark
+    merges once per task even when tasks are retried.
     """
     z = F.col(label) * 2 - 1
     data = train.select(*[(z * filled(c)).alias(f"v{j}") for j, c in enumerate(features)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    spark = train.sparkSession
     try:
         n = data.count()
         d = len(features)
         w = [0.0] * d
         if n == 0:
             return LinearModel(name, w, list(features), "svm", 0)
-        sums = ", ".join(f"sum(CASE WHEN m < 1 THEN v{j} ELSE 0D END) AS s{j}" for j in range(d))
-        vs = ", ".join(f"v{j}" for j in range(d))
+        vs = [f"v{j}" for j in range(d)]
+        sums = [F.expr(f"sum(CASE WHEN m < 1 THEN v{j} ELSE 0D END)").alias(f"s{j}") for j in range(d)]
         done = 0
         for t in range(1, num_iterations + 1):
             margin = " + ".join(f"{_sql_double(wj)} * v{j}" for j, wj in enumerate(w))
-            row = spark.sql(f"SELECT {sums} FROM (SELECT {vs}, {margin} AS m FROM {{rows}})", rows=data).collect()[0]
+            observed = Observation(f"svm_sgd_step_{uuid.uuid4().hex}")
+            data.selectExpr(*vs, f"{margin} AS m").observe(observed, *sums).write.format("noop").mode(
+                "overwrite"
+            ).save()
+            row = observed.get
             eta = step / math.sqrt(t)
-            new_w = [(1 - reg * eta) * wj + eta * (float(row[f"s{j}"]) / n) for j, wj in enumerate(w)]
+            new_w = [(1 - reg * eta) * wj + eta * (float(row[f"s{j}"] or 0.0) / n) for j, wj in enumerate(w)]
             change = _norm([a - b for a, b in zip(new_w, w)])
             w = new_w
             done = t
