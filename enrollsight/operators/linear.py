@@ -170,6 +170,18 @@ def _stats_select(m: str, h: float, d: int, suffix: str = "") -> list[str]:
     return out
 
 
+def _observed_sums(rows: DataFrame, aggregates: list[str]) -> dict:
+    """Evaluate SQL aggregates ``expr AS name`` over ``rows`` in one single-stage pass.
+
+    The sums are observed metrics of a no-op write: per-task partial results
+    are merged on the Spark driver once per task, with no shuffle stage.
+    """
+    observed = Observation(f"pass_{uuid.uuid4().hex}")
+    exprs = [F.expr(a) for a in aggregates]
+    rows.observe(observed, *exprs).write.format("noop").mode("overwrite").save()
+    return observed.get
+
+
 def _solve(a: list[list[float]], b: list[float]) -> list[float]:
     """Gaussian elimination with partial pivoting for the small d x d Newton system."""
     d = len(b)
@@ -199,10 +211,10 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
     """Converged minimiser of mean hinge loss + (reg / 2) * ||w||^2, no intercept or scaling.
 
     ``solver="newton"`` (default) follows a Huber-smoothed hinge from width 1
-    down to 1e-6, taking Newton steps at each width.  Each step is one SQL
-    aggregate over the persisted rows that sums the objective at 30 step
-    lengths along the Newton direction and the objective, gradient and
-    d(d+1)/2 Hessian entries at the full step.  The best step length is
+    down to 1e-6, taking Newton steps at each width.  Each step is one
+    single-stage pass over the persisted rows whose observed metrics sum the
+    objective at 30 step lengths along the Newton direction and the
+    objective, gradient and d(d+1)/2 Hessian entries at the full step.  The best step length is
     taken; only when it is not the full step does the next Newton system
     cost another pass.  Weights enter the SQL as one array literal, so the
     generated code is compiled once per smoothing width.  The smoothed optimum at width h is within O(h) of the
@@ -219,13 +231,12 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
     if solver != "newton":
         raise ValueError(f"unknown solver {solver}")
     d = len(features)
-    spark = train.sparkSession
     z = (F.col(label) * 2 - 1).cast("double").alias("z")
     data = train.select(z, *[filled(c).alias(f"x{j}") for j, c in enumerate(features)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     ts = [2.0 ** -k for k in range(30)]
-    xs = ", ".join(f"x{j}" for j in range(d))
-    xarr = f"array({xs})"
+    xcols = [f"x{j}" for j in range(d)]
+    xarr = f"array({', '.join(xcols)})"
     passes = 0
 
     def unpack(r, w, h, suffix=""):
@@ -242,9 +253,8 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
     def stats(w, h):
         nonlocal passes
         passes += 1
-        sql = (f"SELECT {', '.join(_stats_select('m', h, d))} FROM "
-               f"(SELECT {xs}, z, z * {_margin_sql(xarr, w)} AS m FROM {{rows}})")
-        return unpack(spark.sql(sql, rows=data).collect()[0], w, h)
+        rows = data.selectExpr(*xcols, "z", f"z * {_margin_sql(xarr, w)} AS m")
+        return unpack(_observed_sums(rows, _stats_select("m", h, d)), w, h)
 
     def search(w, step, h):
         """Objective at 30 step lengths, and the statistics at the full step, in one pass."""
@@ -256,9 +266,9 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
             m = f"(a - {_sql_double(t)} * b)"
             trials.append(f"sum(CASE WHEN {m} >= 1D THEN 0D WHEN {m} > {lo} THEN (1D - {m}) * (1D - {m}) / {hh} "
                           f"ELSE 1D - {m} - {h2} END) AS t{i}")
-        sql = (f"SELECT {', '.join(trials + _stats_select('(a - b)', h, d, '_full'))} FROM "
-               f"(SELECT {xs}, z, z * {_margin_sql(xarr, w)} AS a, z * {_margin_sql(xarr, step)} AS b FROM {{rows}})")
-        return spark.sql(sql, rows=data).collect()[0]
+        rows = data.selectExpr(*xcols, "z", f"z * {_margin_sql(xarr, w)} AS a",
+                               f"z * {_margin_sql(xarr, step)} AS b")
+        return _observed_sums(rows, trials + _stats_select("(a - b)", h, d, "_full"))
 
     try:
         n = data.count()
