@@ -22,14 +22,16 @@ class KeyViolation(ValueError):
 
 
 def check_key(df: DataFrame, key: list[str]) -> None:
+    """Raise :class:`KeyViolation` when a key column is NULL or a key value repeats (one pass)."""
     null_key = F.lit(False)
     for k in key:
         null_key = null_key | F.col(k).isNull()
-    if df.filter(null_key).limit(1).count() > 0:
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(null_key).alias("_null"))
+    r = per_key.agg(F.max("_n").alias("most"), F.max("_null").alias("has_null")).collect()[0]
+    if r["has_null"]:
         raise KeyViolation(f"NULL in report key {key}")
-    dup = df.groupBy(*key).count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise KeyViolation(f"repeated report key {key}: {dup[0].asDict()}")
+    if r["most"] is not None and r["most"] > 1:
+        raise KeyViolation(f"repeated report key {key}")
 
 
 def stamp(df: DataFrame) -> DataFrame:
@@ -43,16 +45,22 @@ def publish(df: DataFrame, key: list[str], path: str | None = None,
 
     Returns the published rows as read back from the table.
     """
-    check_key(df, key)
-    out = stamp(df)
+    if jdbc_url is not None and table is None:
+        raise ValueError("a JDBC report needs a table name")
+    if jdbc_url is None and path is None:
+        raise ValueError("give a folder path or a JDBC url for the report")
     spark = df.sparkSession
+    # A report is small; it is computed and stamped once, then checked and written from the cache.
+    out = stamp(df).persist()
+    try:
+        check_key(out, key)
+        if jdbc_url is not None:
+            props = dict(jdbc_properties or {})
+            out.write.option("truncate", "true").jdbc(jdbc_url, table, mode="overwrite", properties=props)
+        else:
+            out.write.mode("overwrite").parquet(path)
+    finally:
+        out.unpersist()
     if jdbc_url is not None:
-        if table is None:
-            raise ValueError("a JDBC report needs a table name")
-        props = dict(jdbc_properties or {})
-        out.write.option("truncate", "true").jdbc(jdbc_url, table, mode="overwrite", properties=props)
         return spark.read.jdbc(jdbc_url, table, properties=props)
-    if path is None:
-        raise ValueError("give a folder path or a JDBC url for the report")
-    out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -148,3 +148,17 @@ def test_csv_reader_fails_on_a_malformed_line(spark, scratch):
     spark.createDataFrame([("12,1.0,9",), ("13,0.0",)], "value string").write.text(path)
     with pytest.raises(Exception):
         read_predictions_csv(spark, path).collect()
+
+
+def test_report_key_check(spark, scratch):
+    from enrollsight.sources.reports import KeyViolation, publish
+
+    ok = spark.createDataFrame([(1, "a"), (2, "b")], "movieId bigint, title string")
+    rows = publish(ok, ["movieId"], path=f"{scratch}/ok").collect()
+    assert sorted(r.movieId for r in rows) == [1, 2] and len({r.update_time for r in rows}) == 1
+    with pytest.raises(KeyViolation, match="repeated"):
+        publish(spark.createDataFrame([(1, "a"), (1, "b")], "movieId bigint, title string"), ["movieId"],
+                path=f"{scratch}/dup")
+    with pytest.raises(KeyViolation, match="NULL"):
+        publish(spark.createDataFrame([(None, "a")], "movieId bigint, title string"), ["movieId"],
+                path=f"{scratch}/null")
