@@ -21,10 +21,6 @@ def filled(col_name: str) -> Column:
     return F.coalesce(F.col(col_name), F.lit(0.0))
 
 
-def filled_features(features: list[str] = FEATURES) -> list[Column]:
-    return [filled(c).alias(c) for c in features]
-
-
 def feature_array(features: list[str] = FEATURES) -> Column:
     """The ordered dense feature vector as ``array<double>``, NULLs as 0.0."""
     return F.array(*[filled(c) for c in features])

@@ -304,13 +304,6 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
         data.unpersist()
 
 
-def dot_columns(weights: list[float], cols: list[Column]) -> Column:
-    total = F.lit(0.0)
-    for wj, xj in zip(weights, cols):
-        total = total + F.lit(float(wj)) * xj
-    return total
-
-
 def fit_logistic(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
                  max_iter: int = 1000, tol: float = 1e-12, name: str = "logistic") -> LinearModel:
     """Unpenalised binary logistic regression without intercept."""

@@ -12,12 +12,11 @@ written keep their predictions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from enrollsight.operators.tree import TreeModel, fit_tree
 from enrollsight.plans.enrollees import SCORING_TREE, load_split, score_table
 from enrollsight.schema import ID, SCORING_SCHEMA
-from enrollsight.sources.tables import conform, load_scoring, read_table, require_not_null
+from enrollsight.sources.tables import conform, read_table, require_not_null
 
 
 def scoring_model(spark: SparkSession, location: str | None, model_path: str) -> TreeModel:
@@ -70,11 +69,3 @@ def resume_score(spark: SparkSession, location: str | None, out: str, files_per_
         spark.createDataFrame([(k,)], "piece int").write.mode("append").parquet(f"{out}/done")
         written += 1
     return spark.read.parquet(f"{out}/rows").select("enroll_id", "pred")
-
-
-def batch_scores(spark: SparkSession, location: str | None, model_path: str) -> DataFrame:
-    """enroll_id, pred of the saved scoring tree over the whole table to score."""
-    model = scoring_model(spark, location, model_path)
-    return score_table(model, load_scoring(spark, location)).select(
-        F.col("enroll_id"), F.col("pred")
-    )

@@ -162,3 +162,18 @@ def test_report_key_check(spark, scratch):
     with pytest.raises(KeyViolation, match="NULL"):
         publish(spark.createDataFrame([(None, "a")], "movieId bigint, title string"), ["movieId"],
                 path=f"{scratch}/null")
+
+
+def test_validation_splits_rows_into_valid_and_quarantined(spark, scratch):
+    from enrollsight.plans.enrollee_jobs import valid_training_rows, validate_training_rows
+    from enrollsight.sources.tables import load_training
+
+    from .conftest import data_dir
+
+    location = data_dir("odd")
+    flags = validate_training_rows(spark, location, quarantine_path=f"{scratch}/q")
+    quarantined = spark.read.parquet(f"{scratch}/q")
+    valid = valid_training_rows(load_training(spark, location))
+    total = load_training(spark, location).count()
+    assert valid.count() + quarantined.count() == total == flags.count()
+    assert flags.filter("valid").count() == valid.count()
