@@ -43,8 +43,8 @@ from enrollsight.plans.enrollees import (
     load_split,
     metric_table,
     score_table,
+    side_by_side,
     split_frame,
-    tagged,
     tree_sampling_threshold,
 )
 from enrollsight.plans.scoring import resume_score
@@ -210,7 +210,7 @@ def train_decision_tree(spark: SparkSession, location: str | None) -> DataFrame:
 def _holdout_job(spark, location, fit, columns):
     def body(s):
         model = fit(s.train)
-        return holdout_predictions(model, s.holdout).select(*columns)
+        return holdout_predictions(model, s.fresh_holdout).select(*columns)
 
     return _with_split(spark, location, body)
 
@@ -230,7 +230,7 @@ def predict_holdout_logistic(spark: SparkSession, location: str | None) -> DataF
 
 
 def _nb_holdout(s):
-    return holdout_predictions(fit_naive_bayes(s.train), s.holdout)
+    return holdout_predictions(fit_naive_bayes(s.train), s.fresh_holdout)
 
 
 def holdout_confusion_counts(spark: SparkSession, location: str | None) -> DataFrame:
@@ -273,14 +273,16 @@ def holdout_auc_score_logistic(spark: SparkSession, location: str | None) -> Dat
 
 def logistic_roc_curve(spark: SparkSession, location: str | None) -> DataFrame:
     """threshold, fpr, tpr: one point per distinct holdout probability, after a (NULL, 0, 0) start."""
-    return _with_split(spark, location, lambda s: roc_points(holdout_predictions(fit_logistic(s.train), s.holdout)))
+    return _with_split(
+        spark, location, lambda s: roc_points(holdout_predictions(fit_logistic(s.train), s.fresh_holdout))
+    )
 
 
 def holdout_calibration(spark: SparkSession, location: str | None, bins: int = 10) -> DataFrame:
     """Calibration of the logistic model on the holdout: per probability decile, the row
     count, mean predicted probability, observed share of positives and the decile's range."""
     return _with_split(
-        spark, location, lambda s: calibration(holdout_predictions(fit_logistic(s.train), s.holdout), bins=bins)
+        spark, location, lambda s: calibration(holdout_predictions(fit_logistic(s.train), s.fresh_holdout), bins=bins)
     )
 
 
@@ -289,14 +291,11 @@ def holdout_calibration(spark: SparkSession, location: str | None, bins: int = 1
 
 def compare_models(spark: SparkSession, location: str | None) -> DataFrame:
     """Per model (svm, logistic, tree, naive_bayes): confusion counts, accuracy and auc_hard
-    on one shared split, computed in a single grouped aggregate over the tagged predictions."""
+    on one shared split.  The four models score the holdout side by side in one scan and a
+    single grouped aggregate counts every model's cells."""
 
     def body(s):
-        models = fit_all(s)
-        preds = None
-        for name, m in models.items():
-            t = tagged(name, holdout_predictions(m, s.holdout))
-            preds = t if preds is None else preds.unionByName(t)
+        preds = side_by_side(fit_all(s), s.fresh_holdout)
         return metric_table(preds).select(
             "model", "n_holdout", "tp", "fp", "fn", "tn", "accuracy", "auc_hard"
         )
@@ -468,7 +467,7 @@ def centred_svm_evaluation(spark: SparkSession, location: str | None) -> DataFra
     s = split_frame(df)
     try:
         m = fit_svm_sgd(s.train)
-        counts = confusion_counts(holdout_predictions(m, s.holdout))
+        counts = confusion_counts(holdout_predictions(m, s.fresh_holdout))
         return with_rates(counts).select("tp", "fp", "fn", "tn", "accuracy", "auc_hard")
     finally:
         s.release()

@@ -35,11 +35,18 @@ def tree_sampling_threshold(max_bins: int) -> int:
 
 @dataclass
 class Split:
-    """Labelled rows with their bucket; ``train`` and ``holdout`` are filters of one persisted frame."""
+    """Labelled rows with their bucket.
+
+    ``train`` and ``holdout`` are filters of one persisted frame, for fits and
+    for evaluations computed while the split is held.  ``fresh_holdout`` reads
+    the holdout straight from the source, for results handed on lazily after
+    the persisted frame is released.
+    """
 
     labelled: DataFrame
     train: DataFrame
     holdout: DataFrame
+    fresh_holdout: DataFrame
 
     def release(self) -> None:
         self.labelled.unpersist()
@@ -60,11 +67,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 def split_frame(labelled: DataFrame, seed: int = DEFAULT_SEED,
                 fraction: float = DEFAULT_TRAIN_FRACTION, persist: bool = True) -> Split:
-    df = labelled.withColumn(LABEL, require_not_null(LABEL, "labelled table"))
-    df = df.withColumn("bucket", split_bucket(ID, seed)).withColumn("is_train", is_train(F.col("bucket"), fraction))
-    if persist:
-        df = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
-    return Split(df, df.filter(F.col("is_train")), df.filter(~F.col("is_train")))
+    source = labelled.withColumn(LABEL, require_not_null(LABEL, "labelled table"))
+    source = source.withColumn("bucket", split_bucket(ID, seed)).withColumn(
+        "is_train", is_train(F.col("bucket"), fraction)
+    )
+    df = spread(source).persist(StorageLevel.MEMORY_AND_DISK) if persist else source
+    return Split(df, df.filter(F.col("is_train")), df.filter(~F.col("is_train")), source.filter(~F.col("is_train")))
 
 
 def load_split(spark: SparkSession, location: str | None, seed: int = DEFAULT_SEED,
@@ -96,16 +104,32 @@ def fit_all(split: Split, parallelism: int = 4) -> dict[str, object]:
         return {name: f.result() for name, f in futures.items()}
 
 
+def side_by_side(models: dict[str, object], holdout: DataFrame) -> DataFrame:
+    """model, enrollee__id, label, prediction, score for every model and holdout row, from one scan.
+
+    Each model adds its prediction and score as columns of the same
+    projection (the tree through its JVM ``transform``, the others as column
+    expressions); the per-model pairs are then stacked with an explode.
+    """
+    df = holdout.withColumn("label", F.col(LABEL))
+    for name, m in models.items():
+        df = m.predict(df).withColumnRenamed("prediction", f"_p_{name}").withColumnRenamed("score", f"_s_{name}")
+    pairs = F.array(*[
+        F.struct(F.lit(name).alias("model"), F.col(f"_p_{name}").alias("prediction"), F.col(f"_s_{name}").alias("score"))
+        for name in models
+    ])
+    return df.select(ID, "label", F.explode(pairs).alias("_m")).select(
+        F.col("_m.model").alias("model"), ID, "label", F.col("_m.prediction").alias("prediction"),
+        F.col("_m.score").alias("score"),
+    )
+
+
 def metric_table(predictions: DataFrame) -> DataFrame:
     """Per model: n_holdout, tp, fp, fn, tn, accuracy, auc_hard — one grouped aggregate."""
     counts = predictions.groupBy("model").agg(*confusion_aggs("label", "prediction"))
     return with_rates(counts).withColumnRenamed("n", "n_holdout")
 
 
-def tagged(model_name: str, preds: DataFrame) -> DataFrame:
-    return preds.select(F.lit(model_name).alias("model"), ID, "label", "prediction", "score")
-
-
 def fit_model(kind: str, train: DataFrame, run: int = 0):
     if kind == "svm":
         return fit_svm_sgd(train)
@@ -145,7 +169,6 @@ __all__ = [
     "holdout_predictions",
     "fit_all",
     "metric_table",
-    "tagged",
     "fit_model",
     "fit_is_deterministic",
     "score_table",
