@@ -135,34 +135,42 @@ def dedupe_training_rows(spark: SparkSession, location: str | None) -> DataFrame
 
 
 def feature_null_profile(spark: SparkSession, location: str | None) -> DataFrame:
+    """Missing values per labelled column (id, target, features): the values models silently read as 0.0."""
     return profile.null_profile(load_training(spark, location), [ID, LABEL, *FEATURES])
 
 
 def feature_summary_stats(spark: SparkSession, location: str | None) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of each feature's non-NULL values."""
     return profile.summary_stats(load_training(spark, location))
 
 
 def label_balance(spark: SparkSession, location: str | None) -> DataFrame:
+    """Rows and share of each target value, NULL as its own row."""
     return profile.label_balance(load_training(spark, location))
 
 
 def target_rate_by_feature_value(spark: SparkSession, location: str | None) -> DataFrame:
+    """Per coded attribute and value: rows, job-seeking rows and their share."""
     return profile.target_rate_by_value(load_training(spark, location))
 
 
 def feature_target_correlation(spark: SparkSession, location: str | None) -> DataFrame:
+    """Pearson correlation of each filled feature with the target; NULL when either is constant."""
     return profile.target_correlation(load_training(spark, location))
 
 
 def train_scoring_feature_shift(spark: SparkSession, location: str | None) -> DataFrame:
+    """Per feature: mean and missing share in the labelled and the to-score table, and the mean gap."""
     return profile.feature_shift(load_training(spark, location), load_scoring(spark, location))
 
 
 def approx_feature_quantiles(spark: SparkSession, location: str | None) -> DataFrame:
+    """Approximate quartiles of each feature (rank error at most n / 10000)."""
     return profile.approx_quantiles(load_training(spark, location))
 
 
 def approx_distinct_feature_values(spark: SparkSession, location: str | None) -> DataFrame:
+    """Approximate distinct non-NULL values of each feature (HyperLogLog++, 2% relative error)."""
     return profile.approx_distinct(load_training(spark, location))
 
 
@@ -216,14 +224,17 @@ def _holdout_job(spark, location, fit, columns):
 
 
 def predict_holdout_naive_bayes(spark: SparkSession, location: str | None) -> DataFrame:
+    """enrollee__id, label, prediction of naive Bayes for every holdout row."""
     return _holdout_job(spark, location, fit_naive_bayes, [ID, "label", "prediction"])
 
 
 def predict_holdout_svm_sgd(spark: SparkSession, location: str | None) -> DataFrame:
+    """enrollee__id, label, prediction of the 100-step SGD SVM for every holdout row."""
     return _holdout_job(spark, location, fit_svm_sgd, [ID, "label", "prediction"])
 
 
 def predict_holdout_logistic(spark: SparkSession, location: str | None) -> DataFrame:
+    """enrollee__id, label, probability, prediction (probability > 0.5) of logistic regression per holdout row."""
     return _holdout_job(
         spark, location, fit_logistic, [ID, "label", F.col("score").alias("probability"), "prediction"]
     )
@@ -353,18 +364,22 @@ def repeated_evaluation(spark: SparkSession, location: str | None, kind: str, ru
 
 
 def repeated_svm_evaluation(spark: SparkSession, location: str | None) -> DataFrame:
+    """Mean holdout accuracy and hard ROC area of the SGD SVM over 10 fits on the fixed split."""
     return repeated_evaluation(spark, location, "svm", 10)
 
 
 def repeated_logistic_evaluation(spark: SparkSession, location: str | None) -> DataFrame:
+    """Mean holdout accuracy and hard ROC area of logistic regression over 5 fits on the fixed split."""
     return repeated_evaluation(spark, location, "logistic", 5)
 
 
 def repeated_tree_evaluation(spark: SparkSession, location: str | None) -> DataFrame:
+    """Mean holdout accuracy and hard ROC area of the depth-6, 2-bin tree over 10 fits on the fixed split."""
     return repeated_evaluation(spark, location, "tree", 10)
 
 
 def repeated_naive_bayes_evaluation(spark: SparkSession, location: str | None) -> DataFrame:
+    """Mean holdout accuracy and hard ROC area of naive Bayes over 10 fits on the fixed split."""
     return repeated_evaluation(spark, location, "naive_bayes", 10)
 
 

@@ -116,6 +116,7 @@ def movie_rating_stats(spark: SparkSession, location: str | None) -> DataFrame:
 
 
 def movie_genre_pairs(spark: SparkSession, location: str | None) -> DataFrame:
+    """One row per film and distinct cleaned genre item."""
     return R.genre_pairs(load_movies(spark, location))
 
 
@@ -173,6 +174,7 @@ def user_activity_stats(spark: SparkSession, location: str | None) -> DataFrame:
 
 
 def monthly_rating_trend(spark: SparkSession, location: str | None) -> DataFrame:
+    """Valid ratings, distinct raters and mean rating per UTC calendar month."""
     clean = R.clean_ratings(load_ratings(spark, location))
     return clean.groupBy(utc_month("rated_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n_ratings"),
@@ -199,6 +201,7 @@ def genre_year_rating_rollup(spark: SparkSession, location: str | None) -> DataF
 
 
 def movie_release_year(spark: SparkSession, location: str | None) -> DataFrame:
+    """Clean title and the release year written as a trailing '(dddd)' of each catalogue title."""
     return R.title_year(load_movies(spark, location))
 
 
@@ -233,6 +236,7 @@ def approx_median_rating_per_movie(spark: SparkSession, location: str | None) ->
 
 
 def top_average_report(ratings: DataFrame, movies: DataFrame, k: int = 10, min_count: int = 1) -> DataFrame:
+    """The k catalogue films with the highest half-up mean of counted ratings (ties: smaller movieId)."""
     films = R.per_film(R.counted_ratings(ratings)).filter(F.col("n_ratings") >= min_count)
     rows = films.join(R.catalogue(movies), "movieId").withColumn("avgRating", R.mean_2dp())
     # orderBy + limit plans as a top-k (per-partition top-k, then a merge of k rows per task).
@@ -242,6 +246,7 @@ def top_average_report(ratings: DataFrame, movies: DataFrame, k: int = 10, min_c
 
 
 def genre_average_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Half-up mean of counted ratings per genre item, a rating counted once per genre of its film."""
     films = R.per_film(R.counted_ratings(ratings))
     rows = films.join(R.genre_pairs(movies), "movieId")
     per_genre = rows.groupBy(F.col("genre").alias("genres")).agg(
@@ -251,6 +256,7 @@ def genre_average_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def top_count_report(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """The k catalogue films with the most counted ratings (ties: smaller movieId)."""
     films = R.per_film(R.counted_ratings(ratings))
     rows = films.join(R.catalogue(movies), "movieId")
     return rows.orderBy(F.col("n_ratings").desc(), F.col("movieId").asc()).limit(k).select(
@@ -260,16 +266,19 @@ def top_count_report(ratings: DataFrame, movies: DataFrame, k: int = 10) -> Data
 
 def publish_top_average_report(spark: SparkSession, location: str | None, path: str | None = None,
                                min_count: int = 1) -> DataFrame:
+    """Publish :func:`top_average_report` keyed by movieId with an update time; returns the table."""
     report = top_average_report(load_ratings(spark, location), load_movies(spark, location), min_count=min_count)
     return publish(report, ["movieId"], path=path or fresh_dir(spark, "report_top_average"))
 
 
 def publish_genre_average_report(spark: SparkSession, location: str | None, path: str | None = None) -> DataFrame:
+    """Publish :func:`genre_average_report` keyed by genre with an update time; returns the table."""
     report = genre_average_report(load_ratings(spark, location), load_movies(spark, location))
     return publish(report, ["genres"], path=path or fresh_dir(spark, "report_genre_average"))
 
 
 def publish_top_count_report(spark: SparkSession, location: str | None, path: str | None = None) -> DataFrame:
+    """Publish :func:`top_count_report` keyed by movieId with an update time; returns the table."""
     report = top_count_report(load_ratings(spark, location), load_movies(spark, location))
     return publish(report, ["movieId"], path=path or fresh_dir(spark, "report_top_count"))
 
