@@ -23,9 +23,9 @@ from enrollsight.functions.features import (
 from enrollsight.operators import profile
 from enrollsight.operators.linear import fit_linear_svc, fit_logistic, fit_svm_sgd
 from enrollsight.operators.metrics import (
-    calibration,
     auc_hard_expr,
     auc_score,
+    calibration,
     confusion_aggs,
     confusion_counts,
     roc_points,
