@@ -45,6 +45,7 @@ from enrollsight.plans.enrollees import (
     score_table,
     side_by_side,
     split_frame,
+    spread,
     tree_sampling_threshold,
 )
 from enrollsight.plans.scoring import resume_score
@@ -391,7 +392,14 @@ def repeated_naive_bayes_resplit(spark: SparkSession, location: str | None, runs
     fits all runs' class sums, one more counts every run's confusion cells.
     The per-run metrics and their means follow from those ``runs`` rows.
     """
-    df = load_training(spark, location)
+    df = spread(load_training(spark, location)).persist()
+    try:
+        return _resplit_runs(spark, df, runs, base_seed)
+    finally:
+        df.unpersist()
+
+
+def _resplit_runs(spark: SparkSession, df: DataFrame, runs: int, base_seed: int) -> DataFrame:
     runs_col = F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run")
     exploded = df.select("*", runs_col).withColumn("seed", F.col("run") + F.lit(base_seed))
     exploded = exploded.withColumn("is_train", is_train(split_bucket(ID, F.col("seed"))))
