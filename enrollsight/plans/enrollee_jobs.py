@@ -316,19 +316,25 @@ def compare_models(spark: SparkSession, location: str | None) -> DataFrame:
 
 
 def compare_models_score_auc(spark: SparkSession, location: str | None) -> DataFrame:
-    """Per model: auc_score from real scores (margin, probability, leaf share, posterior) and auc_hard."""
+    """Per model: auc_score from real scores (margin, probability, leaf share, posterior) and auc_hard.
+
+    The four models score the holdout side by side in one scan; the stacked
+    predictions are persisted and each model's curve is computed from them.
+    """
 
     def body(s):
-        models = fit_all(s)
-        rows = []
-        for name, m in models.items():
-            p = holdout_predictions(m, s.holdout).persist()
-            try:
-                a = auc_score(p).first()["auc_score"]
-                h = confusion_counts(p).select(auc_hard_expr().alias("h")).first()["h"]
-            finally:
-                p.unpersist()
-            rows.append((name, a, h))
+        preds = side_by_side(fit_all(s), s.holdout).persist()
+        try:
+            hard = {
+                r["model"]: r["auc_hard"]
+                for r in metric_table(preds).select("model", "auc_hard").collect()
+            }
+            rows = []
+            for name in ("svm", "logistic", "tree", "naive_bayes"):
+                area = auc_score(preds.filter(F.col("model") == name)).first()["auc_score"]
+                rows.append((name, area, hard.get(name)))
+        finally:
+            preds.unpersist()
         return spark.createDataFrame(rows, "model string, auc_score double, auc_hard double")
 
     return _with_split(spark, location, body)

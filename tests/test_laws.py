@@ -133,3 +133,25 @@ def test_latest_rating_merge_is_idempotent_and_order_free(spark, scratch):
     for t in (a, b, again):
         assert_same_rows(rating_jobs.latest_ratings(t).collect(), expected)
     assert_same_rows(whole.collect(), expected)
+
+
+def test_score_auc_comparison_naive_bayes_row_is_exact(spark):
+    from enrollsight.operators.naive_bayes import fit_naive_bayes
+    from enrollsight.plans.enrollees import holdout_predictions, load_split
+
+    location = data_dir("sf0.001")
+    got = {r.model: r for r in enrollee_jobs.compare_models_score_auc(spark, location).collect()}
+    assert set(got) == {"svm", "logistic", "tree", "naive_bayes"}
+    for r in got.values():
+        assert 0 <= r.auc_score <= 1 and 0 <= r.auc_hard <= 1
+    split = load_split(spark, location)
+    try:
+        preds = holdout_predictions(fit_naive_bayes(split.train), split.holdout).toPandas()
+    finally:
+        split.release()
+    pos = preds[preds.label == 1].score.to_numpy()
+    neg = preds[preds.label == 0].score.to_numpy()
+    wins = (pos[:, None] > neg[None, :]).sum() + 0.5 * (pos[:, None] == neg[None, :]).sum()
+    assert got["naive_bayes"].auc_score == pytest.approx(wins / (len(pos) * len(neg)))
+    hard = enrollee_jobs.holdout_auc_hard(spark, location).first().auc_hard
+    assert got["naive_bayes"].auc_hard == pytest.approx(hard)
