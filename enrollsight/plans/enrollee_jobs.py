@@ -453,7 +453,8 @@ def tree_grid(split, depths=range(3, 8), bins=range(2, 7), runs: int = 30,
     Fits of different cells are submitted from a small thread pool so Spark
     can run their jobs side by side.  Within a cell, a fit whose training set is
     small enough that Spark's threshold search reads every row is seed-independent
-    and is computed once for all runs; otherwise each run refits with seed = run.
+    and is computed once for all runs; otherwise each run refits with seed = run,
+    and all runs of the cell are evaluated together in one scan of the holdout.
     """
     n_train = split.train.count()
     cells = [(d, b) for d in depths for b in bins]
@@ -461,14 +462,11 @@ def tree_grid(split, depths=range(3, 8), bins=range(2, 7), runs: int = 30,
     def one_cell(cell):
         d, b = cell
         reps = 1 if n_train <= tree_sampling_threshold(b) else runs
-        accs, aucs = [], []
-        for r in range(reps):
-            m = fit_tree(split.train, d, b, seed=r)
-            row = with_rates(confusion_counts(holdout_predictions(m, split.holdout))).first()
-            accs.append(row["accuracy"])
-            aucs.append(row["auc_hard"])
-        accs = [a for a in accs if a is not None]
-        aucs = [a for a in aucs if a is not None]
+        models = {f"run{r}": fit_tree(split.train, d, b, seed=r) for r in range(reps)}
+        # All runs of the cell score the holdout side by side: one scan per cell.
+        rates = metric_table(side_by_side(models, split.holdout)).collect()
+        accs = [r["accuracy"] for r in rates if r["accuracy"] is not None]
+        aucs = [r["auc_hard"] for r in rates if r["auc_hard"] is not None]
         return (d, b, runs, sum(accs) / len(accs) if accs else None, sum(aucs) / len(aucs) if aucs else None)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
