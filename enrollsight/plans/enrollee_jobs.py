@@ -345,18 +345,18 @@ def repeated_evaluation(spark: SparkSession, location: str | None, kind: str, ru
 
     A fit that is a deterministic function of the training rows gives the same
     metrics every run, so it is computed once and stands for all runs; a tree
-    whose thresholds come from a seeded sample is refitted with seed = run.
+    whose thresholds come from a seeded sample is refitted with seed = run, and
+    the runs are evaluated together in one scan of the holdout.
     """
 
     def body(s):
         n_train = s.train.count()
-        per_run = []
         reps = 1 if fit_is_deterministic(kind, n_train) else runs
-        for r in range(reps):
-            m = fit_model(kind, s.train, run=r)
-            row = with_rates(confusion_counts(holdout_predictions(m, s.holdout))).first()
-            per_run.append((row["accuracy"], row["auc_hard"]))
-        per_run = per_run * (runs // reps) if reps == 1 else per_run
+        models = {f"run{r}": fit_model(kind, s.train, run=r) for r in range(reps)}
+        # All fitted runs score the holdout side by side: one scan for the evaluation.
+        rates = metric_table(side_by_side(models, s.holdout)).collect()
+        per_run = [(r["accuracy"], r["auc_hard"]) for r in rates]
+        per_run = per_run * runs if reps == 1 else per_run
 
         def mean(xs):
             xs = [x for x in xs if x is not None]
