@@ -11,7 +11,7 @@ loss: ``w`` starts at 0 and step ``t`` sets
 
 stopping from step 2 once ``||w_t - w_{t-1}|| < tol * max(||w_t||, 1)``.  Each step
 is one aggregate over the persisted training rows; only the twelve partial sums
-come back to the driver.
+come back to the Spark driver.
 
 ``fit_linear_svc`` finds the converged optimum of the same hinge loss and
 penalty with Newton steps on a smoothed hinge (see its docstring);

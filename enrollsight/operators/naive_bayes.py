@@ -2,7 +2,7 @@
 
 Fitting is a single ``groupBy(label)`` pass that sums every feature per class
 (map-side partial aggregation, two output rows).  The log priors and log
-likelihoods follow in closed form on the driver from those 26 numbers, and
+likelihoods follow in closed form on the Spark driver from those 26 numbers, and
 prediction is a plain column expression, so scoring stays in generated code.
 
 For ``d`` features, class counts ``n_c`` of ``n`` rows and per-class feature

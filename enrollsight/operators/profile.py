@@ -109,7 +109,7 @@ def target_correlation(df: DataFrame, features: list[str] = FEATURES,
 
 
 def filled_ranges(df: DataFrame, features: list[str] = FEATURES) -> dict[str, tuple]:
-    """Minimum and maximum of each filled feature: one aggregate, 2 x 12 numbers to the driver."""
+    """Minimum and maximum of each filled feature: one aggregate, 2 x 12 numbers to the Spark driver."""
     aggs = []
     for i, c in enumerate(features):
         aggs += [F.min(filled(c)).alias(f"lo{i}"), F.max(filled(c)).alias(f"hi{i}")]

@@ -427,7 +427,7 @@ def _resplit_runs(spark: SparkSession, df: DataFrame, runs: int, base_seed: int)
 
     pred = by_run(lambda m: m.prediction())
     holdout = exploded.filter(~F.col("is_train")).select("run", F.col(LABEL).alias("label"), pred.alias("prediction"))
-    # One confusion row per run: at most ``runs`` rows reach the driver.
+    # One confusion row per run: at most ``runs`` rows reach the Spark driver.
     counts = {r["run"]: r for r in holdout.groupBy("run").agg(*confusion_aggs()).collect()}
     rows = []
     for r in range(runs):

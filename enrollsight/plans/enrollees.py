@@ -2,7 +2,7 @@
 
 The labelled table is read once per job and persisted (memory, spilling to
 disk) with its split bucket; every fit and every holdout pass reads that copy.
-Fitted models reach the driver only as parameters (weights, class sums) or as
+Fitted models reach the Spark driver only as parameters (weights, class sums) or as
 a ``pyspark.ml`` model whose ``transform`` runs in the JVM.
 """
 

@@ -38,34 +38,34 @@ def ours(model, split):
 
 def test_sgd_svm_matches_mllib(split_and_points):
     split, points, _ = split_and_points
-    reference = SVMWithSGD.train(points, iterations=100, step=1.0, regParam=0.01, miniBatchFraction=1.0)
+    mllib_model = SVMWithSGD.train(points, iterations=100, step=1.0, regParam=0.01, miniBatchFraction=1.0)
     got = fit_svm_sgd(split.train).weights
-    assert np.allclose(got, reference.weights.toArray(), rtol=1e-9, atol=1e-12)
+    assert np.allclose(got, mllib_model.weights.toArray(), rtol=1e-9, atol=1e-12)
 
 
 def test_naive_bayes_matches_mllib(split_and_points):
     split, points, holdout = split_and_points
-    reference = NaiveBayes.train(points, 1.0)
+    mllib_model = NaiveBayes.train(points, 1.0)
     model = fit_naive_bayes(split.train)
-    labels = list(reference.labels)
+    labels = list(mllib_model.labels)
     for i, c in enumerate(labels):
-        assert model.log_prior[c] == pytest.approx(reference.pi[i], abs=1e-12)
-        assert model.log_likelihood[c] == pytest.approx(list(reference.theta[i]), abs=1e-12)
-    assert ours(model, split) == [reference.predict(r.x) for r in holdout]
+        assert model.log_prior[c] == pytest.approx(mllib_model.pi[i], abs=1e-12)
+        assert model.log_likelihood[c] == pytest.approx(list(mllib_model.theta[i]), abs=1e-12)
+    assert ours(model, split) == [mllib_model.predict(r.x) for r in holdout]
 
 
 def test_tree_predictions_match_mllib(split_and_points):
     split, points, holdout = split_and_points
     for depth, bins in [(6, 2), (3, 6)]:
-        reference = DecisionTree.trainClassifier(points, 2, {}, impurity="gini", maxDepth=depth, maxBins=bins)
-        assert ours(fit_tree(split.train, depth, bins), split) == [reference.predict(r.x) for r in holdout]
+        mllib_model = DecisionTree.trainClassifier(points, 2, {}, impurity="gini", maxDepth=depth, maxBins=bins)
+        assert ours(fit_tree(split.train, depth, bins), split) == [mllib_model.predict(r.x) for r in holdout]
 
 
 def test_logistic_predictions_match_mllib(split_and_points):
     split, points, holdout = split_and_points
-    reference = LogisticRegressionWithLBFGS.train(points, iterations=100, regParam=0.0, intercept=False)
-    ref_pred = [float(reference.predict(r.x)) for r in holdout]
+    mllib_model = LogisticRegressionWithLBFGS.train(points, iterations=100, regParam=0.0, intercept=False)
+    mllib_pred = [float(mllib_model.predict(r.x)) for r in holdout]
     got = ours(fit_logistic(split.train), split)
-    agree = sum(a == b for a, b in zip(got, ref_pred)) / len(got)
+    agree = sum(a == b for a, b in zip(got, mllib_pred)) / len(got)
     assert agree >= 0.99
     assert all(not math.isnan(p) for p in got)
