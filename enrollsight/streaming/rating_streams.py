@@ -70,14 +70,16 @@ def ingest_stream(spark: SparkSession, location: str, out: str,
 
 
 def streaming_ingest_ratings(spark: SparkSession, location: str, out: str | None = None,
-                             files_per_trigger: int | None = None) -> DataFrame:
+                             files_per_trigger: int | None = None,
+                             dedup_horizon: str | None = None) -> DataFrame:
     """Stream ratings into a clean table (each distinct valid row once) and a quarantine.
 
     Returns the clean table.  The parquet sinks commit each micro-batch through
     their metadata logs, so output is exactly once across restarts.
+    ``dedup_horizon`` bounds the repeat-removal state (see the module doc).
     """
     out = out or fresh_dir(spark, "ratings_stream_ingest")
-    ingest_stream(spark, location, out, files_per_trigger)
+    ingest_stream(spark, location, out, files_per_trigger, dedup_horizon)
     return spark.read.schema(RATINGS_SCHEMA).parquet(f"{out}/clean")
 
 

@@ -110,3 +110,13 @@ def test_batch_scoring_round_trip(spark):
     ids = sorted(r.enrollee__id for r in spark.read.parquet(f"{data_dir('odd')}/aug_test.parquet").collect())
     assert sorted(r.enroll_id for r in rows) == ids
     assert {r.pred for r in rows} <= {0.0, 1.0}
+
+
+def test_bounded_dedup_state_with_a_wide_horizon_keeps_every_row(spark, ratings_in_pieces, scratch):
+    location, src = ratings_in_pieces
+    split_table(src, f"{location}/ratings.parquet", 4)
+    got = rating_streams.streaming_ingest_ratings(
+        spark, location, out=f"{scratch}/bounded", files_per_trigger=1, dedup_horizon="36500 days"
+    )
+    expected = rating_jobs.ingest_ratings(spark, data_dir("odd"))
+    assert_same_rows(got.collect(), expected.collect())
