@@ -94,11 +94,12 @@ def _upsert_query(df: DataFrame, out: str, name: str):
 
 
 def streaming_daily_rating_counts(spark: SparkSession, location: str, out: str | None = None,
-                                  files_per_trigger: int | None = None) -> DataFrame:
+                                  files_per_trigger: int | None = None,
+                                  dedup_horizon: str | None = None) -> DataFrame:
     """day, n_ratings, mean_rating per UTC day, updated as ratings stream in; late rows count
     in their own day.  State is one row per day plus the repeat-removal keys."""
     out = out or fresh_dir(spark, "ratings_stream_daily")
-    rows = distinct_valid(_source(spark, location, files_per_trigger))
+    rows = distinct_valid(_source(spark, location, files_per_trigger), dedup_horizon)
     daily = rows.groupBy(utc_day("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
@@ -108,7 +109,8 @@ def streaming_daily_rating_counts(spark: SparkSession, location: str, out: str |
 
 
 def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str | None = None,
-                                 files_per_trigger: int | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None,
+                                 dedup_horizon: str | None = None) -> DataFrame:
     """movieId, n_ratings, n_users, mean_rating kept up to date as ratings stream in.
 
     Two queries share the source: one counts and sums distinct rows per film,
@@ -118,7 +120,7 @@ def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str |
     """
     out = out or fresh_dir(spark, "ratings_stream_movies")
     src = _source(spark, location, files_per_trigger)
-    rows = distinct_valid(src)
+    rows = distinct_valid(src, dedup_horizon)
     per_movie = rows.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
@@ -136,14 +138,15 @@ def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str |
 
 
 def streaming_hourly_top_movies(spark: SparkSession, location: str, out: str | None = None,
-                                files_per_trigger: int | None = None, k: int = 3) -> DataFrame:
+                                files_per_trigger: int | None = None, k: int = 3,
+                                dedup_horizon: str | None = None) -> DataFrame:
     """hour, rank, movieId, n_ratings: the k most rated films of each UTC hour.
 
     The stream keeps per-(hour, film) counts in update mode; the ranking runs
     over that keyed table in salted slices per hour, then over the survivors.
     """
     out = out or fresh_dir(spark, "ratings_stream_hourly")
-    rows = distinct_valid(_source(spark, location, files_per_trigger))
+    rows = distinct_valid(_source(spark, location, files_per_trigger), dedup_horizon)
     counts = rows.groupBy(utc_hour("rated_at").alias("hour"), "movieId").agg(F.count(F.lit(1)).alias("n_ratings"))
     run_to_end(_upsert_query(counts, out, "hourly"))
     t = read_keyed_table(spark, f"{out}/hourly", ["hour", "movieId"], ["n_ratings"])
