@@ -14,14 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollsight.llm.texts import saved
-
 SPACES = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]"
 #: Words in a window whose repetition within a text counts.
 WINDOW = 5
 #: Documents in the sample that orders the rules, at most.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 500
 
 #: What rejects a document, over its text and the columns of :func:`measure_texts`.
 RULES: Mapping[str, str] = {
@@ -29,7 +27,7 @@ RULES: Mapping[str, str] = {
     "word length": "word_chars < 2 * n_words OR word_chars > 25 * n_words",
     "repeated lines": "100 * n_dup_lines > 50 * n_lines",
     "capitals": "100 * regexp_count(text, '[A-Z]') > 50 * word_chars",
-    "few letters": "100 * regexp_count(text, '[\\\\p{L}]') < 50 * word_chars",
+    "digits": "100 * regexp_count(text, '[0-9]') > 50 * word_chars",
 }
 
 
@@ -46,7 +44,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
                          F.filter(F.split("text", "\n"), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]"))).alias("lines"))
     counted = words.select(
         "doc_id", "text", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"), (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
     starts = F.sequence(F.lit(0), F.size("hashes") - WINDOW)
@@ -63,9 +61,14 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     return counted.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("repeats")
 
 
-def order_rules(measured: DataFrame, rules: Mapping[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """The rules' names, those with the most rejections per second on a sample first."""
-    sample = saved(measured.limit(sample_rows), "rule-sample").persist()
+def order_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """The rules' names, those with the most rejections per second on a sample first.
+
+    The sample is the table's first ``sample_rows`` rows, for which only as many
+    files are read as it takes.
+    """
+    first = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").take(sample_rows)
+    sample = measure_texts(docs.sparkSession.createDataFrame(first, "doc_id long, text string").coalesce(1)).persist()
     rows = sample.count()
 
     def run(condition: str) -> tuple[float, int]:
@@ -96,6 +99,6 @@ def judge_documents(docs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFr
     that nor rejected by a rule.  Empty and missing texts fail.
     """
     measured = measure_texts(docs)
-    kept = passes(order_rules(measured, rules), rules)
+    kept = passes(order_rules(docs, rules), rules)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(kept)).drop("text")

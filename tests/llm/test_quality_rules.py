@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from enrollsight.llm.quality_rules import RULES, judge_documents, order_rules, measure_texts
+from enrollsight.llm.quality_rules import RULES, judge_documents, order_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -40,5 +40,5 @@ def test_counts_and_verdicts(documents):
 
 def test_order_covers_all_rules_and_empty_tables(documents):
     df = documents(made_rows())
-    assert sorted(order_rules(measure_texts(df))) == sorted(RULES)
+    assert sorted(order_rules(df)) == sorted(RULES)
     assert judge_documents(df.filter("false")).count() == 0
