@@ -24,7 +24,9 @@ from tokenizers import Tokenizer
 from enrollsight.llm.texts import id_and_text, text_slices
 
 #: Distinct chunks that a Python worker remembers; beyond them it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+#: Pieces handed to the tokenizer at once, which bounds the memory for its results.
+AT_ONCE = 10_000
 _LAST_WORD, _FIRST_WORD = re.compile(r"\S*\s*\Z"), re.compile(r"\s*\S*")
 
 
@@ -40,7 +42,8 @@ class ChunkEncoder:
 
     def ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as little-endian unsigned 32-bit integers."""
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4").tobytes() for start in range(0, len(pieces), AT_ONCE)
+                for e in self.tokenizer.encode_batch_fast(pieces[start:start + AT_ONCE], add_special_tokens=False)]
 
     def chunks(self, text: str) -> list[str]:
         """Cut a text at the places where encoding apart and together agree."""
@@ -69,7 +72,7 @@ class ChunkEncoder:
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, ids: list[bytes]) -> list[str]:
-        return self.tokenizer.decode_batch([np.frombuffer(i, "<u4").tolist() for i in ids], skip_special_tokens=False)
+        return [self.tokenizer.decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids]
 
 
 @lru_cache(maxsize=2)
