@@ -52,14 +52,14 @@ def is_counted_rating() -> Column:
 def genre_items(genres: Column | str = "genres") -> Column:
     """Split a ``|``-separated genre list into distinct trimmed, non-empty items."""
     g = F.col(genres) if isinstance(genres, str) else genres
-    items = F.transform(F.split(g, r"\|"), lambda s: F.regexp_replace(s, r"^\s+|\s+$", ""))
+    items = F.transform(F.split(g, r"\|"), lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
     return F.array_distinct(F.filter(items, lambda s: s != F.lit("")))
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space."""
+    """Remove leading and trailing white space of any script."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def half_up_mean_2dp(sum_halves: Column, count: Column) -> Column:

@@ -306,10 +306,18 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
 
 def fit_logistic(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
                  max_iter: int = 1000, tol: float = 1e-12, name: str = "logistic") -> LinearModel:
-    """Unpenalised binary logistic regression without intercept."""
-    est = LogisticRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=False,
+    """Unpenalised binary logistic regression without intercept.
+
+    The learner gives constant columns no weight.  A feature that is the same
+    non-zero number everywhere acts as an intercept, so one is fitted in its place.
+    """
+    ends = train.agg(*[f(F.coalesce(F.col(c), F.lit(0.0))).alias(f"{c}_{k}") for c in features for k, f in (("low", F.min), ("high", F.max))]).first()
+    constant = next((j for j, c in enumerate(features) if ends[f"{c}_low"] and ends[f"{c}_low"] == ends[f"{c}_high"]), None)
+    est = LogisticRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=constant is not None,
                              family="binomial", standardization=True,
                              maxIter=max_iter, tol=tol, aggregationDepth=2)
     model = est.fit(_vectorised(train, label, features))
-    return LinearModel(name, [float(x) for x in model.coefficients], list(features), "logistic",
-                       _iterations(model))
+    weights = [float(x) for x in model.coefficients]
+    if constant is not None:
+        weights[constant] = float(model.intercept) / ends[f"{features[constant]}_low"]
+    return LinearModel(name, weights, list(features), "logistic", _iterations(model))

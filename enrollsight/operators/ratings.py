@@ -89,7 +89,7 @@ def mean_2dp(sum_halves: str = "sum_halves", count: str = "n_ratings") -> Column
 def title_year(movies: DataFrame) -> DataFrame:
     """movieId, clean_title, release_year from a trailing '(dddd)' of the trimmed title."""
     t = strip_ws("title")
-    pattern = r"^(.*?)\s*\((\d{4})\)$"
+    pattern = r"(?sU)^(.*?)\s*\(([0-9]{4})\)$"
     has_year = t.rlike(pattern)
     return movies.select(
         "movieId",

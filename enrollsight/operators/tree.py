@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,10 +44,10 @@ class TreeModel:
     name: str = "tree"
 
     def predict(self, df: DataFrame) -> DataFrame:
-        """Adds ``prediction`` and ``score`` (share of class 1 in the row's leaf)."""
+        """Adds ``prediction`` and ``score`` (share of class 1 in the row's leaf, 0 if training saw none)."""
         out = self.model.transform(with_vector(df, self.features))
         out = out.withColumn("prediction", F.col("_tree_prediction")).withColumn(
-            "score", vector_to_array(F.col("_tree_probability"))[1]
+            "score", F.coalesce(F.get(vector_to_array(F.col("_tree_probability")), F.lit(1)), F.lit(0.0))
         )
         return out.drop(_VEC, "_tree_prediction", "_tree_probability", "_tree_raw")
 
@@ -67,6 +67,21 @@ def fit_tree(train: DataFrame, max_depth: int, max_bins: int, seed: int = 0,
     return TreeModel(model, list(features), max_depth, max_bins)
 
 
+def fit_trees(train: DataFrame, max_depth: int, max_bins: int, runs: int, seed: int = 0,
+              label: str = LABEL, features: list[str] = FEATURES) -> list[TreeModel]:
+    """Fit the same tree ``runs`` times, each on all rows and all features.
+
+    The fits run as one forest without resampling, so every pass over the rows
+    serves the same level of all trees.
+    """
+    est = RandomForestClassifier(featuresCol=_VEC, labelCol=label, impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed,
+                                 numTrees=runs, bootstrap=False, subsamplingRate=1.0, featureSubsetStrategy="all")
+    trees = est.fit(with_vector(train, features)).trees
+    for tree in trees:
+        tree.setFeaturesCol(_VEC).setPredictionCol("_tree_prediction").setProbabilityCol("_tree_probability").setRawPredictionCol("_tree_raw")
+    return [TreeModel(tree, list(features), max_depth, max_bins) for tree in trees]
+
+
 def tree_summary_frame(model: TreeModel, spark) -> DataFrame:
     """One row per feature: its importance in the fitted tree, with the tree's shape."""
     imp = model.model.featureImportances.toArray()

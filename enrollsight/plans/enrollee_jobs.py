@@ -32,21 +32,18 @@ from enrollsight.operators.metrics import (
     with_rates,
 )
 from enrollsight.operators.naive_bayes import class_sum_aggs, fit_naive_bayes, model_from_sums
-from enrollsight.operators.tree import fit_tree, tree_summary_frame
+from enrollsight.operators.tree import fit_tree, fit_trees, tree_summary_frame
 from enrollsight.plans.enrollees import (
     COMPARISON_TREE,
     SCORING_TREE,
     fit_all,
-    fit_is_deterministic,
-    fit_model,
+    fit_runs,
     holdout_predictions,
     load_split,
     metric_table,
     score_table,
     side_by_side,
     split_frame,
-    spread,
-    tree_sampling_threshold,
 )
 from enrollsight.plans.scoring import resume_score
 from enrollsight.schema import FEATURES, ID, LABEL
@@ -343,20 +340,12 @@ def compare_models_score_auc(spark: SparkSession, location: str | None) -> DataF
 def repeated_evaluation(spark: SparkSession, location: str | None, kind: str, runs: int) -> DataFrame:
     """model, runs, mean_accuracy, mean_auc_hard over ``runs`` fits on one fixed split.
 
-    A fit that is a deterministic function of the training rows gives the same
-    metrics every run, so it is computed once and stands for all runs; a tree
-    whose thresholds come from a seeded sample is refitted with seed = run, and
-    the runs are evaluated together in one scan of the holdout.
+    Every run is fitted, and all of them score the holdout side by side in one scan.
     """
 
     def body(s):
-        n_train = s.train.count()
-        reps = 1 if fit_is_deterministic(kind, n_train) else runs
-        models = {f"run{r}": fit_model(kind, s.train, run=r) for r in range(reps)}
-        # All fitted runs score the holdout side by side: one scan for the evaluation.
-        rates = metric_table(side_by_side(models, s.holdout)).collect()
-        per_run = [(r["accuracy"], r["auc_hard"]) for r in rates]
-        per_run = per_run * runs if reps == 1 else per_run
+        models = {f"run{r}": m for r, m in enumerate(fit_runs(kind, s.train, runs))}
+        per_run = [(r["accuracy"], r["auc_hard"]) for r in metric_table(side_by_side(models, s.holdout)).collect()]
 
         def mean(xs):
             xs = [x for x in xs if x is not None]
@@ -398,7 +387,7 @@ def repeated_naive_bayes_resplit(spark: SparkSession, location: str | None, runs
     fits all runs' class sums, one more counts every run's confusion cells.
     The per-run metrics and their means follow from those ``runs`` rows.
     """
-    df = spread(load_training(spark, location)).persist()
+    df = load_training(spark, location).persist()
     try:
         return _resplit_runs(spark, df, runs, base_seed)
     finally:
@@ -450,20 +439,15 @@ def tree_grid(split, depths=range(3, 8), bins=range(2, 7), runs: int = 30,
               parallelism: int = 4) -> list[tuple]:
     """(max_depth, max_bins, runs, mean_accuracy, mean_auc_hard) for every grid cell.
 
-    Fits of different cells are submitted from a small thread pool so Spark
-    can run their jobs side by side.  Within a cell, a fit whose training set is
-    small enough that Spark's threshold search reads every row is seed-independent
-    and is computed once for all runs; otherwise each run refits with seed = run,
-    and all runs of the cell are evaluated together in one scan of the holdout.
+    Every cell's tree is fitted ``runs`` times, in passes that its runs share, and
+    all runs score the holdout in one scan.  Cells are submitted from a small
+    thread pool so Spark can run their jobs side by side.
     """
-    n_train = split.train.count()
     cells = [(d, b) for d in depths for b in bins]
 
     def one_cell(cell):
         d, b = cell
-        reps = 1 if n_train <= tree_sampling_threshold(b) else runs
-        models = {f"run{r}": fit_tree(split.train, d, b, seed=r) for r in range(reps)}
-        # All runs of the cell score the holdout side by side: one scan per cell.
+        models = {f"run{r}": m for r, m in enumerate(fit_trees(split.train, d, b, runs))}
         rates = metric_table(side_by_side(models, split.holdout)).collect()
         accs = [r["accuracy"] for r in rates if r["accuracy"] is not None]
         aucs = [r["auc_hard"] for r in rates if r["auc_hard"] is not None]
@@ -526,7 +510,8 @@ def predictions_csv_round_trip(spark: SparkSession, location: str | None) -> Dat
     path = fresh_dir(spark, "predictions_round_trip")
     batch_score_enrollees(spark, location, output=path)
     back = read_predictions_csv(spark, path)
-    back.count()  # FAILFAST surfaces any malformed line here, before the rows are handed on
+    # Reading both columns surfaces any malformed line here, before the rows are handed on.
+    back.agg(F.count("enroll_id"), F.count("pred")).collect()
     return back
 
 
@@ -552,7 +537,7 @@ def batch_score_svm_sgd(spark: SparkSession, location: str | None) -> DataFrame:
     return score_table(model, load_scoring(spark, location))
 
 
-def score_with_best_tree(spark: SparkSession, location: str | None, runs: int = 1) -> DataFrame:
+def score_with_best_tree(spark: SparkSession, location: str | None, runs: int = 30) -> DataFrame:
     """Score every row to score with the grid cell of best holdout accuracy (ties: smaller depth, then bins).
 
     Returns enroll_id, pred and the chosen max_depth, max_bins.

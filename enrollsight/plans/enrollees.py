@@ -19,7 +19,7 @@ from enrollsight.functions.features import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION,
 from enrollsight.operators.linear import LinearModel, fit_logistic, fit_svm_sgd
 from enrollsight.operators.metrics import confusion_aggs, with_rates
 from enrollsight.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
-from enrollsight.operators.tree import TreeModel, fit_tree
+from enrollsight.operators.tree import TreeModel, fit_tree, fit_trees
 from enrollsight.schema import FEATURES, ID, LABEL
 from enrollsight.sources.tables import load_training, require_not_null
 
@@ -27,11 +27,6 @@ from enrollsight.sources.tables import load_training, require_not_null
 COMPARISON_TREE = (6, 2)
 SCORING_TREE = (3, 6)
 
-# Above this many training rows Spark's tree learner picks thresholds from a
-# sample whose draw depends on the seed; at or below it a fit is seed-independent.
-def tree_sampling_threshold(max_bins: int) -> int:
-    return max(max_bins * max_bins, 10000)
-
 
 @dataclass
 class Split:
@@ -52,26 +47,13 @@ class Split:
         self.labelled.unpersist()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core for data that many passes will read.
-
-    A small table can arrive as a single file and so a single partition, which
-    would run every pass of an iterative fit on one core; a large table
-    already has more partitions than cores and is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def split_frame(labelled: DataFrame, seed: int = DEFAULT_SEED,
                 fraction: float = DEFAULT_TRAIN_FRACTION, persist: bool = True) -> Split:
     source = labelled.withColumn(LABEL, require_not_null(LABEL, "labelled table"))
     source = source.withColumn("bucket", split_bucket(ID, seed)).withColumn(
         "is_train", is_train(F.col("bucket"), fraction)
     )
-    df = spread(source).persist(StorageLevel.MEMORY_AND_DISK) if persist else source
+    df = source.persist(StorageLevel.MEMORY_AND_DISK) if persist else source
     return Split(df, df.filter(F.col("is_train")), df.filter(~F.col("is_train")), source.filter(~F.col("is_train")))
 
 
@@ -130,29 +112,16 @@ def metric_table(predictions: DataFrame) -> DataFrame:
     return with_rates(counts).withColumnRenamed("n", "n_holdout")
 
 
-def fit_model(kind: str, train: DataFrame, run: int = 0):
-    if kind == "svm":
-        return fit_svm_sgd(train)
-    if kind == "logistic":
-        return fit_logistic(train)
-    if kind == "naive_bayes":
-        return fit_naive_bayes(train)
-    if kind == "tree":
-        depth, bins = COMPARISON_TREE
-        return fit_tree(train, depth, bins, seed=run)
-    raise ValueError(f"unknown model {kind}")
-
-
-def fit_is_deterministic(kind: str, n_train: int, max_bins: int = COMPARISON_TREE[1]) -> bool:
-    """Whether refitting on the same rows must give the same model.
+def fit_runs(kind: str, train: DataFrame, runs: int) -> list:
+    """Fit one kind of model ``runs`` times on the same rows.
 
-    The SGD SVM (full batch), logistic regression and naive Bayes are
-    deterministic functions of the training rows; a tree is too unless its
-    threshold search samples the rows.
+    Trees share their passes; the other fits run side by side.
     """
     if kind == "tree":
-        return n_train <= tree_sampling_threshold(max_bins)
-    return True
+        return fit_trees(train, *COMPARISON_TREE, runs=runs)
+    fit = {"svm": fit_svm_sgd, "logistic": fit_logistic, "naive_bayes": fit_naive_bayes}[kind]
+    with ThreadPoolExecutor(max_workers=runs) as pool:
+        return list(pool.map(lambda _: fit(train), range(runs)))
 
 
 def score_table(model, rows: DataFrame) -> DataFrame:
@@ -169,8 +138,7 @@ __all__ = [
     "holdout_predictions",
     "fit_all",
     "metric_table",
-    "fit_model",
-    "fit_is_deterministic",
+    "fit_runs",
     "score_table",
     "LinearModel",
     "NaiveBayesModel",

@@ -22,26 +22,20 @@ from enrollsight.operators import ratings as R
 from enrollsight.schema import STAR_VALUES
 from enrollsight.sources.reports import publish
 from enrollsight.sources.tables import load_movies, load_ratings
+from enrollsight.sources.versions import read_current, replace_table
 from enrollsight.sources.workspace import fresh_dir
 
-# ---------------------------------------------------------------- ingest
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back.
+#: Join keys that one film's users are spread over.
+SALTS = 16
 
-    The rows are a deterministic function of the input, so rerunning after a
-    stop midway rewrites exactly the same table.
-    """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+# ---------------------------------------------------------------- ingest
 
 
 def quarantine_invalid_ratings(spark: SparkSession, location: str | None,
                                path: str | None = None) -> DataFrame:
     """Every invalid ratings row with the first rule it breaks, written as the quarantine table."""
     q = R.quarantine(load_ratings(spark, location))
-    return write_table(q, path or fresh_dir(spark, "ratings_quarantine"))
+    return replace_table(q, path or fresh_dir(spark, "ratings_quarantine"))
 
 
 def ingest_ratings(spark: SparkSession, location: str | None, clean_path: str | None = None,
@@ -49,8 +43,8 @@ def ingest_ratings(spark: SparkSession, location: str | None, clean_path: str |
     """Quarantine invalid rows, collapse exact repeats and write the clean ratings table."""
     raw = load_ratings(spark, location)
     base = fresh_dir(spark, "ratings_ingest")
-    write_table(R.quarantine(raw), quarantine_path or f"{base}/quarantine")
-    return write_table(R.clean_ratings(raw), clean_path or f"{base}/clean")
+    replace_table(R.quarantine(raw), quarantine_path or f"{base}/quarantine")
+    return replace_table(R.clean_ratings(raw), clean_path or f"{base}/clean")
 
 
 def latest_ratings(versions: DataFrame) -> DataFrame:
@@ -84,10 +78,10 @@ def latest_rating_per_user_movie(spark: SparkSession, location: str | None,
                                  path: str | None = None, current: str | None = None) -> DataFrame:
     """Merge the ratings into the versions table at ``current`` (none: an empty table), write
     the merged versions and the latest-rating table under ``path`` and return the latter."""
-    table = spark.read.parquet(current) if current else None
+    table = read_current(spark, current) if current else None
     base = path or fresh_dir(spark, "latest_ratings")
-    versions = write_table(merge_versions(table, load_ratings(spark, location)), f"{base}/versions")
-    return write_table(latest_ratings(versions), f"{base}/latest")
+    versions = replace_table(merge_versions(table, load_ratings(spark, location)), f"{base}/versions")
+    return replace_table(latest_ratings(versions), f"{base}/latest")
 
 
 # ---------------------------------------------------------------- film and user statistics
@@ -215,11 +209,11 @@ def shared_title_films(spark: SparkSession, location: str | None) -> DataFrame:
 
 
 def approx_distinct_raters_per_movie(spark: SparkSession, location: str | None) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per film (partial sketches merge, so the
-    hottest film costs one small sketch per task) and the exact row count."""
+    """HyperLogLog estimate of distinct raters per film, within a few percent (partial sketches
+    merge, so the hottest film costs one small sketch per task), and the exact row count."""
     rows = load_ratings(spark, location).filter(F.col("movieId").isNotNull())
     return rows.groupBy("movieId").agg(
-        F.approx_count_distinct("userId", 0.02).alias("raters"), F.count(F.lit(1)).alias("n_rows")
+        F.hll_sketch_estimate(F.hll_sketch_agg("userId", F.lit(14))).alias("raters"), F.count(F.lit(1)).alias("n_rows")
     )
 
 
@@ -305,10 +299,14 @@ def genre_audience(spark: SparkSession, location: str | None) -> DataFrame:
     Ratings are first reduced to one row per (film, user) with its count; the
     genre join then sees pairs, and the distinct counts per genre start from
     (genre, user) and (genre, film) keys, which spread even the largest genre.
+    The join deals each film's users to ``SALTS`` keys, so the hottest film
+    doesn't meet in one task.
     """
     clean = R.clean_ratings(load_ratings(spark, location))
     pairs = clean.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
-    rows = pairs.join(R.genre_pairs(load_movies(spark, location)), "movieId")
+    pairs = pairs.withColumn("_salt", F.pmod(F.xxhash64("userId"), F.lit(SALTS)).cast("int"))
+    genres = R.genre_pairs(load_movies(spark, location)).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = pairs.join(genres, ["movieId", "_salt"])
     out = rows.groupBy("genre").agg(
         F.count_distinct("userId").alias("n_users"),
         F.count_distinct("movieId").alias("n_movies"),

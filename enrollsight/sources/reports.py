@@ -6,8 +6,8 @@ aggregate that stops at the first offending key.  ``update_time`` is the run's
 one publication carries the same value.
 
 The table is replaced as a whole: either a Parquet table under a folder
-(``path``), written with overwrite so that a rerun after a stop leaves the same
-rows, or a JDBC table (``jdbc_url``) written with overwrite + truncate so the
+(``path``) whose new version replaces the old one only when it is whole
+(:mod:`enrollsight.sources.versions`), or a JDBC table (``jdbc_url``) written with overwrite + truncate so the
 declared table (unique key, column types) is kept.
 """
 
@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from enrollsight.sources.versions import read_current, replace_table
+
 
 class KeyViolation(ValueError):
     """The report key has a NULL or a repeated value."""
@@ -58,9 +60,9 @@ def publish(df: DataFrame, key: list[str], path: str | None = None,
             props = dict(jdbc_properties or {})
             out.write.option("truncate", "true").jdbc(jdbc_url, table, mode="overwrite", properties=props)
         else:
-            out.write.mode("overwrite").parquet(path)
+            replace_table(out, path)
     finally:
         out.unpersist()
     if jdbc_url is not None:
         return spark.read.jdbc(jdbc_url, table, properties=props)
-    return spark.read.parquet(path)
+    return read_current(spark, path)

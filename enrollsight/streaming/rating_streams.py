@@ -4,9 +4,7 @@ Ratings are read as a stream with their explicit schema.  Rows can arrive far
 out of time order, and no job here drops a row for lateness: exact repeats are
 removed by ``dropDuplicates`` on all four columns, whose state store keeps one
 key per distinct valid row (use the RocksDB state store provider for large
-state).  Passing ``dedup_horizon`` (e.g. ``"45 days"``) bounds that state with
-a watermark on ``rated_at`` instead, for inputs whose lateness is known to
-stay within the horizon; rows later than it would then be dropped.
+state).
 
 Every job runs its queries with ``trigger(availableNow=True)`` against a
 checkpoint folder, so calling it again after a stop resumes where it left off
@@ -37,16 +35,14 @@ def _source(spark: SparkSession, location: str, files_per_trigger: int | None) -
     return stream_table(spark, table_path(location, "ratings"), RATINGS_SCHEMA, files_per_trigger)
 
 
-def distinct_valid(stream: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def distinct_valid(stream: DataFrame) -> DataFrame:
     """Valid ratings with exact repeats removed across the whole stream."""
     valid = stream.filter(is_fully_valid()).select(*RATING_COLUMNS)
-    if dedup_horizon:
-        valid = valid.withWatermark("rated_at", dedup_horizon)
     return valid.dropDuplicates(RATING_COLUMNS)
 
 
 def ingest_stream(spark: SparkSession, location: str, out: str,
-                  files_per_trigger: int | None = None, dedup_horizon: str | None = None) -> None:
+                  files_per_trigger: int | None = None) -> None:
     """Run (or resume) the clean and quarantine queries into ``out``; returns when drained."""
     raw = _source(spark, location, files_per_trigger)
     quarantined = raw.withColumn("reason", rating_problem()).filter(F.col("reason").isNotNull())
@@ -58,7 +54,7 @@ def ingest_stream(spark: SparkSession, location: str, out: str,
         .start()
     )
     q2 = (
-        distinct_valid(raw, dedup_horizon)
+        distinct_valid(raw)
         .writeStream.format("parquet")
         .option("path", f"{out}/clean")
         .option("checkpointLocation", f"{out}/_checkpoints/clean")
@@ -70,16 +66,14 @@ def ingest_stream(spark: SparkSession, location: str, out: str,
 
 
 def streaming_ingest_ratings(spark: SparkSession, location: str, out: str | None = None,
-                             files_per_trigger: int | None = None,
-                             dedup_horizon: str | None = None) -> DataFrame:
+                             files_per_trigger: int | None = None) -> DataFrame:
     """Stream ratings into a clean table (each distinct valid row once) and a quarantine.
 
     Returns the clean table.  The parquet sinks commit each micro-batch through
     their metadata logs, so output is exactly once across restarts.
-    ``dedup_horizon`` bounds the repeat-removal state (see the module doc).
     """
     out = out or fresh_dir(spark, "ratings_stream_ingest")
-    ingest_stream(spark, location, out, files_per_trigger, dedup_horizon)
+    ingest_stream(spark, location, out, files_per_trigger)
     return spark.read.schema(RATINGS_SCHEMA).parquet(f"{out}/clean")
 
 
@@ -94,12 +88,11 @@ def _upsert_query(df: DataFrame, out: str, name: str):
 
 
 def streaming_daily_rating_counts(spark: SparkSession, location: str, out: str | None = None,
-                                  files_per_trigger: int | None = None,
-                                  dedup_horizon: str | None = None) -> DataFrame:
+                                  files_per_trigger: int | None = None) -> DataFrame:
     """day, n_ratings, mean_rating per UTC day, updated as ratings stream in; late rows count
     in their own day.  State is one row per day plus the repeat-removal keys."""
     out = out or fresh_dir(spark, "ratings_stream_daily")
-    rows = distinct_valid(_source(spark, location, files_per_trigger), dedup_horizon)
+    rows = distinct_valid(_source(spark, location, files_per_trigger))
     daily = rows.groupBy(utc_day("rated_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
@@ -109,8 +102,7 @@ def streaming_daily_rating_counts(spark: SparkSession, location: str, out: str |
 
 
 def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str | None = None,
-                                 files_per_trigger: int | None = None,
-                                 dedup_horizon: str | None = None) -> DataFrame:
+                                 files_per_trigger: int | None = None) -> DataFrame:
     """movieId, n_ratings, n_users, mean_rating kept up to date as ratings stream in.
 
     Two queries share the source: one counts and sums distinct rows per film,
@@ -120,7 +112,7 @@ def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str |
     """
     out = out or fresh_dir(spark, "ratings_stream_movies")
     src = _source(spark, location, files_per_trigger)
-    rows = distinct_valid(src, dedup_horizon)
+    rows = distinct_valid(src)
     per_movie = rows.groupBy("movieId").agg(
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
@@ -138,15 +130,14 @@ def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str |
 
 
 def streaming_hourly_top_movies(spark: SparkSession, location: str, out: str | None = None,
-                                files_per_trigger: int | None = None, k: int = 3,
-                                dedup_horizon: str | None = None) -> DataFrame:
+                                files_per_trigger: int | None = None, k: int = 3) -> DataFrame:
     """hour, rank, movieId, n_ratings: the k most rated films of each UTC hour.
 
     The stream keeps per-(hour, film) counts in update mode; the ranking runs
     over that keyed table in salted slices per hour, then over the survivors.
     """
     out = out or fresh_dir(spark, "ratings_stream_hourly")
-    rows = distinct_valid(_source(spark, location, files_per_trigger), dedup_horizon)
+    rows = distinct_valid(_source(spark, location, files_per_trigger))
     counts = rows.groupBy(utc_hour("rated_at").alias("hour"), "movieId").agg(F.count(F.lit(1)).alias("n_ratings"))
     run_to_end(_upsert_query(counts, out, "hourly"))
     t = read_keyed_table(spark, f"{out}/hourly", ["hour", "movieId"], ["n_ratings"])

@@ -80,7 +80,7 @@ def test_resumable_scoring_writes_each_row_once(spark, scratch):
     split_table(f"{data_dir('odd')}/aug_test.parquet", f"{location}/aug_test.parquet", 3)
     split_table(f"{data_dir('odd')}/aug_train.parquet", f"{location}/aug_train.parquet", 1)
     out = f"{scratch}/scores"
-    first = resume_score(spark, location, out, stop_after=1).collect()
+    first = resume_score(spark, location, out, files_per_piece=1, stop_after=1).collect()
     assert 0 < len(first) < spark.read.parquet(f"{location}/aug_test.parquet").count()
     final = resume_score(spark, location, out).collect()
     ids = sorted(r.enrollee__id for r in spark.read.parquet(f"{location}/aug_test.parquet").collect())
@@ -110,13 +110,3 @@ def test_batch_scoring_round_trip(spark):
     ids = sorted(r.enrollee__id for r in spark.read.parquet(f"{data_dir('odd')}/aug_test.parquet").collect())
     assert sorted(r.enroll_id for r in rows) == ids
     assert {r.pred for r in rows} <= {0.0, 1.0}
-
-
-def test_bounded_dedup_state_with_a_wide_horizon_keeps_every_row(spark, ratings_in_pieces, scratch):
-    location, src = ratings_in_pieces
-    split_table(src, f"{location}/ratings.parquet", 4)
-    got = rating_streams.streaming_ingest_ratings(
-        spark, location, out=f"{scratch}/bounded", files_per_trigger=1, dedup_horizon="36500 days"
-    )
-    expected = rating_jobs.ingest_ratings(spark, data_dir("odd"))
-    assert_same_rows(got.collect(), expected.collect())
