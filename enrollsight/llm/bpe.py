@@ -3,7 +3,7 @@
 A text is cut into chunks where its content says so: at white space, unless a
 rolling hash of the characters before it says to read on.  The same passage is
 therefore cut alike in every document, and each distinct chunk is encoded once
-per Python worker.  Cutting may change how a tokenizer splits its input, so the
+in a task.  Cutting may change how a tokenizer splits its input, so the
 characters around every cut are held against it: where the two words beside
 the cut encode differently together than apart, the chunks are joined and
 encoded as one.  The ids equal those of encoding the whole text at once.
@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,8 @@ from tokenizers import Tokenizer
 
 from enrollsight.llm.texts import id_and_text, text_slices
 
-#: Distinct chunks that a Python worker remembers; beyond them it starts anew.
-REMEMBERED = 500_000
+#: Distinct chunks that a task remembers; beyond them it starts anew.
+REMEMBERED = 300_000
 #: Pieces handed to the tokenizer at once, which bounds the memory for its results.
 AT_ONCE = 10_000
 _LAST_WORD, _FIRST_WORD = re.compile(r"\S*\s*\Z"), re.compile(r"\s*\S*")
@@ -75,11 +74,6 @@ class ChunkEncoder:
         return [self.tokenizer.decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids]
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> ChunkEncoder:
-    return ChunkEncoder(vocabulary)
-
-
 def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Encode every text of ``docs`` and decode it again.
 
@@ -93,7 +87,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         vocabulary = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        encoder = ChunkEncoder(vocabulary)
         for rows, texts in text_slices(batches):
             ids = encoder.encode([t.decode("utf-8", "replace") for t in texts])
             yield pa.RecordBatch.from_arrays(
