@@ -24,6 +24,8 @@ from enrollsight.llm.texts import id_and_text, text_slices
 
 #: Distinct chunks that a task remembers; beyond them it starts anew.
 REMEMBERED = 300_000
+#: One in 2**LONGER_BITS words doesn't end its chunk.  Short chunks recur more often than long ones.
+LONGER_BITS = 6
 #: Pieces handed to the tokenizer at once, which bounds the memory for its results.
 AT_ONCE = 10_000
 _LAST_WORD, _FIRST_WORD = re.compile(r"\S*\s*\Z"), re.compile(r"\s*\S*")
@@ -51,7 +53,7 @@ class ChunkEncoder:
         at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
         at = at[(at >= 4) & (at < len(codes) - 1)]
         rolled = sum(codes[at - k] * np.uint32(31 ** k) for k in range(1, 5)) * np.uint32(2654435769)
-        at = at[rolled >> np.uint32(29) != 0]
+        at = at[rolled >> np.uint32(32 - LONGER_BITS) != 0]
         wide = codes.astype(np.uint64)
         around = (wide[at - 1] << np.uint64(42) | wide[at] << np.uint64(21) | wide[at + 1]).tolist()
         for key, cut in {k: c for k, c in zip(around, at.tolist()) if k not in self.cuts}.items():
