@@ -28,9 +28,9 @@ from enrollsight.llm.components import connected_components
 from enrollsight.llm.texts import id_and_text, saved, text_slices
 
 #: Fingerprints of a bucket that are compared in one piece; larger buckets are cut into such slices.
-SLICE = 1024
+SLICE = 512
 #: Comparisons held in memory at once.
-COMPARISONS = 4 << 20
+COMPARISONS = 1 << 20
 FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from enrollsight.sources.workspace import fresh_dir
 
 #: Bytes of text that one step of a Python task works on, which bounds its memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def utf8(column: str) -> Column:
