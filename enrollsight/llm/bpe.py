@@ -18,16 +18,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from enrollsight.llm.texts import id_and_text, text_slices
 
-#: Distinct chunks that a task remembers; beyond them it starts anew.
-REMEMBERED = 300_000
+#: Distinct chunks after which a task starts a new memory; it keeps the one before for chunks that come again.
+REMEMBERED = 100_000
 #: One in 2**LONGER_BITS words doesn't end its chunk.  Short chunks recur more often than long ones.
 LONGER_BITS = 6
 #: Pieces handed to the tokenizer at once, which bounds the memory for its results.
 AT_ONCE = 10_000
+#: Pieces that the tokenizer reads as one input, since each input has a cost of its own.
+JOINED = 200
+#: Stands between joined pieces.  Its first character doesn't recur in it, so it can't arise where two pieces meet.
+SEPARATOR = "\0chunk-end"
 _LAST_WORD, _FIRST_WORD = re.compile(r"\S*\s*\Z"), re.compile(r"\s*\S*")
 
 
@@ -38,14 +42,33 @@ class ChunkEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.joining = Tokenizer.from_str(self.tokenizer.to_str())
+        self.joining.add_special_tokens([AddedToken(SEPARATOR, normalized=False, special=True)])
+        self.separator = self.joining.token_to_id(SEPARATOR)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.cuts: dict[int, bool] = {}
+        probe = ["a", " a", "a b", "a"]
+        self.can_join = self.joined_ids(probe) == self.ids(probe)
 
     def ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as little-endian unsigned 32-bit integers."""
         return [np.array(e.ids, "<u4").tobytes() for start in range(0, len(pieces), AT_ONCE)
                 for e in self.tokenizer.encode_batch_fast(pieces[start:start + AT_ONCE], add_special_tokens=False)]
 
+    def joined_ids(self, pieces: list[str]) -> list[bytes]:
+        """The same ids, from pieces that hold no separator, read many at a time."""
+        found = []
+        for start in range(0, len(pieces), AT_ONCE):
+            some = pieces[start:start + AT_ONCE]
+            inputs = [SEPARATOR.join(some[i:i + JOINED]) for i in range(0, len(some), JOINED)]
+            for encoded in self.joining.encode_batch_fast(inputs, add_special_tokens=False):
+                ids = np.array(encoded.ids, "<u4")
+                ends = (np.flatnonzero(ids == self.separator) * 4).tolist()
+                data = ids.tobytes()
+                found += [data[i:j] for i, j in zip([0, *(e + 4 for e in ends)], [*ends, len(data)])]
+        return found
+
     def chunks(self, text: str) -> list[str]:
         """Cut a text at the places where encoding apart and together agree."""
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -66,10 +89,15 @@ class ChunkEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts."""
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         cut = [self.chunks(t) for t in texts]
-        new = list({c for chunks in cut for c in chunks} - self.known.keys())
-        self.known.update(zip(new, self.ids(new)))
+        missing = {c for chunks in cut for c in chunks} - self.known.keys()
+        self.known.update((c, self.older[c]) for c in missing & self.older.keys())
+        new = missing - self.known.keys()
+        plain = [c for c in new if self.can_join and SEPARATOR not in c]
+        self.known.update(zip(plain, self.joined_ids(plain)))
+        others = list(new.difference(plain))
+        self.known.update(zip(others, self.ids(others)))
         return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
 
     def decode(self, ids: list[bytes]) -> list[str]:

@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from enrollsight.llm.bpe import ChunkEncoder, encode_documents, token_digests
+from enrollsight.llm.bpe import SEPARATOR, ChunkEncoder, encode_documents, token_digests
 
 #: Made-up texts with odd spacing, special tokens, joined accents, contractions and long runs.
 TEXTS = [None, "", " ", "  two  spaces ", "It's they'll DON'T 'tis we 're", "tab\there\r\n\r\nand\x0b\x0clines", "e\u0301 cafe\u0301 \u0301 x",
          "<|endoftext|> a <|startoftext|>b <|endoftext|>", "日本語 の テキスト 123 4 5", "non\u00a0breaking\u3000wide \u2028 line", "🙂 🙂🙂 x", "\x00 \x01",
-         "ΑΣ ΣΑΣ", "a" * 5000, "word " * 3000, "x  " * 50 + "\n \n", "The cat sat. The cat sat on the mat; the cat sat."]
+         "ΑΣ ΣΑΣ", f"a{SEPARATOR} {SEPARATOR}b \0{SEPARATOR[1:-1]}", "a" * 5000, "word " * 3000, "x  " * 50 + "\n \n", "The cat sat. The cat sat on the mat; the cat sat."]
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
