@@ -11,8 +11,10 @@ encoded as one.  The ids equal those of encoding the whole text at once.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,26 +37,37 @@ SEPARATOR = "\0chunk-end"
 _LAST_WORD, _FIRST_WORD = re.compile(r"\S*\s*\Z"), re.compile(r"\s*\S*")
 
 
+def whole_text_tokenizer(vocabulary: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class ChunkEncoder:
     """One vocabulary with the chunks it has encoded and the cuts it has tried."""
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.joining = Tokenizer.from_str(self.tokenizer.to_str())
-        self.joining.add_special_tokens([AddedToken(SEPARATOR, normalized=False, special=True)])
-        self.separator = self.joining.token_to_id(SEPARATOR)
+        self.tokenizer = whole_text_tokenizer(vocabulary)
+        self.tokenizer.add_special_tokens([AddedToken(SEPARATOR, normalized=False, special=True)])
+        self.separator = self.tokenizer.token_to_id(SEPARATOR)
+        self.vocabulary = vocabulary
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.cuts: dict[int, bool] = {}
         probe = ["a", " a", "a b", "a"]
         self.can_join = self.joined_ids(probe) == self.ids(probe)
 
+    @cached_property
+    def unchanged(self) -> Tokenizer:
+        """The vocabulary without the separator, for texts that happen to hold it."""
+        return whole_text_tokenizer(self.vocabulary)
+
     def ids(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece, as little-endian unsigned 32-bit integers."""
+        tokenizer = self.unchanged if any(SEPARATOR in p for p in pieces) else self.tokenizer
         return [np.array(e.ids, "<u4").tobytes() for start in range(0, len(pieces), AT_ONCE)
-                for e in self.tokenizer.encode_batch_fast(pieces[start:start + AT_ONCE], add_special_tokens=False)]
+                for e in tokenizer.encode_batch_fast(pieces[start:start + AT_ONCE], add_special_tokens=False)]
 
     def joined_ids(self, pieces: list[str]) -> list[bytes]:
         """The same ids, from pieces that hold no separator, read many at a time."""
@@ -62,7 +75,7 @@ class ChunkEncoder:
         for start in range(0, len(pieces), AT_ONCE):
             some = pieces[start:start + AT_ONCE]
             inputs = [SEPARATOR.join(some[i:i + JOINED]) for i in range(0, len(some), JOINED)]
-            for encoded in self.joining.encode_batch_fast(inputs, add_special_tokens=False):
+            for encoded in self.tokenizer.encode_batch_fast(inputs, add_special_tokens=False):
                 ids = np.array(encoded.ids, "<u4")
                 ends = (np.flatnonzero(ids == self.separator) * 4).tolist()
                 data = ids.tobytes()
@@ -117,6 +130,8 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         vocabulary = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.  The tokenizer's own threads would leave memory behind in the worker with each task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = ChunkEncoder(vocabulary)
         for rows, texts in text_slices(batches):
             ids = encoder.encode([t.decode("utf-8", "replace") for t in texts])
