@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsight.functions.features import feature_array
@@ -82,6 +82,22 @@ def fit_trees(train: DataFrame, max_depth: int, max_bins: int, runs: int, seed:
     return [TreeModel(tree, list(features), max_depth, max_bins) for tree in trees]
 
 
+def split_nodes(model: TreeModel, spark: SparkSession) -> DataFrame:
+    """``node, feature, threshold`` of every internal node; a tree without a split gives no rows.
+
+    The root is node 1.  Rows with ``feature <= threshold`` go on to node
+    ``2 * node``, the others to ``2 * node + 1``.
+    """
+    rows, level = [], [(1, model.model._call_java("rootNode"))]
+    while level:
+        node, tree = level.pop()
+        if tree.subtreeDepth():
+            split = tree.split()
+            rows.append((node, model.features[split.featureIndex()], split.threshold()))
+            level += [(2 * node, tree.leftChild()), (2 * node + 1, tree.rightChild())]
+    return spark.createDataFrame(rows, "node int, feature string, threshold double")
+
+
 def tree_summary_frame(model: TreeModel, spark) -> DataFrame:
     """One row per feature: its importance in the fitted tree, with the tree's shape."""
     imp = model.model.featureImportances.toArray()

@@ -32,7 +32,7 @@ from enrollsight.operators.metrics import (
     with_rates,
 )
 from enrollsight.operators.naive_bayes import class_sum_aggs, fit_naive_bayes, model_from_sums
-from enrollsight.operators.tree import fit_tree, fit_trees, tree_summary_frame
+from enrollsight.operators.tree import fit_tree, fit_trees, split_nodes, tree_summary_frame
 from enrollsight.plans.enrollees import (
     COMPARISON_TREE,
     SCORING_TREE,
@@ -213,6 +213,11 @@ def train_decision_tree(spark: SparkSession, location: str | None) -> DataFrame:
     return _with_split(spark, location, body)
 
 
+def tree_feature_thresholds(spark: SparkSession, location: str | None) -> DataFrame:
+    """node, feature, threshold of every split in the scoring tree: where it cuts the category codes."""
+    return _with_split(spark, location, lambda s: split_nodes(_scoring_tree(s), spark))
+
+
 def _holdout_job(spark, location, fit, columns):
     def body(s):
         model = fit(s.train)

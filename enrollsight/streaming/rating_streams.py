@@ -26,13 +26,12 @@ from enrollsight.functions.ratings import (
 )
 from enrollsight.operators.ratings import top_k_per_group
 from enrollsight.schema import RATINGS_SCHEMA
-from enrollsight.sources.tables import table_path
 from enrollsight.sources.workspace import fresh_dir
 from enrollsight.streaming.sinks import KeyedUpsertSink, read_keyed_table, run_to_end, stream_table
 
 
-def _source(spark: SparkSession, location: str, files_per_trigger: int | None) -> DataFrame:
-    return stream_table(spark, table_path(location, "ratings"), RATINGS_SCHEMA, files_per_trigger)
+def _source(spark: SparkSession, location: str | None, files_per_trigger: int | None) -> DataFrame:
+    return stream_table(spark, location, "ratings", RATINGS_SCHEMA, files_per_trigger)
 
 
 def distinct_valid(stream: DataFrame) -> DataFrame:
@@ -41,7 +40,7 @@ def distinct_valid(stream: DataFrame) -> DataFrame:
     return valid.dropDuplicates(RATING_COLUMNS)
 
 
-def ingest_stream(spark: SparkSession, location: str, out: str,
+def ingest_stream(spark: SparkSession, location: str | None, out: str,
                   files_per_trigger: int | None = None) -> None:
     """Run (or resume) the clean and quarantine queries into ``out``; returns when drained."""
     raw = _source(spark, location, files_per_trigger)
@@ -65,7 +64,7 @@ def ingest_stream(spark: SparkSession, location: str, out: str,
     run_to_end(q2)
 
 
-def streaming_ingest_ratings(spark: SparkSession, location: str, out: str | None = None,
+def streaming_ingest_ratings(spark: SparkSession, location: str | None, out: str | None = None,
                              files_per_trigger: int | None = None) -> DataFrame:
     """Stream ratings into a clean table (each distinct valid row once) and a quarantine.
 
@@ -87,7 +86,7 @@ def _upsert_query(df: DataFrame, out: str, name: str):
     )
 
 
-def streaming_daily_rating_counts(spark: SparkSession, location: str, out: str | None = None,
+def streaming_daily_rating_counts(spark: SparkSession, location: str | None, out: str | None = None,
                                   files_per_trigger: int | None = None) -> DataFrame:
     """day, n_ratings, mean_rating per UTC day, updated as ratings stream in; late rows count
     in their own day.  State is one row per day plus the repeat-removal keys."""
@@ -101,7 +100,7 @@ def streaming_daily_rating_counts(spark: SparkSession, location: str, out: str |
     return t.select("day", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("mean_rating"))
 
 
-def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str | None = None,
+def streaming_movie_rating_stats(spark: SparkSession, location: str | None, out: str | None = None,
                                  files_per_trigger: int | None = None) -> DataFrame:
     """movieId, n_ratings, n_users, mean_rating kept up to date as ratings stream in.
 
@@ -129,7 +128,7 @@ def streaming_movie_rating_stats(spark: SparkSession, location: str, out: str |
     )
 
 
-def streaming_hourly_top_movies(spark: SparkSession, location: str, out: str | None = None,
+def streaming_hourly_top_movies(spark: SparkSession, location: str | None, out: str | None = None,
                                 files_per_trigger: int | None = None, k: int = 3) -> DataFrame:
     """hour, rank, movieId, n_ratings: the k most rated films of each UTC hour.
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from enrollsight.plans.scoring import scoring_model
 from enrollsight.schema import ID, PREDICTIONS_SCHEMA, SCORING_SCHEMA
-from enrollsight.sources.tables import require_not_null, table_path
+from enrollsight.sources.tables import require_not_null
 from enrollsight.sources.workspace import fresh_dir
 from enrollsight.streaming.sinks import run_to_end, stream_table
 
 
-def streaming_score_enrollees(spark: SparkSession, location: str, out: str | None = None,
+def streaming_score_enrollees(spark: SparkSession, location: str | None, out: str | None = None,
                               files_per_trigger: int | None = None) -> DataFrame:
     """Read the table to score as a stream, predict with the saved depth-3, 6-bin tree and
     append ``(enroll_id, pred)`` to a parquet sink.
@@ -23,7 +23,7 @@ def streaming_score_enrollees(spark: SparkSession, location: str, out: str | Non
     """
     out = out or fresh_dir(spark, "scoring_stream")
     model = scoring_model(spark, location, f"{out}/model")
-    stream = stream_table(spark, table_path(location, "aug_test"), SCORING_SCHEMA, files_per_trigger)
+    stream = stream_table(spark, location, "aug_test", SCORING_SCHEMA, files_per_trigger)
     stream = stream.withColumn(ID, require_not_null(ID, "aug_test"))
     scored = model.predict(stream).select(F.col(ID).alias("enroll_id"), F.col("prediction").alias("pred"))
     q = (

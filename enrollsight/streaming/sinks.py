@@ -14,23 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrollsight.sources.tables import conform, table_path
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType,
+
+def stream_table(spark: SparkSession, location: str | None, name: str, schema: T.StructType,
                  files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet table at ``path`` as a stream with an explicit schema.
+    """Read table ``name`` as a stream: from the catalog, or with ``schema`` from Parquet under ``location``.
 
-    A file stream source watches a folder.  When ``path`` is a folder it is
+    A file stream source watches a folder.  When the table is a folder it is
     watched as is; when it is a single file, its folder is watched with a
     filter on that file's name.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    if location is None:
+        return conform(reader.table(name), schema, name)
+    reader, path = reader.schema(schema), table_path(location, name)
     files = spark.read.schema(schema).parquet(path).inputFiles()
-    clean = path.rstrip("/")
-    if len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1]):
-        folder, name = clean.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
+    if len(files) == 1 and files[0].rstrip("/").endswith(path.split("://")[-1]):
+        folder, file = path.rsplit("/", 1)
+        return reader.option("pathGlobFilter", file).parquet(folder)
     return reader.parquet(path)
 
 
