@@ -22,7 +22,7 @@ from enrollsight.operators import ratings as R
 from enrollsight.schema import STAR_VALUES
 from enrollsight.sources.reports import publish
 from enrollsight.sources.tables import load_movies, load_ratings
-from enrollsight.sources.versions import read_current, replace_table
+from enrollsight.sources.versions import append_rows, read_appended, replace_table
 from enrollsight.sources.workspace import fresh_dir
 
 #: Join keys that one film's users are spread over.
@@ -61,27 +61,25 @@ def latest_ratings(versions: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(table: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """Merge ratings into a versions table: each distinct valid row once, keyed by (userId, movieId).
+def new_versions(table: DataFrame | None, arriving: DataFrame) -> DataFrame:
+    """The distinct valid ratings among ``arriving`` that the versions table doesn't hold yet.
 
-    Merging is a set union, so merging the same rows again, or in any order or
-    batches, gives the same table; the current rating of a pair is read from it
-    with :func:`latest_ratings`, so a late row never replaces a newer one.
+    Adding them makes the table a set union, so merging the same rows again, or
+    in any order or batches, gives the same table; the current rating of a pair
+    is read from it with :func:`latest_ratings`, so a late row never replaces a
+    newer one.
     """
-    rows = arriving.filter(is_fully_valid()).select(*RATING_COLUMNS)
-    if table is not None:
-        rows = table.select(*RATING_COLUMNS).unionByName(rows)
-    return rows.distinct()
+    rows = arriving.filter(is_fully_valid()).select(*RATING_COLUMNS).distinct()
+    return rows if table is None else rows.join(table, RATING_COLUMNS, "left_anti")
 
 
 def latest_rating_per_user_movie(spark: SparkSession, location: str | None,
-                                 path: str | None = None, current: str | None = None) -> DataFrame:
-    """Merge the ratings into the versions table at ``current`` (none: an empty table), write
-    the merged versions and the latest-rating table under ``path`` and return the latter."""
-    table = read_current(spark, current) if current else None
+                                 path: str | None = None) -> DataFrame:
+    """Add the ratings to the versions table under ``path``, replace the latest-rating table
+    beside it and return that.  Only ratings that are new are written to the versions table."""
     base = path or fresh_dir(spark, "latest_ratings")
-    versions = replace_table(merge_versions(table, load_ratings(spark, location)), f"{base}/versions")
-    return replace_table(latest_ratings(versions), f"{base}/latest")
+    new = new_versions(read_appended(spark, f"{base}/versions"), load_ratings(spark, location))
+    return replace_table(latest_ratings(append_rows(new, f"{base}/versions")), f"{base}/latest")
 
 
 # ---------------------------------------------------------------- film and user statistics

@@ -1,4 +1,4 @@
-"""Tables that are replaced as a whole, and small logs of what is complete.
+"""Tables that are replaced as a whole or grow by whole batches, and small logs of what is complete.
 
 A new version of a table goes to a folder of its own.  Only when it is wholly
 written does a row in the table's log name it, and readers follow the log.  A
@@ -44,11 +44,28 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Make ``df`` the newest version of the table at ``path`` and return it read back."""
+def _write_folder(df: DataFrame, path: str) -> str:
+    """Write ``df`` to a new folder of the table at ``path`` and log it once it is whole."""
     spark = df.sparkSession
     folder = f"version-{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{folder}")
     numbers = [r.number for r in recorded(spark, f"{path}/log", LOG_SCHEMA)]
     record(spark, f"{path}/log", LOG_SCHEMA, [(max(numbers, default=0) + 1, folder)])
-    return spark.read.parquet(f"{path}/{folder}")
+    return f"{path}/{folder}"
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Make ``df`` the newest version of the table at ``path`` and return it read back."""
+    return df.sparkSession.read.parquet(_write_folder(df, path))
+
+
+def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of the table that :func:`append_rows` fills at ``path``; None if there is no such table yet."""
+    folders = [f"{path}/{r.folder}" for r in recorded(spark, f"{path}/log", LOG_SCHEMA)]
+    return spark.read.parquet(*folders) if folders else None
+
+
+def append_rows(df: DataFrame, path: str) -> DataFrame:
+    """Add the rows of ``df`` to the table at ``path``, all or none, and return the whole table."""
+    _write_folder(df, path)
+    return read_appended(df.sparkSession, path)

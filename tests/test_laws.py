@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from enrollsight.plans import enrollee_jobs, rating_jobs
 from enrollsight.plans.reference_sql import reference_sql
+from enrollsight.sources.versions import read_appended
 
 from .compare import assert_same_rows, duck
 from .conftest import data_dir
@@ -125,14 +126,18 @@ def test_latest_rating_merge_is_idempotent_and_order_free(spark, scratch):
     location = data_dir("odd")
     ratings = spark.read.parquet(f"{location}/ratings.parquet")
     first, second = ratings.randomSplit([0.5, 0.5], seed=3)
-    a = rating_jobs.merge_versions(rating_jobs.merge_versions(None, first), second)
-    b = rating_jobs.merge_versions(rating_jobs.merge_versions(None, second), first)
-    again = rating_jobs.merge_versions(a, ratings)
-    whole = rating_jobs.latest_rating_per_user_movie(spark, location, path=f"{scratch}/latest")
+    first.write.parquet(f"{scratch}/first/ratings.parquet")
+    second.write.parquet(f"{scratch}/second/ratings.parquet")
     expected = duck(location).execute(reference_sql("latest_rating_per_user_movie")).fetchall()
-    for t in (a, b, again):
-        assert_same_rows(rating_jobs.latest_ratings(t).collect(), expected)
-    assert_same_rows(whole.collect(), expected)
+    for order in (["first", "second"], ["second", "first"]):
+        path = f"{scratch}/latest-{order[0]}"
+        for part in order:
+            got = rating_jobs.latest_rating_per_user_movie(spark, f"{scratch}/{part}", path=path)
+        assert_same_rows(got.collect(), expected)
+        versions = read_appended(spark, f"{path}/versions").count()
+        again = rating_jobs.latest_rating_per_user_movie(spark, location, path=path)
+        assert_same_rows(again.collect(), expected)
+        assert read_appended(spark, f"{path}/versions").count() == versions
 
 
 def test_score_auc_comparison_naive_bayes_row_is_exact(spark):
