@@ -27,7 +27,7 @@ from enrollsight.functions.ratings import (
 from enrollsight.operators.ratings import top_k_per_group
 from enrollsight.schema import RATINGS_SCHEMA
 from enrollsight.sources.workspace import fresh_dir
-from enrollsight.streaming.sinks import KeyedUpsertSink, read_keyed_table, run_to_end, stream_table
+from enrollsight.streaming.sinks import KeyedUpsertSink, merge_batches, run_to_end, stream_table
 
 
 def _source(spark: SparkSession, location: str | None, files_per_trigger: int | None) -> DataFrame:
@@ -96,7 +96,7 @@ def streaming_daily_rating_counts(spark: SparkSession, location: str | None, out
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")
     )
     run_to_end(_upsert_query(daily, out, "daily"))
-    t = read_keyed_table(spark, f"{out}/daily", ["day"], ["n_ratings", "sum_rating"])
+    t = merge_batches(spark, f"{out}/daily", ["day"], ["n_ratings", "sum_rating"])
     return t.select("day", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("mean_rating"))
 
 
@@ -121,8 +121,8 @@ def streaming_movie_rating_stats(spark: SparkSession, location: str | None, out:
     q2 = _upsert_query(users, out, "users")
     run_to_end(q1)
     run_to_end(q2)
-    a = read_keyed_table(spark, f"{out}/per_movie", ["movieId"], ["n_ratings", "sum_rating"])
-    b = read_keyed_table(spark, f"{out}/users", ["movieId"], ["n_users"])
+    a = merge_batches(spark, f"{out}/per_movie", ["movieId"], ["n_ratings", "sum_rating"])
+    b = merge_batches(spark, f"{out}/users", ["movieId"], ["n_users"])
     return a.join(b, "movieId").select(
         "movieId", "n_ratings", "n_users", (F.col("sum_rating") / F.col("n_ratings")).alias("mean_rating")
     )
@@ -139,7 +139,7 @@ def streaming_hourly_top_movies(spark: SparkSession, location: str | None, out:
     rows = distinct_valid(_source(spark, location, files_per_trigger))
     counts = rows.groupBy(utc_hour("rated_at").alias("hour"), "movieId").agg(F.count(F.lit(1)).alias("n_ratings"))
     run_to_end(_upsert_query(counts, out, "hourly"))
-    t = read_keyed_table(spark, f"{out}/hourly", ["hour", "movieId"], ["n_ratings"])
+    t = merge_batches(spark, f"{out}/hourly", ["hour", "movieId"], ["n_ratings"])
     order = [F.col("n_ratings").desc(), F.col("movieId").asc()]
     ranked = top_k_per_group(t, "hour", order, k, "movieId")
     return ranked.select("hour", F.col("rank").cast("int").alias("rank"), "movieId", "n_ratings")

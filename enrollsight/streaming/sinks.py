@@ -1,11 +1,11 @@
 """Streaming helpers: stream sources with explicit schemas and an idempotent keyed sink.
 
 ``KeyedUpsertSink`` turns an update-mode aggregation into a keyed table.  Each
-micro-batch writes its updated rows to ``<path>/batch=<id>`` with overwrite, so
-a batch replayed after a restart rewrites the same folder with the same rows
-(the state store restores the state the batch started from).  Reading the
-table keeps, per key, the row of the newest batch.  Old batch folders can be
-compacted by rewriting :func:`read_keyed_table` into a fresh folder.
+micro-batch writes its updated rows to ``<path>/batches/batch=<id>`` with
+overwrite, so a batch replayed after a restart rewrites the same folder with the
+same rows (the state store restores the state the batch started from).  Once a
+run has drained its input, :func:`merge_batches` folds the batches since the run
+before into the keyed table, so no batch is read by more than one run.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from enrollsight.sources.tables import conform, table_path
+from enrollsight.sources.versions import current_folder, read_current, replace_table
 
 
 def stream_table(spark: SparkSession, location: str | None, name: str, schema: T.StructType,
@@ -43,15 +44,25 @@ class KeyedUpsertSink:
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch_id}")
 
 
-def read_keyed_table(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current rows of a keyed upsert table: per key, the values from the newest batch."""
-    df = spark.read.parquet(path)
-    newest = F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch")).alias("_v")
-    out = df.groupBy(*keys).agg(newest)
-    return out.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def merge_batches(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Bring the keyed table up to date and return it: per key, the values from the newest batch.
+
+    Call it when the query that fills the sink has ended, so that every batch is complete.
+    """
+    rows, table = spark.read.parquet(f"{path}/batches"), f"{path}/merged"
+    if current_folder(spark, table):
+        merged = read_current(spark, table)
+        last = merged.agg(F.max("batch")).first()[0]
+        rows = rows.filter(F.col("batch") > (-1 if last is None else last))
+        if rows.isEmpty():
+            return merged.select(*keys, *values)
+        rows = merged.unionByName(rows)
+    newest = F.max_by(F.struct(*values), "batch").alias("newest")
+    merged = rows.groupBy(*keys).agg(newest, F.max("batch").alias("batch")).select(*keys, "newest.*", "batch")
+    return replace_table(merged, table).select(*keys, *values)
 
 
 def run_to_end(query) -> None:

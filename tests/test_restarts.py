@@ -75,6 +75,21 @@ def test_streaming_aggregates_equal_their_batch_versions(spark, ratings_in_piece
     assert_same_rows(hourly.collect(), expected.collect())
 
 
+def test_streaming_counts_continue_from_the_merged_table(spark, ratings_in_pieces):
+    location, src = ratings_in_pieces
+    out = f"{location}/daily_out"
+    rating_streams.streaming_daily_rating_counts(spark, location, out=out, files_per_trigger=1)
+    split_table(src, f"{location}/ratings.parquet", 4)  # the rest arrives after the stop
+    got = rating_streams.streaming_daily_rating_counts(spark, location, out=out, files_per_trigger=1)
+    from enrollsight.functions.ratings import utc_day
+
+    clean = rating_jobs.ingest_ratings(spark, data_dir("odd"))
+    expected = clean.groupBy(utc_day("rated_at").alias("day")).agg(F.count("*"), F.avg("rating")).collect()
+    assert_same_rows(got.collect(), expected)
+    rerun = rating_streams.streaming_daily_rating_counts(spark, location, out=out)
+    assert_same_rows(rerun.collect(), expected)
+
+
 def test_resumable_scoring_writes_each_row_once(spark, scratch):
     location = scratch
     split_table(f"{data_dir('odd')}/aug_test.parquet", f"{location}/aug_test.parquet", 3)
