@@ -18,6 +18,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from enrollsight.sources.versions import replace_table
+from enrollsight.sources.workspace import fresh_dir
+
+#: Distinct scores that one task sorts, about.
+SCORES_A_BUCKET = 100_000
+
 
 def confusion_aggs(label: str = "label", prediction: str = "prediction") -> list[Column]:
     y, p = F.col(label), F.col(prediction)
@@ -63,8 +69,10 @@ def score_counts(df: DataFrame, score: str = "score", label: str = "label") -> D
 
 
 def _quantile_buckets(counts: DataFrame, buckets: int) -> DataFrame:
+    if buckets < 2:
+        return counts.withColumn("bucket", F.lit(0.0))
     probs = [i / buckets for i in range(1, buckets)]
-    row = counts.agg(F.percentile_approx("s", probs, 10000).alias("q")).first()
+    row = counts.agg(F.percentile_approx("s", probs, max(10_000, 20 * buckets)).alias("q")).first()
     bounds = sorted({float(b) for b in (row["q"] or [])})
     splits = [float("-inf")] + bounds + [float("inf")]
     if len(splits) < 3:
@@ -73,7 +81,7 @@ def _quantile_buckets(counts: DataFrame, buckets: int) -> DataFrame:
                       handleInvalid="keep").transform(counts)
 
 
-def cumulative_from_top(counts: DataFrame, buckets: int = 256) -> DataFrame:
+def cumulative_from_top(counts: DataFrame, buckets: int) -> DataFrame:
     """Adds ``cum_pos`` / ``cum_neg``: rows with score >= this row's score."""
     b = _quantile_buckets(counts, buckets)
     totals = b.groupBy("bucket").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
@@ -95,13 +103,14 @@ def cumulative_from_top(counts: DataFrame, buckets: int = 256) -> DataFrame:
     )
 
 
-def class_totals(counts: DataFrame) -> tuple[int, int]:
-    r = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
-    return int(r["p"] or 0), int(r["n"] or 0)
+def class_totals(counts: DataFrame) -> tuple[int, int, int]:
+    """Positives, negatives, and the buckets that keep about ``SCORES_A_BUCKET`` distinct scores each."""
+    r = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.count("*").alias("scores")).first()
+    return int(r["p"] or 0), int(r["n"] or 0), -(-r["scores"] // SCORES_A_BUCKET)
 
 
 def auc_score(df: DataFrame, score: str = "score", label: str = "label",
-              buckets: int = 256) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """One row ``auc_score``: trapezoidal ROC area over all distinct scores, ties counting half.
 
     Equals the share of (positive, negative) pairs where the positive scores
@@ -109,11 +118,11 @@ def auc_score(df: DataFrame, score: str = "score", label: str = "label",
     """
     counts = score_counts(df, score, label).persist()
     try:
-        p, n = class_totals(counts)
+        p, n, needed = class_totals(counts)
         spark = df.sparkSession
         if p == 0 or n == 0:
             return spark.createDataFrame([(None,)], "auc_score double")
-        cum = cumulative_from_top(counts, buckets)
+        cum = cumulative_from_top(counts, buckets or needed)
         area = cum.agg(
             F.sum(F.col("neg") * (F.col("cum_pos") - F.col("pos") / F.lit(2.0))).alias("a")
         ).first()["a"]
@@ -123,16 +132,18 @@ def auc_score(df: DataFrame, score: str = "score", label: str = "label",
 
 
 def roc_points(df: DataFrame, score: str = "score", label: str = "label",
-               buckets: int = 256) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """ROC curve: a (NULL, 0, 0) start row, then one row per distinct score s with
-    tpr / fpr = share of positives / negatives scoring >= s.  Empty without both classes."""
-    counts = score_counts(df, score, label)
-    p, n = class_totals(counts)
+    tpr / fpr = share of positives / negatives scoring >= s.  Empty without both classes.
+
+    The counts per score are written to the shared folder once, since several steps read them."""
     spark = df.sparkSession
+    counts = replace_table(score_counts(df, score, label), fresh_dir(spark, "roc_scores"))
+    p, n, needed = class_totals(counts)
     schema = "threshold double, fpr double, tpr double"
     if p == 0 or n == 0:
         return spark.createDataFrame([], schema)
-    cum = cumulative_from_top(counts, buckets)
+    cum = cumulative_from_top(counts, buckets or needed)
     pts = cum.select(
         F.col("s").cast("double").alias("threshold"),
         (F.col("cum_neg") / F.lit(float(n))).alias("fpr"),
