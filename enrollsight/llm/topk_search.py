@@ -1,7 +1,9 @@
 """Exact nearest vectors by inner product.
 
-Vectors travel in tiles of a few thousand.  Every query tile meets every tile of
-the table: one matrix product, from which each query keeps its best ``k``.  The
+Vectors travel in tiles of a few thousand.  Queries and table are each cut into
+blocks of tiles, and every pair of blocks meets in a group of its own, however
+large either side is.  There every query tile meets every tile of the table: one
+matrix product, from which each query keeps its best ``k``.  The
 short lists are merged in two levels, first within groups of tiles and then
 over all of them, so no task sees all lists of a query at once.
 """
@@ -19,10 +21,15 @@ from pyspark.sql import functions as F
 MERGE_GROUPS = 32
 #: Vectors in a tile at most.
 TILE = 4096
+#: Vectors in a block, about.  Each vector is sent once for every block of the other side.
+BLOCK = 1 << 15
 
 
 def _tiles(vectors: DataFrame) -> DataFrame:
-    """Pack ``id, vector`` rows of equal length into tiles ``ids, matrix, width``."""
+    """Pack ``id, vector`` rows of equal length into tiles ``ids, matrix, width``.
+
+    Rows are sorted first, so a task that is repeated makes the same tiles.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -35,7 +42,7 @@ def _tiles(vectors: DataFrame) -> DataFrame:
                     matrix = values[starts[part][:, None] + np.arange(width)]
                     yield pa.RecordBatch.from_pydict({"ids": [ids[part].tobytes()], "matrix": [matrix.tobytes()], "width": pa.array([width], pa.int32())})
 
-    return vectors.mapInArrow(pack, "ids binary, matrix binary, width int")
+    return vectors.sortWithinPartitions("id", "vector").mapInArrow(pack, "ids binary, matrix binary, width int")
 
 
 def _best(lists: DataFrame, k: int, *by: str) -> DataFrame:
@@ -57,8 +64,14 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     usable = vectors.select("id", "vector").filter(
         F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
     queries = usable.filter(is_query).groupBy("id").agg(F.min("vector").alias("vector"))
-    pairs = _tiles(queries).select(F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"), F.col("width").alias("q_width")).crossJoin(
-        _tiles(usable).withColumn("merge_group", F.pmod(F.xxhash64("ids"), F.lit(MERGE_GROUPS)).cast("int"))).filter("q_width = width")
+    n_blocks = [max(1, -(-n // BLOCK)) for n in usable.agg(F.count_if(is_query), F.count("*")).first()]
+    own_block = [F.pmod(F.xxhash64("ids"), F.lit(n)).cast("int") for n in n_blocks]
+    every_block = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in n_blocks]
+    asked = _tiles(queries).select(F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"), "width",
+                                   own_block[0].alias("q_block"), every_block[1].alias("block"))
+    table = _tiles(usable).select("ids", "matrix", "width", every_block[0].alias("q_block"), own_block[1].alias("block"),
+                                  F.pmod(F.xxhash64("ids"), F.lit(MERGE_GROUPS)).cast("int").alias("merge_group"))
+    pairs = asked.join(table, ["q_block", "block", "width"]).drop("q_block", "block")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +100,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({"query_id": own[at], "vec_id": ids[col], "score": scores[at, col],
                                                       "merge_group": pa.array([value("merge_group")] * len(at), pa.int32())})
 
-    lists = pairs.drop("q_width").mapInArrow(multiply, "query_id long, vec_id long, score long, merge_group int")
+    lists = pairs.mapInArrow(multiply, "query_id long, vec_id long, score long, merge_group int")
     merged = _best(_best(lists, k, "query_id", "merge_group"), k, "query_id")
     return merged.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")
 

@@ -1,13 +1,16 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from enrollsight.llm import topk_search
 
 
-def test_matches_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(topk_search, "TILE", 16)
+@pytest.mark.parametrize("block", [6, 1 << 15])
+def test_matches_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(topk_search, "TILE", 4)
+    monkeypatch.setattr(topk_search, "BLOCK", block)
     rng = random.Random(4)
     rows = [(i, [rng.randint(-3, 3) / 16 for _ in range(6)]) for i in range(150)]
     rows += [(5, rows[5][1]), (150, None), (151, [0.1, None, 0.1, 0.1, 0.1, 0.1]), (152, [float("nan")] * 6), (153, [float("inf")] * 6),
