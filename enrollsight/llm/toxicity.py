@@ -6,7 +6,8 @@ itself or for the letters it imitates, separators between single letters can be
 nothing, repeated letters can be one.  A Viterbi search picks the reading that a
 character model of the whole corpus finds likeliest, less what each substitution
 costs.  A logistic model then scores the restored text by the character
-sequences that occur in it.
+sequences and words that occur in it, and by the beginnings that several of its
+words share: inflected and compound insults rarely recur as the same word.
 """
 
 from __future__ import annotations
@@ -32,7 +33,12 @@ IMITATED = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b
 SUBSTITUTION, UNREAD, REPETITION = 0.7, 2.0, 0.3
 #: Letters a to z, 26 for any other letter, 27 for the edge of a word.
 SYMBOLS, EDGE = 28, 27
-FEATURES, GRAM = 1 << 18, 5
+FEATURE_BITS, GRAM = 19, 5
+FEATURES = 1 << FEATURE_BITS
+#: Letters of a word's beginning that other words may share.
+BEGINNINGS = range(4, 8)
+#: Standard errors by which a feature's log ratio of toxic to other texts must differ from 0 for the model to use it.
+TELLING = 3
 #: Labelled texts that the logistic model is fitted on at most.
 TRAINING_ROWS = 20_000
 
@@ -115,18 +121,61 @@ def restore(piece: str, model: np.ndarray) -> str:
     return min(((cost - model[a, b, EDGE], text) for (a, b), (cost, text, _) in paths.items()))[1]
 
 
+def word_hashes(letters: np.ndarray) -> np.ndarray:
+    """Hashes of the different words between spaces, and of beginnings that two or more of them share."""
+    edges = np.flatnonzero(letters == 32)
+    starts, lengths = edges[:-1] + 1, np.diff(edges) - 1
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    powers = np.cumprod(np.full(max(lengths.max() + 1, BEGINNINGS[-1]), 0x9E3779B1, np.uint64))
+    # Each word is hashed with the space after it, so that it differs from a beginning.
+    within = np.arange(1, len(letters)) - np.repeat(starts, lengths + 1)
+    words = np.add.reduceat(letters[1:] * powers[within], starts - 1)
+    order = np.argsort(words)
+    words = words[order]
+    order = order[np.append(True, words[1:] != words[:-1])]
+    starts, lengths = starts[order], lengths[order]
+    found, begun = [words], np.zeros(len(starts), np.uint64)
+    for k in range(BEGINNINGS[-1]):
+        long = lengths > k
+        starts, lengths = starts[long], lengths[long]
+        begun = begun[long] + letters[starts + k] * powers[k]
+        if k + 1 in BEGINNINGS:
+            beginnings = np.sort(begun)
+            found.append(beginnings[1:][beginnings[1:] == beginnings[:-1]])
+    return np.concatenate(found)
+
+
 def features(text: str) -> np.ndarray:
-    """Hashed character sequences of a lower-case text, each once; non-letters count as one space."""
+    """Hashed character sequences, words and shared beginnings of a lower-case text, each once.
+
+    Non-letters count as one space.
+    """
     codes = np.frombuffer(f" {text} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     letters = np.where((codes - np.uint32(97) < 26) | (codes >= 192), codes, np.uint32(32))
     letters = letters[(letters != 32) | np.append(True, letters[:-1] != 32)].astype(np.uint64)
-    if len(letters) < GRAM:
-        return np.empty(0, np.int64)
-    rolled = np.zeros(len(letters) - GRAM + 1, np.uint64)
+    rolled = np.zeros(max(len(letters) - GRAM + 1, 0), np.uint64)
     for k in range(GRAM):
         rolled = rolled * np.uint64(0x9E3779B1) + letters[k:len(rolled) + k]
-    found = np.unique(rolled * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - 18))
-    return found.astype(np.int64)
+    hashes = np.concatenate([rolled, word_hashes(letters)])
+    found = np.sort((hashes * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32))
+    return found[np.append(True, found[1:] != found[:-1])] if len(found) else found
+
+
+def log_ratios(rows: DataFrame, n: int, positive: float) -> np.ndarray:
+    """How much likelier each feature is in texts of label 1, as the size of a log ratio; 0 where chance explains it.
+
+    ``rows(label, found)`` are ``n`` texts, ``positive`` of them with label 1.
+    """
+
+    def count(total, batch):
+        found = batch.column("found")
+        labels = np.repeat(batch.column("label").to_numpy().astype(np.int64), found.value_lengths().to_numpy())
+        np.add.at(total, labels * FEATURES + found.flatten().to_numpy(), 1)
+
+    clean, toxic = partition_sums(rows.select("label", "found"), count, 2 * FEATURES).reshape(2, FEATURES) + 1
+    ratios = np.abs(np.log(toxic / (positive + 2)) - np.log(clean / (n - positive + 2)))
+    return np.where(ratios > TELLING * np.sqrt(1 / toxic + 1 / clean), ratios, 0)
 
 
 @dataclass(frozen=True, eq=False)
@@ -160,8 +209,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
 
     The character model counts all texts.  The logistic model is fitted on up to
     ``training_rows`` labelled ids, those with the lowest hashes.  Labels other
-    than 0 and 1 and rows without an id are left out.  Without labels of both
-    kinds every text gets the share of label 1, or 0.5 if there is no label.
+    than 0 and 1 and rows without an id are left out.  Features count by how
+    differently often the two kinds of text have them, so that the many that mean
+    nothing don't outweigh the few that do.  Without labels of both kinds, or
+    without such features, every text gets the share of label 1, or 0.5 if there
+    is no label.
     """
     characters = fit_characters(docs)
     known = (labels.filter("label IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
@@ -170,18 +222,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINI
     def extract(batches):
         for rows, texts in text_slices(batches):
             found = [features(t) for t in restored(texts, characters)]
-            yield pa.RecordBatch.from_arrays([rows.column("label"), pa.array(found, pa.list_(pa.int64()))], ["label", "found"])
+            yield pa.RecordBatch.from_arrays([rows.column("label"), pa.array(found, pa.list_(pa.int32()))], ["label", "found"])
 
     # At most training_rows rows of two numbers each are broadcast.
     rows = saved(id_and_text(docs).join(F.broadcast(known), "doc_id").select("label", "text")
-                 .mapInArrow(extract, "label double, found array<long>"), "toxicity-features")
+                 .mapInArrow(extract, "label double, found array<int>"), "toxicity-features")
     n, positive = rows.agg(F.count("*"), F.sum("label")).first()
-    if not n or not 0 < positive < n:
+    ratios = log_ratios(rows, n, positive) if n and 0 < positive < n else np.zeros(FEATURES)
+    telling = np.flatnonzero(ratios)
+    if not len(telling):
         share = min(max(positive / n, 1e-6), 1 - 1e-6) if n else 0.5
-        return ToxicityModel(characters, np.zeros(FEATURES), float(np.log(share / (1 - share))))
-    vector = F.udf(lambda found: SparseVector(FEATURES, found, [1.0] * len(found)), VectorUDT())
-    fitted = LogisticRegression(regParam=0.0005, standardization=False, maxIter=40).fit(rows.select("label", vector("found").alias("features")))
-    return ToxicityModel(characters, fitted.coefficients.toArray(), float(fitted.intercept))
+        return ToxicityModel(characters, ratios, float(np.log(share / (1 - share))))
+
+    def vector(found):
+        known = np.intersect1d(found, telling, assume_unique=True)
+        return SparseVector(len(telling), np.searchsorted(telling, known), ratios[known])
+
+    fitted = (LogisticRegression(regParam=0.0005, standardization=False, maxIter=40)
+              .fit(rows.select("label", F.udf(vector, VectorUDT())("found").alias("features"))))
+    weights = np.zeros(FEATURES)
+    weights[telling] = fitted.coefficients.toArray() * ratios[telling]
+    return ToxicityModel(characters, weights, float(fitted.intercept))
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:

@@ -43,6 +43,20 @@ def test_toxic_words_in_disguise(documents, spark):
     assert np.mean([scores[i] >= 0.5 for i in hidden]) > 0.9 and np.mean([scores[i] >= 0.5 for i in clean]) < 0.05
 
 
+def test_insults_with_changing_ends(documents, spark):
+    # The stems are made up for the test.  Every text has the same sequences of letters; toxic ones have more words of one stem.
+    rng = random.Random(3)
+    ends = ["an", "er", "in", "on", "th", "es", "ou"]
+    texts = {}
+    for i in range(600):
+        words = prose(rng, 60).split() + ["trumpel" + e for e in ends] + ["grumpel" + e for e in rng.sample(ends, 1 if i % 3 else 4)]
+        texts[i] = " ".join(rng.sample(words, len(words)))
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(450)], "doc_id long, label int")
+    model = toxicity.fit_toxicity(documents(texts.items()), labels)
+    found = model.score([texts[i].encode() for i in range(450, 600)]) >= 0.5
+    assert np.mean(found[::3]) > 0.95 and np.mean(np.delete(found, slice(None, None, 3))) < 0.05
+
+
 def test_nothing_to_learn_from(documents, spark):
     df = documents([(1, "a b c"), (2, None)])
     for kinds, share in (([], 0.5), ([(1, 1), (2, 1)], 1.0)):
