@@ -31,6 +31,8 @@ from enrollsight.llm.texts import id_and_text, saved, text_slices, utf8
 IMITATED = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 #: Costs, in nats, of reading a sign as a letter, of leaving it as it is, and of leaving out a repeated letter.
 SUBSTITUTION, UNREAD, REPETITION = 0.7, 2.0, 0.3
+#: Cost of leaving out one of just two equal letters, which are ordinary spelling more often than not.
+DOUBLING = 6.0
 #: Letters a to z, 26 for any other letter, 27 for the edge of a word.
 SYMBOLS, EDGE = 28, 27
 FEATURE_BITS, GRAM = 19, 5
@@ -42,26 +44,35 @@ TELLING = 3
 #: Labelled texts that the logistic model is fitted on at most.
 TRAINING_ROWS = 20_000
 
-#: Single letters or digits set apart by one separator each.
-SPACED = re.compile(r"[^\W_](?:[ .\-_*][^\W_]){2,}(?![^\W_])")
+#: Single letters or digits set apart by one separator each, or all by the same two to four.
+SPACED = re.compile(r"[^\W_](?:(?:[ .\-_*][^\W_]){2,}|([ .\-_*]{2,4})[^\W_](?:\1[^\W_])+)(?![^\W_])")
 _SEPARATORS = re.compile(r"[ .\-_*]")
 _AROUND = " \t\n\r.,;:?!\"'()[]{}<>-_*#%&/"
 
 
-def disguised(text: str) -> list[tuple[int, int]]:
+def disguised(text: str, model: np.ndarray) -> list[tuple[int, int]]:
     """Where a lower-case text may hold disguised words, as ascending spans that don't overlap.
 
-    These are words with a digit or sign before a letter, a digit after one, or
-    a letter three times in a row, and runs of three or more single letters.
+    These are words with a digit or sign before or after a letter, a letter three
+    times in a row, or one twice where the character model rather expects it once,
+    and runs of three or more single letters.  An exclamation mark after a letter
+    is punctuation.
     """
     codes = np.frombuffer(f"\n\n{text}\n\n".encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = (codes - np.uint32(97) < 26) | (codes >= 192)
     digit = codes - np.uint32(48) < 10
-    sign = digit | (codes == 36) | (codes == 64) | (codes == 33) | (codes == 124) | (codes == 43)
-    odd = letter[:-2] & (codes[:-2] == codes[1:-1]) & (codes[1:-1] == codes[2:])
-    odd |= sign[:-2] & letter[1:-1] | letter[:-2] & digit[1:-1]
-    alone = (letter | digit)[1:-1] & ~(letter | digit)[:-2] & ~(letter | digit)[2:]
-    runs = np.flatnonzero(alone[:-4] & alone[2:-2] & alone[4:]) - 1
+    ending = digit | (codes == 36) | (codes == 64) | (codes == 124) | (codes == 43)
+    sign = ending | (codes == 33)
+    twice = letter[:-2] & (codes[:-2] == codes[1:-1])
+    odd = twice & (codes[1:-1] == codes[2:])
+    odd |= sign[:-2] & letter[1:-1] | letter[:-2] & ending[1:-1]
+    # The model looks two characters back, so these three steps are all that a second letter changes.
+    doubled = np.flatnonzero(twice)
+    a, b, c = (np.where(letter[at], np.where(codes[at] < 123, codes[at] - np.uint32(97), 26), EDGE)
+               for at in (doubled - 1, doubled, doubled + 2))
+    odd[doubled[model[a, b, c] - DOUBLING > model[a, b, b] + model[b, b, c]]] = True
+    alone = np.flatnonzero((letter | digit)[1:-1] & ~(letter | digit)[:-2] & ~(letter | digit)[2:])
+    runs = alone[:-2][(alone[1:-1] - alone[:-2] <= 5) & (alone[2:] - alone[1:-1] <= 5)] - 1
     spans = []
     for start in runs.tolist():
         if (not spans or start >= spans[-1][1]) and (found := SPACED.match(text, start)):
@@ -100,10 +111,12 @@ def fit_characters(docs: DataFrame) -> np.ndarray:
 
 def restore(piece: str, model: np.ndarray) -> str:
     """The likeliest reading of one lower-case piece of disguised text."""
-    if len(_SEPARATORS.findall(piece)) * 2 + 1 == len(piece):
+    if SPACED.fullmatch(piece):
         piece = _SEPARATORS.sub("", piece)
     paths = {(EDGE, EDGE): (0.0, "", "")}  # by the last two symbols: cost, text so far, last character read
-    for char in piece:
+    for at, char in enumerate(piece):
+        # One of two equal letters is dear to leave out, those of a longer run are cheap.
+        repetition = REPETITION if char * 3 in piece[max(at - 2, 0):at + 3] else DOUBLING
         reached: dict = {}
 
         def offer(state, cost, text, last):
@@ -112,7 +125,7 @@ def restore(piece: str, model: np.ndarray) -> str:
 
         for (a, b), (cost, text, last) in paths.items():
             if char == last and char.isalpha():
-                offer((a, b), cost + REPETITION, text, last)
+                offer((a, b), cost + repetition, text, last)
             for letter in (char, *IMITATED.get(char, "")):
                 s = ord(letter) - 97 if "a" <= letter <= "z" else 26 if letter.isalpha() else EDGE
                 step = cost - model[a, b, s] + (SUBSTITUTION if letter != char else UNREAD * (char in IMITATED))
@@ -197,7 +210,7 @@ def restored(texts: list[bytes], characters: np.ndarray) -> list[str]:
     out = []
     for text in (t.decode("utf-8", "replace").lower() for t in texts):
         parts, end = [], 0
-        for start, stop in disguised(text):
+        for start, stop in disguised(text, characters):
             parts += [text[end:start], read(text[start:stop].strip(_AROUND)), " "]
             end = stop
         out.append("".join([*parts, text[end:]]))

@@ -43,6 +43,17 @@ def test_toxic_words_in_disguise(documents, spark):
     assert np.mean([scores[i] >= 0.5 for i in hidden]) > 0.9 and np.mean([scores[i] >= 0.5 for i in clean]) < 0.05
 
 
+def test_every_form_of_disguise_is_read(documents):
+    # The insults and their disguises are made up for the test.
+    plain = "the idiot said hello to all of us and an ass will soon see a good little book. stupid idiot, silly ass!"
+    characters = toxicity.fit_characters(documents([(i, f"{plain} " * 100) for i in range(50)]))
+    disguises = {"idioot": "idiot", "stuupid": "stupid", "idiooot": "idiot", "a$$": "ass", "as5": "ass", "1d10t": "idiot", "i d i o t": "idiot",
+                 "i  d  i  o  t": "idiot", "i..d..i..o..t": "idiot", "i - d - i - o - t": "idiot", "a s s  i d i o t": "ass idiot"}
+    found = toxicity.restored([f"the {d} said".encode() for d in disguises], characters)
+    assert [" ".join(t.split()) for t in found] == [f"the {word} said" for word in disguises.values()]
+    assert toxicity.restored([plain.encode()], characters) == [plain]
+
+
 def test_insults_with_changing_ends(documents, spark):
     # The stems are made up for the test.  Every text has the same sequences of letters; toxic ones have more words of one stem.
     rng = random.Random(3)
