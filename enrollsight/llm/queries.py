@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsight.llm import bpe, mixing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, topk_search, toxicity, url_reputation
+from enrollsight.llm.texts import utf8
 from enrollsight.llm.url_reputation import UrlRule
 from enrollsight.sources.tables import read_table
 
@@ -71,9 +72,14 @@ def encoded_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
-    """Place of every document in 40 shards, shuffled reproducibly."""
+    """Place of every document in 40 shards, shuffled reproducibly.
+
+    ``size`` is the text's bytes plus 16 for the row; a missing text has no bytes.
+    """
     placed = sharding.shard_documents(read_table(spark, "documents", location), shards=40)
-    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    text = utf8("text")
+    return placed.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 
 

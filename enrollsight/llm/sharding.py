@@ -47,37 +47,34 @@ def permuted(number: Column, size: int, seed: int) -> Column:
     return run(number)
 
 
-def numbered(rows: DataFrame) -> tuple[DataFrame, int]:
+def numbered(rows: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
     """Add ``row_number`` from 0 over all rows, and count them.
 
-    The order follows a hash of the rows and then the rows themselves; equal
-    rows are interchangeable.  Each hash bucket is numbered on its own, from an
-    offset that the buckets' counts give.
+    The order follows a hash of the key columns and then these themselves; rows
+    with equal keys are interchangeable.  Each hash bucket is numbered on its own,
+    from an offset that the buckets' counts give.
     """
-    columns = rows.columns
-    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64(*columns), F.lit(BUCKETS)).cast("int"))
+    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int"))
     counts = keyed.groupBy("bucket").count()
     before = F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("bucket", F.coalesce(before, F.lit(0)).alias("offset"))
     size = counts.agg(F.sum("count")).first()[0] or 0
-    within = F.row_number().over(Window.partitionBy("bucket").orderBy(*columns)) - 1
+    within = F.row_number().over(Window.partitionBy("bucket").orderBy(*key)) - 1
     found = keyed.withColumn("within", within).join(F.broadcast(offsets), "bucket")
-    return found.select(*columns, (F.col("offset") + F.col("within")).alias("row_number")), size
+    return found.select(*rows.columns, (F.col("offset") + F.col("within")).alias("row_number")), size
 
 
 def shard_documents(docs: DataFrame, shards: int = 40, seed: int = 0) -> DataFrame:
     """Deal all rows of ``docs`` out to ``shards`` shards whose row counts differ by one at most.
 
-    Returns ``doc_id, size, text_crc32, shard, slot``: ``size`` is the text's
-    bytes plus 16 for the row, slots count from 0 without gaps.  A missing text
-    has no bytes.  Repeated rows get slots of their own; missing ids are ids
-    like any other.  The same rows give the same places, however they are
-    partitioned.
+    Returns the columns of ``docs`` with ``shard`` and ``slot``; slots count from 0
+    without gaps.  Repeated rows get slots of their own; missing ids are ids like
+    any other.  The same rows give the same places, however they are partitioned.
     """
-    text = utf8("text")
-    rows = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
-                             F.crc32(text).alias("text_crc32")), "shard-rows")
-    keyed, size = numbered(rows)
+    # Saved, since the rows are counted before they are numbered.
+    rows = saved(docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.crc32(utf8("text")).alias("text_crc32"),
+                             F.xxhash64(*docs.columns).alias("content")), "shard-rows")
+    keyed, size = numbered(rows, ["id", "text_crc32", "content"])
     place = keyed.withColumn("place", permuted(F.col("row_number"), size, seed))
-    return place.select("doc_id", "size", "text_crc32", F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+    return place.select("row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
                         F.floor(F.col("place") / shards).cast("long").alias("slot"))

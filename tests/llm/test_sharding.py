@@ -1,5 +1,4 @@
 import collections
-import zlib
 
 import numpy as np
 import pytest
@@ -17,8 +16,8 @@ def test_permutation_hits_every_number_once(size):
 def test_shards_are_even_and_reproducible(documents):
     rows = [(i, f"text {i % 50}" * (i % 7)) for i in range(333)] + [(None, None), (None, None), (3, "same"), (3, "same"), (900, "é" * 20_000)]
     found = shard_documents(documents(rows, 2), 10).collect()
-    assert sorted((r.doc_id or -1, r.size, r.text_crc32) for r in found) == sorted(
-        (i or -1, len((t or "").encode()) + 16, zlib.crc32((t or "").encode())) for i, t in rows)
+    whole = documents(rows).collect()
+    assert sorted(str(r[:-2]) for r in found) == sorted(str(r[:]) for r in whole)
     slots = collections.defaultdict(list)
     for r in found:
         slots[r.shard].append(r.slot)
