@@ -1,19 +1,20 @@
 """Encode texts with a given BPE vocabulary, and decode them again.
 
-A text is cut into chunks where its content says so: at white space, unless a
-rolling hash of the characters before it says to read on.  The same passage is
-therefore cut alike in every document, and each distinct chunk is encoded once
-in a task.  Cutting may change how a tokenizer splits its input, so the
-characters around every cut are held against it: where the two words beside
-the cut encode differently together than apart, the chunks are joined and
-encoded as one.  The ids equal those of encoding the whole text at once.
+A text is cut into passages where its content says so: at white space where a
+rolling hash of the characters before it is low.  The same passage is therefore
+cut alike in every document, and each distinct one is encoded once in a task; a
+new passage takes the ids of its words from those read before.  Cutting may
+change how a tokenizer splits its input, so where the two words beside a cut
+encode differently together than apart, the passages are joined.  Texts are
+encoded whole if the vocabulary has tokens that go on across the end of a word.
+The ids equal those of encoding the whole text at once.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -24,16 +25,18 @@ from tokenizers import AddedToken, Tokenizer
 
 from enrollsight.llm.texts import id_and_text, text_slices
 
-#: Distinct chunks after which a task starts a new memory; it keeps the one before for chunks that come again.
+#: Distinct pieces after which a task starts a new memory; it keeps the one before for pieces that come again.
 REMEMBERED = 100_000
-#: One in 2**LONGER_BITS words doesn't end its chunk.  Short chunks recur more often than long ones.
-LONGER_BITS = 6
+#: One in 2**PASSAGE_BITS words ends its passage.
+PASSAGE_BITS = 6
 #: Pieces handed to the tokenizer at once, which bounds the memory for its results.
 AT_ONCE = 10_000
 #: Pieces that the tokenizer reads as one input, since each input has a cost of its own.
 JOINED = 200
 #: Stands between joined pieces.  Its first character doesn't recur in it, so it can't arise where two pieces meet.
 SEPARATOR = "\0chunk-end"
+#: A token with white space after something else, also as byte-level and sentence-piece vocabularies write it.
+ACROSS = re.compile(r"[^\s\u0120\u010a\u0109\u010d\u010b\u010c\u2581][\s\u0120\u010a\u0109\u010d\u010b\u010c\u2581]")
 _LAST_WORD, _FIRST_WORD = re.compile(r"\S*\s*\Z"), re.compile(r"\s*\S*")
 
 
@@ -44,17 +47,47 @@ def whole_text_tokenizer(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
+def word_ends(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The characters' codes, and where white space follows a word."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    space = (codes == 32) | (codes - np.uint32(9) < 5)
+    at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    return codes, at[(at >= 4) & (at < len(codes) - 1)]
+
+
+class Memory:
+    """Ids of the pieces that came lately; ``encode`` gives those of new ones."""
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self.encode = encode
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def ids(self, cut: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are cut into pieces."""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {}
+        missing = {p for pieces in cut for p in pieces} - self.known.keys()
+        self.known.update((p, self.older[p]) for p in missing & self.older.keys())
+        new = list(missing - self.known.keys())
+        self.known.update(zip(new, self.encode(new)))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in cut]
+
+
 class ChunkEncoder:
-    """One vocabulary with the chunks it has encoded and the cuts it has tried."""
+    """One vocabulary with the passages and words it has encoded and the cuts it has tried."""
 
     def __init__(self, vocabulary: str):
         self.tokenizer = whole_text_tokenizer(vocabulary)
         self.tokenizer.add_special_tokens([AddedToken(SEPARATOR, normalized=False, special=True)])
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
         self.vocabulary = vocabulary
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.passages = Memory(lambda new: self.words.ids(self.cut_words(new)))
+        self.words = Memory(self.piece_ids)
         self.cuts: dict[int, bool] = {}
+        self.joins: dict[tuple[str, str], bool] = {}
+        self.words_apart = not (any(map(ACROSS.search, self.tokenizer.get_vocab()))
+                                or any(t.lstrip or t.rstrip for t in self.tokenizer.get_added_tokens_decoder().values()))
         probe = ["a", " a", "a b", "a"]
         self.can_join = self.joined_ids(probe) == self.ids(probe)
 
@@ -82,36 +115,55 @@ class ChunkEncoder:
                 found += [data[i:j] for i, j in zip([0, *(e + 4 for e in ends)], [*ends, len(data)])]
         return found
 
-    def chunks(self, text: str) -> list[str]:
-        """Cut a text at the places where encoding apart and together agree."""
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        space = (codes == 32) | (codes - np.uint32(9) < 5)
-        at = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-        at = at[(at >= 4) & (at < len(codes) - 1)]
-        rolled = sum(codes[at - k] * np.uint32(31 ** k) for k in range(1, 5)) * np.uint32(2654435769)
-        at = at[rolled >> np.uint32(32 - LONGER_BITS) != 0]
+    def piece_ids(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece, read many at a time where that is possible."""
+        if self.can_join and not any(SEPARATOR in p for p in pieces):
+            return self.joined_ids(pieces)
+        return self.ids(pieces)
+
+    def cut_passages(self, texts: list[str]) -> list[list[str]]:
+        """Cut texts where the rolling hash says so and the words beside the cut encode alike together and apart."""
+        if len(self.joins) > REMEMBERED:
+            self.joins = {}
+        cuts = []
+        for text in texts:
+            codes, at = word_ends(text)
+            rolled = sum(codes[at - k] * np.uint32(31 ** k) for k in range(1, 5)) * np.uint32(2654435769)
+            chosen = np.flatnonzero(rolled >> np.uint32(32 - PASSAGE_BITS) == 0)
+            bounds = np.concatenate([[0], at, [len(text)]])
+            around = zip(*(bounds[chosen + k].tolist() for k in range(3)))
+            cuts.append([(cut, (text[start:cut], text[cut:stop])) for start, cut, stop in around])
+        new = list({words for places in cuts for _, words in places} - self.joins.keys())
+        ids = self.piece_ids([piece for left, right in new for piece in (left + right, left, right)])
+        self.joins.update((words, ids[3 * i] == ids[3 * i + 1] + ids[3 * i + 2]) for i, words in enumerate(new))
+        ends = [[c for c, words in places if self.joins[words]] for places in cuts]
+        return [[t[i:j] for i, j in zip([0, *e], [*e, len(t)])] for t, e in zip(texts, ends)]
+
+    def cut_words(self, passages: list[str]) -> list[list[str]]:
+        """Cut passages into words, at the places where encoding apart and together agree.
+
+        No token goes on across a word's end here, so the characters around it decide that.
+        """
+        # All passages are searched as one text, which takes far fewer steps.
+        text, bounds = "".join(passages), np.cumsum([len(p) for p in passages], dtype=np.int64)
+        codes, at = word_ends(text)
+        edge = np.zeros(len(codes) + 1, bool)
+        edge[bounds] = True
+        at = at[~edge[at] & ~edge[at + 1]]
         wide = codes.astype(np.uint64)
         around = (wide[at - 1] << np.uint64(42) | wide[at] << np.uint64(21) | wide[at + 1]).tolist()
         for key, cut in {k: c for k, c in zip(around, at.tolist()) if k not in self.cuts}.items():
             left, right = _LAST_WORD.search(text, max(0, cut - 200), cut)[0], _FIRST_WORD.match(text, cut, cut + 200)[0]
             together, *apart = self.ids([left + right, left, right])
             self.cuts[key] = together == b"".join(apart)
-        ends = [c for k, c in zip(around, at.tolist()) if self.cuts[k]]
-        return [text[i:j] for i, j in zip([0, *ends], [*ends, len(text)])]
+        at = at[np.fromiter(map(self.cuts.__getitem__, around), bool, len(around))]
+        ends, parts = at.tolist(), np.searchsorted(at, bounds).tolist()
+        return [[text[i:j] for i, j in zip([start, *ends[a:b]], [*ends[a:b], stop])]
+                for start, stop, a, b in zip([0, *bounds[:-1].tolist()], bounds.tolist(), [0, *parts[:-1]], parts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of whole texts."""
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        cut = [self.chunks(t) for t in texts]
-        missing = {c for chunks in cut for c in chunks} - self.known.keys()
-        self.known.update((c, self.older[c]) for c in missing & self.older.keys())
-        new = missing - self.known.keys()
-        plain = [c for c in new if self.can_join and SEPARATOR not in c]
-        self.known.update(zip(plain, self.joined_ids(plain)))
-        others = list(new.difference(plain))
-        self.known.update(zip(others, self.ids(others)))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in cut]
+        return self.passages.ids(self.cut_passages(texts)) if self.words_apart else self.ids(texts)
 
     def decode(self, ids: list[bytes]) -> list[str]:
         return [self.tokenizer.decode(np.frombuffer(i, "<u4").tolist(), skip_special_tokens=False) for i in ids]

@@ -2,7 +2,7 @@ import os
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from enrollsight.llm.bpe import SEPARATOR, ChunkEncoder, encode_documents, token_digests
 
@@ -25,6 +25,21 @@ def test_ids_equal_those_of_whole_texts(name):
     assert encoder.decode(found) == [whole.decode(whole.encode(t, add_special_tokens=False).ids, skip_special_tokens=False) for t in texts]
 
 
+def test_tokens_across_words():
+    vocabulary = {t: i for i, t in enumerate(["a", "b", "c", "d", " ", "ab", " c", "ab c"])}
+    whole = Tokenizer(models.BPE(vocab=vocabulary, merges=[("a", "b"), (" ", "c"), ("ab", " c")]))
+    text = "ddddb c " + "ddab c " * 20
+    assert np.frombuffer(ChunkEncoder(whole.to_str()).encode([text])[0], "<u4").tolist() == whole.encode(text).ids
+
+
+def test_passages_are_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = ChunkEncoder(file.read())
+    shared = " ".join(f"word{i * i} and{i}" for i in range(1000))
+    first, second = encoder.cut_passages([f"One start. {shared}", f"Quite another beginning: {shared}"])
+    assert 20 < len(first) < 200 and first[1:] == second[-len(first) + 1:]
+
+
 def test_every_row_is_encoded(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
