@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsight.llm import bpe, mixing, quality_classifier, quality_rules, sharding, simhash, substring_dedup, topk_search, toxicity, url_reputation
+from enrollsight.llm import bpe, embedding_dedup, filter_audit, mixing, phrases, quality_classifier, quality_rules, sharding, simhash, substring_dedup, topk_search, toxicity, url_reputation
 from enrollsight.llm.texts import utf8
 from enrollsight.llm.url_reputation import UrlRule
 from enrollsight.sources.tables import read_table
@@ -118,3 +118,21 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """The 20 best matches, by exact inner product, of every embedding whose id is divisible by 20."""
     vectors = topk_search.scaled_vectors(read_table(spark, "embeddings", location), "vec_id", "embedding")
     return topk_search.top_matches(vectors, F.col("id") % 20 == 0, k=20)
+
+
+def audited_filters(spark: SparkSession, location: str) -> DataFrame:
+    """What five document filters remove from each source, in every order, and each filter's fair share."""
+    is_one = lambda c: F.coalesce(F.col(c) == 1, F.lit(False))
+    labels = read_table(spark, "labels", location).select("doc_id", is_one("quality").alias("good"), is_one("toxic").alias("toxic"))
+    return filter_audit.audit_orders(filter_audit.failed_filters(read_table(spark, "documents", location), labels, F.col("source")))
+
+
+def frequent_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(read_table(spark, "documents", location))
+
+
+def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """How many embeddings each one nearly equals, and the smallest id among those it is connected to."""
+    found = embedding_dedup.near_duplicate_vectors(read_table(spark, "embeddings", location), "vec_id", "embedding", limit=0.9)
+    return found.withColumnRenamed("id", "vec_id")
