@@ -3,9 +3,9 @@
 All phrases of a few words are the nodes of a tree: below a word stand the words
 that follow it.  The tree of a corpus fits no task, so it is built in parts.
 
-1. Words are counted, then pairs of frequent words.  No longer phrase can be
-   frequent unless all its pairs are, so these give the places in the texts
-   where frequent phrases may start, and how far they may reach.
+1. Words are counted, then short hashes of pairs of frequent words.  No phrase
+   can be frequent unless all its pairs are, so these give the places in the
+   texts where frequent phrases may start, and how far they may reach.
 2. The words from each such place on, up to the longest phrase, are one path of
    the tree.  Paths are dealt out by the prefix they start with, and prefixes are
    grouped so that a group fits the memory of a task; a prefix that has too many
@@ -25,7 +25,7 @@ from itertools import chain, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from enrollsight.llm.texts import saved, text_slices, utf8
@@ -79,43 +79,43 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("key", F.xxhash64("lang", "word"))
 
 
-def pair_slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return a ^ b >> np.uint64(17)
+def pair_keys(words: np.ndarray) -> np.ndarray:
+    """48 bits for each word and the next one; pairs that share them are only let through together."""
+    mixed = (words[:-1] * np.uint64(0x9E3779B97F4A7C15) ^ words[1:]) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed >> np.uint64(16)
 
 
-def bit_table(frequent: DataFrame, slot: Column) -> np.ndarray:
-    """Bits set where a row's ``slot``, cut to the table's size, points."""
+def bit_table(frequent: DataFrame) -> np.ndarray:
+    """Bits set where a row's ``key``, cut to the table's size, points."""
     bits = min(MOST_BITS, max(1 << 12, 1 << (BITS_EACH * frequent.count()).bit_length()))
-    at = frequent.select(slot.bitwiseAND(bits - 1).alias("at"))
+    at = frequent.select(F.col("key").bitwiseAND(bits - 1).alias("at"))
     cells = at.groupBy(F.shiftright("at", 6).alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(at & 63 AS INT))")).alias("bits")).toPandas()
     table = np.zeros(bits // 64, np.uint64)
     table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
     return table
 
 
-def is_set(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    at = slots & np.uint64(64 * len(table) - 1)
+def is_set(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys & np.uint64(64 * len(table) - 1)
     return (table[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def pair_counts(docs: DataFrame, words: np.ndarray) -> DataFrame:
-    """``w1, w2, n`` for neighbours that are both in the table ``words``."""
+    """``key, n`` for neighbours that are both in the table ``words``."""
     table = docs.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             tokens = Tokens(rows, texts)
             frequent = is_set(table.value, tokens.hashes)
-            at = np.flatnonzero(tokens.follows & frequent & np.append(frequent[1:], False)[:len(frequent)])
-            a, b = tokens.hashes[at], tokens.hashes[at + 1]
-            _, first, n = np.unique(a * np.uint64(0x9E3779B97F4A7C15) ^ b, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(a[first].view(np.int64)), pa.array(b[first].view(np.int64)), pa.array(n)], ["w1", "w2", "n"])
+            keys, n = np.unique(pair_keys(tokens.hashes)[(tokens.follows & frequent)[:-1] & frequent[1:]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return _texts(docs).mapInArrow(count, "w1 long, w2 long, n long").groupBy("w1", "w2").agg(F.sum("n").alias("n"))
+    return _texts(docs).mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def paths(docs: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame:
-    """``w1, w2, ..., n``: how often three words or more follow one another in frequent pairs; NULL where a path ends early."""
+    """``w1, w2, ..., n``: how often these words follow one another in frequent pairs; NULL where a path ends early."""
     table = docs.sparkSession.sparkContext.broadcast(pairs)
     names = [f"w{k + 1}" for k in range(longest)]
 
@@ -125,10 +125,10 @@ def paths(docs: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame:
             h = np.append(tokens.hashes, np.zeros(longest, np.uint64))
             steps = np.zeros(len(h), bool)
             steps[:len(tokens.hashes)] = tokens.follows
-            steps[:-1] &= is_set(table.value, pair_slot(h[:-1], h[1:]))
-            at = np.flatnonzero(steps[:-1] & steps[1:])
-            reach = np.full(len(at), 3)
-            for k in range(3, longest):
+            steps[:-1] &= is_set(table.value, pair_keys(h))
+            at = np.flatnonzero(steps)
+            reach = np.full(len(at), 2)
+            for k in range(2, longest):
                 reach += (reach == k) & steps[np.minimum(at + k - 1, len(h) - 1)]
             mixed = reach.astype(np.uint64)
             for k in range(longest):
@@ -143,41 +143,49 @@ def paths(docs: DataFrame, pairs: np.ndarray, longest: int) -> DataFrame:
 
 
 def subtree_counts(found: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``phrase, n`` for the nodes, three words deep or more, that at least ``min_count`` of the paths ``found`` pass."""
+    """``phrase, n`` for the nodes, two words deep or more, that at least ``min_count`` of the paths ``found`` pass."""
     names = [f"w{k + 1}" for k in range(longest)]
-    prefixes = found.groupBy(*names[:3]).agg(F.count("*").alias("paths"), F.sum("n").alias("n")).filter(F.col("paths") > GROUP_PATHS)
-    large = saved(prefixes, "large-prefixes")
-    groups = 1 + found.count() // GROUP_PATHS
-    dealt = found.join(large.select(*names[:3], F.lit(True).alias("large")), names[:3], "left").withColumn("large", F.coalesce("large", F.lit(False)))
-    prefix = F.xxhash64(*names[:3], F.when(F.col("large"), F.col(names[min(3, longest - 1)])))
-    dealt = dealt.withColumn("group", F.pmod(prefix, F.lit(groups)))
+    dealt, extended = found.withColumn("depth", F.lit(2)), []
+    for depth in range(2, longest):
+        prefix = names[:depth]
+        prefixes = dealt.filter(F.col("depth") == depth).groupBy(*prefix).agg(F.count("*").alias("paths"), F.sum("n").alias("n"))
+        large = saved(prefixes.filter(F.col("paths") > GROUP_PATHS), "large-prefixes")
+        if large.isEmpty():
+            break
+        # The count of a prefix whose paths go to several groups is known from here.
+        extended.append(large.filter(F.col("n") >= min_count).select(F.array(*prefix).alias("phrase"), "n"))
+        dealt = dealt.join(large.select(*prefix, F.lit(1).alias("more")), prefix, "left")
+        dealt = dealt.withColumn("depth", F.col("depth") + F.coalesce("more", F.lit(0))).drop("more")
+    dealt_by = F.xxhash64(*[F.when(F.col("depth") > k, F.col(c)) for k, c in enumerate(names)])
+    dealt = dealt.withColumn("group", F.pmod(dealt_by, F.lit(1 + found.count() // GROUP_PATHS)))
 
     def build(rows: pa.Table) -> pa.Table:
-        n, large_ = rows.column("n").to_numpy(), rows.column("large").to_numpy()
+        n, least = rows.column("n").to_numpy(), rows.column("depth").to_numpy()
         there = np.array([rows.column(c).is_valid().to_numpy() for c in names])
         words = np.array([rows.column(c).fill_null(0).to_numpy() for c in names])
         order = np.lexsort([x for pair in zip(words[::-1], there[::-1]) for x in pair])
-        n, large_, there, words = n[order], large_[order], there[:, order], words[:, order]
+        n, least, there, words = n[order], least[order], there[:, order], words[:, order]
         phrases, totals = [], []
         new = np.arange(len(n)) == 0
-        for depth in range(longest):
-            new[1:] |= (words[depth, 1:] != words[depth, :-1]) | (there[depth, 1:] != there[depth, :-1])
-            if depth >= 2:
-                starts = np.flatnonzero(new)
-                total = np.add.reduceat(n, starts)
-                kept = (total >= min_count) & there[depth, starts] & ~(large_[starts] & (depth == 2))
-                phrases += words[:depth + 1, starts[kept]].T.tolist()
-                totals += total[kept].tolist()
+        for depth in range(1, longest + 1):
+            new[1:] |= (words[depth - 1, 1:] != words[depth - 1, :-1]) | (there[depth - 1, 1:] != there[depth - 1, :-1])
+            starts = np.flatnonzero(new)
+            total = np.add.reduceat(n, starts)
+            kept = (total >= min_count) & there[depth - 1, starts] & (depth >= least[starts])
+            phrases += words[:depth, starts[kept]].T.tolist()
+            totals += total[kept].tolist()
         return pa.table({"phrase": pa.array(phrases, pa.list_(pa.int64())), "n": pa.array(totals, pa.int64())})
 
-    below = dealt.groupBy("group").applyInArrow(build, "phrase array<long>, n long")
-    return below.unionByName(large.filter(F.col("n") >= min_count).select(F.array(*names[:3]).alias("phrase"), "n"))
+    out = dealt.groupBy("group").applyInArrow(build, "phrase array<long>, n long")
+    for more in extended:
+        out = out.unionByName(more)
+    return out
 
 
 def collocations(docs: DataFrame, longest: int = 5, min_count: int = 100, top: int = 2000) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together most.
 
-    A phrase has two to ``longest`` words (``longest`` is 3 or more) and stands
+    A phrase has two to ``longest`` words (``longest`` is 2 or more) and stands
     ``min_count`` times or more within the pieces of ``docs(text, lang)`` between
     punctuation or line ends, A-Z in lower case.  Its score compares its count with that of its
     parts, 1000 * a * n / (l * r) rounded down, for the cut into two parts that
@@ -189,10 +197,8 @@ def collocations(docs: DataFrame, longest: int = 5, min_count: int = 100, top: i
     words = saved(word_counts(docs), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
     frequent = words.filter(F.col("n") >= min_count)
-    pairs = saved(pair_counts(docs, bit_table(frequent, F.col("key"))).filter(F.col("n") >= min_count), "pairs")
-    slot = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 17))
-    longer = subtree_counts(saved(paths(docs, bit_table(pairs, slot), longest), "paths"), longest, min_count)
-    phrases = saved(pairs.select(F.array("w1", "w2").alias("phrase"), "n").unionByName(longer), "phrases")
+    pairs = saved(pair_counts(docs, bit_table(frequent)).filter(F.col("n") >= min_count), "pairs")
+    phrases = saved(subtree_counts(saved(paths(docs, bit_table(pairs), longest), "paths"), longest, min_count), "phrases")
 
     # A phrase goes if a longer one that holds it is as frequent.
     parts = F.expr("flatten(transform(sequence(2, size(phrase) - 1), k -> transform(sequence(1, size(phrase) - k + 1), i -> slice(phrase, i, k))))")
