@@ -310,8 +310,11 @@ def fit_logistic(train: DataFrame, label: str = LABEL, features: list[str] = FEA
 
     The learner gives constant columns no weight.  A feature that is the same
     non-zero number everywhere acts as an intercept, so one is fitted in its place.
+    Without rows every weight is zero.
     """
     ends = train.agg(*[f(F.coalesce(F.col(c), F.lit(0.0))).alias(f"{c}_{k}") for c in features for k, f in (("low", F.min), ("high", F.max))]).first()
+    if ends.asDict()[f"{features[0]}_low"] is None:
+        return LinearModel(name, [0.0] * len(features), list(features), "logistic", 0)
     constant = next((j for j, c in enumerate(features) if ends[f"{c}_low"] and ends[f"{c}_low"] == ends[f"{c}_high"]), None)
     est = LogisticRegression(regParam=0.0, elasticNetParam=0.0, fitIntercept=constant is not None,
                              family="binomial", standardization=True,

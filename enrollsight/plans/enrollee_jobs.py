@@ -17,10 +17,11 @@ from enrollsight.functions.features import (
     DEFAULT_SEED,
     centred,
     feature_array,
+    filled,
     is_train,
     split_bucket,
 )
-from enrollsight.operators import profile
+from enrollsight.operators import encoding, profile
 from enrollsight.operators.linear import fit_linear_svc, fit_logistic, fit_svm_sgd
 from enrollsight.operators.metrics import (
     auc_hard_expr,
@@ -32,6 +33,7 @@ from enrollsight.operators.metrics import (
     with_rates,
 )
 from enrollsight.operators.naive_bayes import class_sum_aggs, fit_naive_bayes, model_from_sums
+from enrollsight.operators.ranking import with_rank
 from enrollsight.operators.tree import fit_tree, fit_trees, split_nodes, tree_summary_frame
 from enrollsight.plans.enrollees import (
     COMPARISON_TREE,
@@ -300,9 +302,48 @@ def holdout_calibration(spark: SparkSession, location: str | None, bins: int = 1
     )
 
 
+def holdout_errors_by_gender(spark: SparkSession, location: str | None) -> DataFrame:
+    """Errors of the scoring tree on the holdout for each gender value, a missing one included.
+
+    Returns gender, rows, positives, true_positives, false_positives, recall and
+    false_positive_rate; a rate without rows to divide by is NULL.
+    """
+
+    def body(s):
+        scored = _scoring_tree(s).predict(s.fresh_holdout)
+        positive, flagged = F.col(LABEL) == 1, F.col("prediction") == 1
+        counts = scored.groupBy("gender").agg(F.count("*").alias("rows"), F.count_if(positive).alias("positives"),
+                                              F.count_if(flagged & positive).alias("true_positives"), F.count_if(flagged & ~positive).alias("false_positives"))
+        return counts.withColumns({"recall": F.try_divide("true_positives", "positives"),
+                                   "false_positive_rate": F.try_divide(F.col("false_positives"), F.col("rows") - F.col("positives"))})
+
+    return _with_split(spark, location, body)
+
+
 # ---------------------------------------------------------------- comparisons and repeats
 
 
+def compare_feature_encodings(spark: SparkSession, location: str | None) -> DataFrame:
+    """encoding, n_inputs, n_holdout, log_loss, auc of logistic regression on codes as quantities and as categories.
+
+    Quantities are the twelve features as they are, without a penalty.
+    Categories get an input for each code, with a penalty of 0.01.
+    """
+
+    def body(s):
+        rows = []
+        for name, penalty, inputs in (("quantity", 0.0, encoding.quantities()), ("category", 0.01, encoding.categories(s.train))):
+            margins = encoding.fit_margin(s.train, inputs, penalty)(s.holdout).persist()
+            try:
+                found = margins.agg(F.count("*").alias("n"), F.avg(encoding.log_loss()).alias("loss")).first()
+                rows.append((name, inputs.width, found.n, found.loss, auc_score(margins).first()["auc_score"]))
+            finally:
+                margins.unpersist()
+        return spark.createDataFrame(rows, "encoding string, n_inputs bigint, n_holdout bigint, log_loss double, auc double")
+
+    return _with_split(spark, location, body)
+
+
 def compare_models(spark: SparkSession, location: str | None) -> DataFrame:
     """Per model (svm, logistic, tree, naive_bayes): confusion counts, accuracy and auc_hard
     on one shared split.  The four models score the holdout side by side in one scan and a
@@ -558,6 +599,27 @@ def score_with_best_tree(spark: SparkSession, location: str | None, runs: int =
     return scored.withColumn("max_depth", F.lit(best[0])).withColumn("max_bins", F.lit(best[1]))
 
 
+def explain_enrollee_scores(spark: SparkSession, location: str | None) -> DataFrame:
+    """enroll_id, rank, probability, main_reason for every enrollee to score, the likeliest job seeker first.
+
+    The main reason is the feature that raises the logistic model's score most,
+    compared with its mean over the training rows.
+    """
+
+    def body(s):
+        model = fit_logistic(s.train)
+        means = s.train.agg(*[F.avg(filled(c)).alias(c) for c in FEATURES]).first()
+        # Of equal contributions the earlier feature counts.
+        said = F.array_max(F.array(*[F.struct((F.lit(w) * (filled(c) - F.lit(means[c] or 0.0))).alias("by"), F.lit(-j).alias("place"), F.lit(c).alias("name"))
+                                     for j, (c, w) in enumerate(zip(FEATURES, model.weights))]))
+        people = load_scoring(spark, location).dropDuplicates([ID])
+        scored = people.select(F.col(ID).alias("enroll_id"), model.probability().alias("probability"), said["name"].alias("main_reason"))
+        ranked = with_rank(scored, [F.desc("probability"), F.asc("enroll_id")])
+        return ranked.select("enroll_id", F.col("rank").cast("long").alias("rank"), "probability", "main_reason")
+
+    return _with_split(spark, location, body)
+
+
 def predicted_positive_rate_by_city(spark: SparkSession, location: str | None) -> DataFrame:
     """city, rows, positives, rate of the scoring tree's predictions over the table to score.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,3 +40,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder path for one run of ``job``."""
     return f"{shared_root(spark)}/enrollsight/{job}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and read it back.
+
+    Later steps then neither repeat its work nor depend on any executor.
+    """
+    path = fresh_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

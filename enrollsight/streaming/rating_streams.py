@@ -24,7 +24,9 @@ from enrollsight.functions.ratings import (
     utc_day,
     utc_hour,
 )
+from enrollsight.operators.history import activity_parts, spells
 from enrollsight.operators.ratings import top_k_per_group
+from enrollsight.plans.history_jobs import GAP_DAYS, MICROS_IN_DAY
 from enrollsight.schema import RATINGS_SCHEMA
 from enrollsight.sources.workspace import fresh_dir
 from enrollsight.streaming.sinks import KeyedUpsertSink, merge_batches, run_to_end, stream_table
@@ -143,3 +145,17 @@ def streaming_hourly_top_movies(spark: SparkSession, location: str | None, out:
     order = [F.col("n_ratings").desc(), F.col("movieId").asc()]
     ranked = top_k_per_group(t, "hour", order, k, "movieId")
     return ranked.select("hour", F.col("rank").cast("int").alias("rank"), "movieId", "n_ratings")
+
+
+def streaming_user_activity_spells(spark: SparkSession, location: str | None, out: str | None = None,
+                                   files_per_trigger: int | None = None, gap_days: int = GAP_DAYS) -> DataFrame:
+    """The spells of ``user_activity_spells``, from ratings that stream in.
+
+    The stream keeps each user's activity in stretches as long as the gap; spells
+    follow from that table, so a row that comes years late still counts and may
+    join two spells into one.
+    """
+    out, gap = out or fresh_dir(spark, "ratings_stream_spells"), gap_days * MICROS_IN_DAY
+    parts = activity_parts(distinct_valid(_source(spark, location, files_per_trigger)), gap)
+    run_to_end(_upsert_query(parts, out, "activity"))
+    return spells(merge_batches(spark, f"{out}/activity", ["userId", "part", "movieId"], ["first", "last", "n"]), gap)
