@@ -14,8 +14,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from enrollsight.llm.texts import free_name
+from enrollsight.sources.workspace import saved
 
-from enrollsight.llm.texts import saved
 
 #: Parts of a leaf's seeded order that are summed before the one with the prefix's end is looked at row by row.
 PARTS_BITS = 10
@@ -74,17 +75,19 @@ def leaf_budgets(leaves: DataFrame, depth: int, budget: float, max_epochs: int,
 
 
 def mix_documents(docs: DataFrame, levels: Mapping[str, Column], budget_share: float = 0.9, max_epochs: int = 2,
-                  weights: Mapping[tuple, float] | None = None, temper: float = 0.7, seed: int = 0) -> DataFrame:
+                  weights: Mapping[tuple, float] | None = None, temper: float = 0.7, seed: int = 0, into: str = "mix") -> DataFrame:
     """Rows of ``docs`` chosen so that their tokens follow the target weights.
 
     ``levels`` names the tree's levels, from the root, and how a row tells its
     node; a missing value is a node of its own.  The budget is ``budget_share``
-    of all tokens.  Returns ``docs`` with a struct ``mix`` of the level names,
+    of all tokens.  Returns ``docs`` with a struct ``into`` of the level names,
     ``n_tokens`` and ``epoch`` (from 0), one row for every pass that takes the
-    document.  A leaf never exceeds its budget.  Documents without words cost
+    document; ``docs`` must not have a column of that name.  A leaf never exceeds its budget.  Documents without words cost
     nothing and come with the passes they fall into.  Repeated rows stay
     together.  An empty table gives an empty result.
     """
+    if free_name(docs, into) != into:
+        raise ValueError(f"there is a column {into} already")
     level = [f"level{k}" for k in range(len(levels))]
     own = [c.cast("string") for c in levels.values()]
     rows = docs.select(*[c.alias(n) for c, n in zip(own, level)], F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"),
@@ -121,7 +124,7 @@ def mix_documents(docs: DataFrame, levels: Mapping[str, Column], budget_share: f
     taken = passes + F.when((passes < max_epochs) & (placed <= F.col("__plan.last")), 1).otherwise(0)
     mixed = mixed.withColumn("__taken", taken).filter("__taken > 0").withColumn("__epoch", F.explode(F.sequence(F.lit(0), F.col("__taken") - 1)))
     mix = F.struct(*[F.col(f"__own.{c}").alias(n) for c, n in zip(level, levels)], word_count().alias("n_tokens"), F.col("__epoch").alias("epoch"))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns if c != "mix"], mix.alias("mix"))
+    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns], mix.alias(into))
 
 
 def document_tree() -> dict[str, Column]:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollsight.llm.summing import partition_sums
-from enrollsight.llm.texts import id_and_text, saved, text_slices, utf8
+from enrollsight.llm.texts import id_and_text, text_slices, utf8
+from enrollsight.sources.workspace import saved
 
 STATISTICS = ("log_words", "word_length", "upper", "digits", "symbols", "marks", "beyond_ascii", "distinct_words",
               "words_a_line", "distinct_lines", "words_with_letters", "sentence_ends")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsight.llm import bpe, embedding_dedup, filter_audit, mixing, phrases, quality_classifier, quality_rules, sharding, simhash, substring_dedup, topk_search, toxicity, url_reputation
-from enrollsight.llm.texts import utf8
+from enrollsight.llm.texts import free_name, utf8
 from enrollsight.llm.url_reputation import UrlRule
 from enrollsight.sources.tables import read_table
 
@@ -23,6 +23,8 @@ URL_RULES = [
     UrlRule("block", "net", "/es/"),
     UrlRule("block", "net", "/fr/"),
 ]
+#: Shares of a training mix: half of it articles.  Languages and sources within a domain follow their size.
+MIX_WEIGHTS = {("note",): 3, ("article",): 5, ("book",): 2}
 
 
 def word_tokenizer() -> str:
@@ -76,10 +78,11 @@ def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
 
     ``size`` is the text's bytes plus 16 for the row; a missing text has no bytes.
     """
-    placed = sharding.shard_documents(read_table(spark, "documents", location), shards=40)
+    docs = read_table(spark, "documents", location)
+    placed = sharding.shard_documents(docs, shards=40, into=(place := free_name(docs, "place")))
     text = utf8("text")
     return placed.select(F.col("doc_id").cast("long").alias("doc_id"), (F.octet_length(text) + 16).cast("long").alias("size"),
-                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
+                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), f"{place}.shard", f"{place}.slot",
                          F.lit(None).cast("int").alias("grown_shard"))
 
 
@@ -110,8 +113,9 @@ def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, location: str) -> DataFrame:
     """Documents of a training mix by domain, language and source, one row for each pass that takes one."""
-    mixed = mixing.mix_documents(read_table(spark, "documents", location), mixing.document_tree())
-    return mixed.select("doc_id", "mix.*")
+    docs = read_table(spark, "documents", location)
+    mixed = mixing.mix_documents(docs, mixing.document_tree(), weights=MIX_WEIGHTS, into=(mix := free_name(docs, "mix")))
+    return mixed.select("doc_id", f"{mix}.*")
 
 
 def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:

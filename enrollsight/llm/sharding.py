@@ -14,10 +14,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from enrollsight.llm.texts import saved, utf8
+from enrollsight.llm.texts import free_name, utf8
+from enrollsight.sources.workspace import saved
 
-#: Buckets in which rows are numbered side by side.
-BUCKETS = 4096
+#: Rows in a bucket, about; buckets are numbered side by side.
+ROWS_IN_BUCKET = 1 << 14
 
 
 def permute(numbers: np.ndarray, size: int, seed: int, rounds: int = 6) -> np.ndarray:
@@ -54,27 +55,30 @@ def numbered(rows: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
     with equal keys are interchangeable.  Each hash bucket is numbered on its own,
     from an offset that the buckets' counts give.
     """
-    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(BUCKETS)).cast("int"))
+    size = rows.count()
+    keyed = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(1 + size // ROWS_IN_BUCKET)).cast("int"))
     counts = keyed.groupBy("bucket").count()
     before = F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("bucket", F.coalesce(before, F.lit(0)).alias("offset"))
-    size = counts.agg(F.sum("count")).first()[0] or 0
     within = F.row_number().over(Window.partitionBy("bucket").orderBy(*key)) - 1
     found = keyed.withColumn("within", within).join(F.broadcast(offsets), "bucket")
     return found.select(*rows.columns, (F.col("offset") + F.col("within")).alias("row_number")), size
 
 
-def shard_documents(docs: DataFrame, shards: int = 40, seed: int = 0) -> DataFrame:
+def shard_documents(docs: DataFrame, shards: int = 40, seed: int = 0, into: str = "place") -> DataFrame:
     """Deal all rows of ``docs`` out to ``shards`` shards whose row counts differ by one at most.
 
-    Returns the columns of ``docs`` with ``shard`` and ``slot``; slots count from 0
-    without gaps.  Repeated rows get slots of their own; missing ids are ids like
-    any other.  The same rows give the same places, however they are partitioned.
+    Returns the columns of ``docs`` and a struct ``into`` of ``shard`` and ``slot``;
+    slots count from 0 without gaps.  ``docs`` must not have a column of that name.
+    Repeated rows get slots of their own; missing ids are ids like any other.
+    The same rows give the same places, however they are partitioned.
     """
+    if free_name(docs, into) != into:
+        raise ValueError(f"there is a column {into} already")
     # Saved, since the rows are counted before they are numbered.
     rows = saved(docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.crc32(utf8("text")).alias("text_crc32"),
-                             F.xxhash64(*docs.columns).alias("content")), "shard-rows")
+                             F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("content")), "shard-rows")
     keyed, size = numbered(rows, ["id", "text_crc32", "content"])
     place = keyed.withColumn("place", permuted(F.col("row_number"), size, seed))
-    return place.select("row.*", F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
-                        F.floor(F.col("place") / shards).cast("long").alias("slot"))
+    return place.select("row.*", F.struct(F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+                                          F.floor(F.col("place") / shards).cast("long").alias("slot")).alias(into))

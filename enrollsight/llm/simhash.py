@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from enrollsight.llm.components import connected_components
-from enrollsight.llm.texts import id_and_text, saved, text_slices
+from enrollsight.llm.texts import id_and_text, text_slices
+from enrollsight.operators.components import connected_components
+from enrollsight.sources.workspace import saved
 
 #: Fingerprints of a bucket that are compared in one piece; larger buckets are cut into such slices.
 SLICE = 512
@@ -187,7 +188,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     linked = distinct.join(members, "print")
     linked = linked.join(linked.groupBy("root").agg(F.min("first").alias("of_group")), "root").select("print", "of_group")
     firsts = distinct.join(linked, "print", "left").select("print", F.coalesce("of_group", "first").alias("first"))
-    return prints.join(firsts, "print").select("doc_id", "text_hash", "print", "first")
+    # Written first, so that the join can split a fingerprint which very many documents share.
+    return prints.join(saved(firsts, "first-of-group"), "print").select("doc_id", "text_hash", "print", "first")
 
 
 def keep_first_of_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

@@ -12,9 +12,11 @@ every text several times over, so anchors narrow the search.
    repeats, and their words go.
 
 Both steps ask which documents share a key.  The keys of some thousand texts
-travel together, packed by key range with their documents.  A key that many of
-these texts have travels once, so a passage found in a third of all documents
-burdens no task.
+travel together, packed by key range with their documents.  A key that several
+of these texts have is known to be shared, so it meets the others once for all of
+them; the list of its documents stays with those texts.  A passage found in every
+document thus adds one entry for every ``SLICE_BYTES`` of text to a group, however
+many documents that is.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ from enrollsight.llm.texts import text_slices, utf8
 
 #: Text whose keys meet in one group, in bytes.
 GROUP_BYTES = 16 << 20
-#: Stands for a missing id, so that such documents come last.
-NO_ID = (1 << 63) - 1
+#: Ids from here on stand for missing ones, so that such documents come last; they count as one id.
+NO_ID, NO_IDS = (1 << 63) - (1 << 40), 1 << 39
 _STEP, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -74,6 +76,17 @@ def _pack(group: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> Iterator[dict
             yield {"group": int(group[start]), "owners": zlib.compress(runs.tobytes(), 1), "keys": keys[start:end].tobytes()}
 
 
+def _apart(rows: pa.RecordBatch, groups: int, entries: np.ndarray) -> np.ndarray:
+    """Group numbers for entries that needn't meet any other: one for all of these texts, below zero."""
+    return np.full(len(entries), -1 - zlib.crc32(str(rows.column("id")[0]).encode()) % groups)
+
+
+def _later(ids: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Entries whose document comes after the first one with the same key."""
+    known = np.minimum(ids, NO_ID)
+    return order[known[order] > np.repeat(known[order[starts]], counts)]
+
+
 def _unpack(rows: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
     ids, keys = [], []
     for owners, packed in zip(rows.column("owners").to_pylist(), rows.column("keys").to_pylist()):
@@ -90,11 +103,12 @@ def _grouped(keys: np.ndarray, *then: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, starts, np.diff(np.append(starts, len(keys)))
 
 
-def _with_anchors(docs: DataFrame, block: int, groups: int) -> DataFrame:
-    """``id, key`` of every rolling block that equals another document's indexed block.
+def block_entries(docs: DataFrame, block: int, groups: int) -> DataFrame:
+    """The rolling blocks of every text, packed by the group in which equal ones meet.
 
-    A key is 31 bits of the block's hash within its group; a chance hit only
-    adds windows to compare.
+    A key is 31 bits of the block's hash within its group; its last bit says
+    whether the block is indexed.  Groups below zero hold blocks that several
+    texts of one slice share: these are hits already and meet nothing.
     """
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,11 +123,16 @@ def _with_anchors(docs: DataFrame, block: int, groups: int) -> DataFrame:
             first = order[starts]
             keys = (hashes.astype(np.uint32) & np.uint32(0xFFFFFFFE))
             group = (hashes >> np.uint64(32)).astype(np.int64) % groups
-            # Blocks that several texts here share are hits already; they come back as they are.
             shared = order[np.repeat(counts > 1, counts)]
-            packed = [*_pack(group[first], ids[first], keys[first] | indexed), *_pack(-1 - group[shared], ids[shared], keys[shared])]
+            packed = [*_pack(group[first], ids[first], keys[first] | indexed), *_pack(_apart(rows, groups, shared), ids[shared], keys[shared])]
             yield pa.RecordBatch.from_pylist(packed, schema=_PACKED)
 
+    return docs.select("id", "text").mapInArrow(spread, _PACKED_DDL)
+
+
+def _with_anchors(docs: DataFrame, block: int, groups: int) -> DataFrame:
+    """``id, key`` of every rolling block that equals another document's indexed block; a chance hit only adds windows to compare."""
+
     def probe(rows: pa.Table) -> pa.Table:
         ids, keys = _unpack(rows, np.uint32)
         if rows.column("group")[0].as_py() >= 0:
@@ -123,7 +142,7 @@ def _with_anchors(docs: DataFrame, block: int, groups: int) -> DataFrame:
             ids, keys = ids[kept], keys[kept]
         return pa.table({"id": ids, "key": (keys >> np.uint32(1)).astype(np.int32)})
 
-    return docs.select("id", "text").mapInArrow(spread, _PACKED_DDL).groupBy("group").applyInArrow(probe, "id long, key int")
+    return block_entries(docs, block, groups).groupBy("group").applyInArrow(probe, "id long, key int")
 
 
 def _with_earlier_windows(found: DataFrame, block: int, window: int, groups: int) -> DataFrame:
@@ -144,16 +163,16 @@ def _with_earlier_windows(found: DataFrame, block: int, window: int, groups: int
             ids = rows.column("id").to_numpy()[words.text[at]]
             order, starts, counts = _grouped(hashes, ids)
             first = order[starts]
-            late = order[ids[order] > np.repeat(ids[first], counts)]
+            late = _later(ids, order, starts, counts)
             group = (hashes >> np.uint64(32)).astype(np.int64) % groups
-            packed = [*_pack(group[first], ids[first], hashes[first]), *_pack(-1 - group[late], ids[late], hashes[late])]
+            packed = [*_pack(group[first], ids[first], hashes[first]), *_pack(_apart(rows, groups, late), ids[late], hashes[late])]
             yield pa.RecordBatch.from_pylist(packed, schema=_PACKED)
 
     def compare(rows: pa.Table) -> pa.Table:
         ids, keys = _unpack(rows, np.uint64)
         if rows.column("group")[0].as_py() >= 0:
             order, starts, counts = _grouped(keys, ids)
-            late = order[ids[order] > np.repeat(ids[order[starts]], counts)]
+            late = _later(ids, order, starts, counts)
             ids, keys = ids[late], keys[late]
         return pa.table({"id": ids, "key": keys.view(np.int64)})
 
@@ -182,10 +201,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, carried: tuple[s
     and ``carried``, a struct of the columns named.  A missing text has no words.
     Texts shorter than a window and passages repeated only within a document, or
     between rows with the same id, stay.  Documents without an id count as later
-    than all others.
+    than all others; ids from 2**63 - 2**40 on are taken for missing ones.
     """
     block = (window + 1) // 2
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), utf8("text").alias("text"),
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), NO_ID + F.pmod(F.xxhash64("text"), F.lit(NO_IDS))).alias("id"), utf8("text").alias("text"),
                        F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in carried]).alias("carried"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
@@ -211,5 +230,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, carried: tuple[s
 
     schema = T.StructType.fromDDL("id long, n_words long, n_removed long, kept binary").add("carried", repeated.schema["carried"].dataType)
     out = repeated.select("id", "text", "keys", "carried").mapInArrow(cut, schema)
-    return out.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_words", "n_removed",
+    return out.select(F.when(F.col("id") < NO_ID, F.col("id")).alias("doc_id"), "n_words", "n_removed",
                       F.col("kept").cast("string").alias("kept"), "carried")

@@ -13,8 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from enrollsight.sources.workspace import fresh_dir
-
 #: Bytes of text that one step of a Python task works on, which bounds its memory.
 SLICE_BYTES = 2 << 20
 
@@ -29,14 +27,11 @@ def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8("text").alias("text"), *more)
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it back.
-
-    Later steps then neither repeat its work nor depend on any executor.
-    """
-    path = fresh_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` is called that."""
+    while name.lower() in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
 
 
 def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from enrollsight.llm.summing import partition_sums
-from enrollsight.llm.texts import id_and_text, saved, text_slices, utf8
+from enrollsight.llm.texts import id_and_text, text_slices, utf8
+from enrollsight.sources.workspace import saved
 
 #: What characters imitate; most imitations are digits and signs that look like the letter.
 IMITATED = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}

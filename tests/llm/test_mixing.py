@@ -4,8 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from enrollsight.llm.mixing import leaf_budgets, mix_documents
-
+from enrollsight.llm.mixing import leaf_budgets, mix_documents, seeded_order
 
 
 @pytest.fixture()
@@ -52,9 +51,31 @@ def test_passes_and_prefixes(documents, tree):
     assert found.columns == [*df.columns, "mix"]
     got = found.collect()
     total = sum(len((t or "").split()) for _, t, *_ in rows)
-    assert 0.8 * total - 100_000 < sum(r.mix.n_tokens for r in got) <= 0.8 * total + 1e-6
+    assert sum(r.mix.n_tokens for r in got) <= 0.8 * total + 1e-6
     times = collections.Counter((r.doc_id, r.mix.epoch) for r in got)
     assert all(n == 1 for (i, _), n in times.items() if i is not None) and {e for _, e in times} <= {0, 1}
     assert sorted(map(str, mix_documents(df.repartition(7), tree, budget_share=0.8).collect())) == sorted(map(str, got))
     assert sorted(r.doc_id or -1 for r in mix_documents(df, tree, 1.0, 1).collect() if r.text) == sorted(i or -1 for i, t, *_ in rows if t)
     assert mix_documents(df.filter("false"), tree).count() == 0
+
+
+def test_each_leaf_takes_a_prefix_of_its_seeded_order(documents, spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * rng.randint(1, 30), "en", rng.choice("ab")) for i in range(300)]
+    df = documents(rows).withColumns({"mix": F.lit("own"), "a.b": F.lit(1)})
+    weights, share = {("a",): 1, ("b",): 3}, 0.7
+    found = mix_documents(df, {"source": F.col("source")}, share, 2, weights, into="chosen")
+    assert found.columns == [*df.columns, "chosen"] and {r.mix for r in found.collect()} == {"own"}
+    total = {s: sum(t.count("w") for _, t, _, x in rows if x == s) for s in "ab"}
+    budget = slow_shares({s: 2 * n for s, n in total.items()}, {s: weights[s,] for s in total}, share * sum(total.values()))
+    wanted = set()
+    for s, left in budget.items():
+        for epoch in range(2):
+            order = {r.doc_id: r.o for r in df.filter(F.col("source") == s).select("doc_id", seeded_order(0, F.lit(epoch), F.xxhash64("text")).alias("o")).collect()}
+            for i, text, *_ in sorted((r for r in rows if r[3] == s), key=lambda r: order[r[0]]):
+                if (left := left - text.count("w")) < -1e-6:
+                    break
+                wanted.add((i, epoch))
+    assert {(r.doc_id, r.chosen.epoch) for r in found.collect()} == wanted
+    with pytest.raises(ValueError, match="mix"):
+        mix_documents(df, {"source": F.col("source")})

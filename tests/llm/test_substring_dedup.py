@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from enrollsight.llm.substring_dedup import remove_repeated_passages
+from enrollsight.llm.substring_dedup import block_entries, remove_repeated_passages
 
 
 def slow(rows, window):
@@ -48,3 +48,24 @@ def test_carries_columns_and_takes_empty_tables(documents):
     found = remove_repeated_passages(df, carried=("lang", "source"))
     assert {(r.doc_id, r.n_removed, r.carried.lang, r.carried.source) for r in found.collect()} == {(1, 0, None, "s"), (2, 20, "de", None)}
     assert remove_repeated_passages(df.filter("false")).count() == 0
+
+
+def test_a_passage_in_every_document_fills_no_group(spark):
+    passage = " ".join(f"common{k}" for k in range(60))
+    largest = []
+    for n in (400, 1600):
+        rows = spark.createDataFrame([(i, f"own{i} {passage} end{i}".encode()) for i in range(n)], "id long, text binary").repartition(4)
+        entries = block_entries(rows, 7, 8)
+        assert entries.filter("group < 0").count() == 4
+        meeting = entries.filter("group >= 0").withColumn("entries", F.octet_length("keys") / 4)
+        # Blocks that only one document has are spread evenly, so what they add follows the number of documents.
+        own = 12 * n
+        largest.append(meeting.groupBy("group").agg(F.sum("entries").alias("n")).agg(F.max("n")).first()[0] - own / 8)
+    assert max(largest) < 250
+
+
+def test_documents_without_ids_keep_what_they_share(documents):
+    rows = [(None, f"start{k} " + "same words again " * 9) for k in range(20)]
+    found = remove_repeated_passages(documents(rows)).collect()
+    assert {(r.doc_id, r.n_removed) for r in found} == {(None, 0)} and len(found) == 20
+    assert {r.n_removed > 20 for r in remove_repeated_passages(documents([*rows, (5, rows[0][1])])).collect() if r.doc_id is None} == {True}
