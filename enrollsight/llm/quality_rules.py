@@ -18,8 +18,10 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 #: Words in a window whose repetition within a text counts.
 WINDOW = 5
-#: Documents in the sample that orders the rules, at most.
-SAMPLE_ROWS = 500
+#: Documents in the sample that orders the rules, at most, and characters in each of them.
+SAMPLE_ROWS, SAMPLE_CHARACTERS = 500, 50_000
+#: Times that a rule is put to each document of the sample, so that it takes far longer than starting a job.
+REPEATS = 30
 
 #: What rejects a document, over its text and the columns of :func:`measure_texts`.
 RULES: Mapping[str, str] = {
@@ -64,20 +66,26 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def order_rules(docs: DataFrame, rules: Mapping[str, str] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """The rules' names, those with the most rejections per second on a sample first.
 
-    The sample is the table's first ``sample_rows`` rows, for which only as many
-    files are read as it takes.
+    The sample is the table's first ``sample_rows`` rows that aren't very long, for
+    which only as many files are read as it takes.  A rule's time is the shorter of
+    two runs, less that of a run without a rule.
     """
-    first = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").take(sample_rows)
+    short = docs.filter(F.coalesce(F.length("text"), F.lit(0)) <= SAMPLE_CHARACTERS)
+    first = short.select(F.col("doc_id").cast("long").alias("doc_id"), "text").take(sample_rows)
     sample = measure_texts(docs.sparkSession.createDataFrame(first, "doc_id long, text string").coalesce(1)).persist()
     rows = sample.count()
-
-    def run(condition: str) -> tuple[float, int]:
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(condition))).first()[0]
-        return time.perf_counter() - start, rejected
-
-    run("length(text) < 0")
-    idle = run("length(text) < 0")[0]
+    repeated = sample.withColumn("again", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+
+    def run(condition: str) -> tuple[float, float]:
+        seconds = []
+        for _ in range(2):
+            start = time.perf_counter()
+            rejected = repeated.agg(F.count_if(F.expr(condition))).first()[0]
+            seconds.append(time.perf_counter() - start)
+        return min(seconds), rejected / REPEATS
+
+    run("again < 0")
+    idle = run("again < 0")[0]
     worth = {name: (n + 0.5) / (rows + 1) / max(seconds - idle, 1e-3) for name, (seconds, n) in ((k, run(r)) for k, r in rules.items())}
     sample.unpersist()
     return sorted(rules, key=lambda name: -worth[name])

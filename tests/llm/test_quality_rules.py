@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from enrollsight.llm import quality_rules
 from enrollsight.llm.quality_rules import RULES, judge_documents, order_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -42,3 +43,12 @@ def test_order_covers_all_rules_and_empty_tables(documents):
     df = documents(made_rows())
     assert sorted(order_rules(df)) == sorted(RULES)
     assert judge_documents(df.filter("false")).count() == 0
+
+
+def test_a_slow_rule_moves_back(documents):
+    docs = documents([(i, f"word{i} " * 400) for i in range(200)])
+    slow = " + ".join(f"regexp_count(text, '(w|x)[a-z]*{k}+ ')" for k in range(12))
+    rules = {"slow": f"{slow} >= 0 AND doc_id % 2 = 0", "quick": "doc_id % 2 = 1", "useless": "doc_id < 0"}
+    order = quality_rules.order_rules(docs, rules)
+    assert order.index("quick") < order.index("slow")
+    assert quality_rules.order_rules(docs.filter("false"), rules)
