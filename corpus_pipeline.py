@@ -5,6 +5,10 @@
 tables, and returns a DataFrame; all but the last return the columns of
 ``documents``.  :func:`run` applies them, writing each result as Parquet before
 the next step reads it.
+
+Documents without text or words take part in every step like any other, and so do
+rows without an id.  Extra columns are kept, whatever their names.  An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -13,23 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsight.llm import bpe, mixing, queries, quality_classifier, simhash, substring_dedup
-from enrollsight.llm.texts import saved
+from enrollsight.llm.texts import free_name
 from enrollsight.sources.tables import read_table
+from enrollsight.sources.workspace import saved
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier scores 0.3 or more."""
+    """Documents that the quality classifier scores 0.3 or more.  Equal texts score alike, so repeated rows stay or go together."""
     model = quality_classifier.fit_quality(docs, queries.training_labels(spark, sf_dir, "quality"))
     return docs.filter(quality_classifier.quality_score(model) >= 0.3)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates: the one with the smallest id, and one row of it if it repeats.
+
+    Documents without any word, missing texts included, are duplicates of one another.
+    """
     return simhash.keep_first_of_group(docs, shingle_words=3, max_distance=3)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that an earlier one has; those with nothing left go."""
+    """Documents without the passages that one with a smaller id has; those with nothing left go.
+
+    Texts without a repeated passage stay as they are, missing and empty ones too.
+    """
     others = tuple(c for c in docs.columns if c not in ("doc_id", "n_chars"))
     found = substring_dedup.remove_repeated_passages(docs, window=13, carried=others)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("carried.text"))
@@ -39,12 +50,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A mix of domains, languages and sources by tempered weights; small sources may come twice."""
-    return mixing.mix_documents(docs, mixing.document_tree()).drop("mix")
+    """A mix of domains, languages and sources by tempered weights; documents of small sources may come twice."""
+    mix = free_name(docs, "mix")
+    return mixing.mix_documents(docs, mixing.document_tree(), into=mix).drop(mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with the text they decode to."""
+    """Token ids of every document, with the text they decode to; a missing text has no tokens."""
     return bpe.encode_documents(docs, queries.word_tokenizer())
 
 
