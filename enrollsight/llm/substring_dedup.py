@@ -76,9 +76,10 @@ def _pack(group: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> Iterator[dict
             yield {"group": int(group[start]), "owners": zlib.compress(runs.tobytes(), 1), "keys": keys[start:end].tobytes()}
 
 
-def _apart(rows: pa.RecordBatch, groups: int, entries: np.ndarray) -> np.ndarray:
-    """Group numbers for entries that needn't meet any other: one for all of these texts, below zero."""
-    return np.full(len(entries), -1 - zlib.crc32(str(rows.column("id")[0]).encode()) % groups)
+def _apart(rows: pa.RecordBatch, groups: int, packed: Iterator[dict]) -> Iterator[dict]:
+    """Send what needn't meet any other texts to one group for all of these, numbered below zero."""
+    own = -1 - zlib.crc32(str(rows.column("id")[0]).encode()) % groups
+    return (row | {"group": own} for row in packed)
 
 
 def _later(ids: np.ndarray, order: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -124,7 +125,7 @@ def block_entries(docs: DataFrame, block: int, groups: int) -> DataFrame:
             keys = (hashes.astype(np.uint32) & np.uint32(0xFFFFFFFE))
             group = (hashes >> np.uint64(32)).astype(np.int64) % groups
             shared = order[np.repeat(counts > 1, counts)]
-            packed = [*_pack(group[first], ids[first], keys[first] | indexed), *_pack(_apart(rows, groups, shared), ids[shared], keys[shared])]
+            packed = [*_pack(group[first], ids[first], keys[first] | indexed), *_apart(rows, groups, _pack(group[shared], ids[shared], keys[shared]))]
             yield pa.RecordBatch.from_pylist(packed, schema=_PACKED)
 
     return docs.select("id", "text").mapInArrow(spread, _PACKED_DDL)
@@ -165,7 +166,7 @@ def _with_earlier_windows(found: DataFrame, block: int, window: int, groups: int
             first = order[starts]
             late = _later(ids, order, starts, counts)
             group = (hashes >> np.uint64(32)).astype(np.int64) % groups
-            packed = [*_pack(group[first], ids[first], hashes[first]), *_pack(_apart(rows, groups, late), ids[late], hashes[late])]
+            packed = [*_pack(group[first], ids[first], hashes[first]), *_apart(rows, groups, _pack(group[late], ids[late], hashes[late]))]
             yield pa.RecordBatch.from_pylist(packed, schema=_PACKED)
 
     def compare(rows: pa.Table) -> pa.Table:
@@ -204,7 +205,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, carried: tuple[s
     than all others; ids from 2**63 - 2**40 on are taken for missing ones.
     """
     block = (window + 1) // 2
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), NO_ID + F.pmod(F.xxhash64("text"), F.lit(NO_IDS))).alias("id"), utf8("text").alias("text"),
+    # An id that is never NULL lets Spark shuffle the texts once for both joins below.
+    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), NO_ID + F.xxhash64("text").bitwiseAND(NO_IDS - 1)).alias("id"), utf8("text").alias("text"),
                        F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`") for c in carried]).alias("carried"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = 1 + size // GROUP_BYTES
