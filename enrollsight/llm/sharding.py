@@ -18,7 +18,7 @@ from enrollsight.llm.texts import free_name, utf8
 from enrollsight.sources.workspace import saved
 
 #: Rows in a bucket, about; buckets are numbered side by side.
-ROWS_IN_BUCKET = 1 << 14
+ROWS_IN_BUCKET = 1 << 11
 
 
 def permute(numbers: np.ndarray, size: int, seed: int, rounds: int = 6) -> np.ndarray:
@@ -61,7 +61,7 @@ def numbered(rows: DataFrame, key: list[str]) -> tuple[DataFrame, int]:
     before = F.sum("count").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select("bucket", F.coalesce(before, F.lit(0)).alias("offset"))
     within = F.row_number().over(Window.partitionBy("bucket").orderBy(*key)) - 1
-    found = keyed.withColumn("within", within).join(F.broadcast(offsets), "bucket")
+    found = keyed.withColumn("within", within).join(offsets, "bucket")
     return found.select(*rows.columns, (F.col("offset") + F.col("within")).alias("row_number")), size
 
 
