@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from enrollsight.functions.ratings import (
     RATING_COLUMNS,
@@ -19,14 +20,18 @@ from enrollsight.functions.ratings import (
     utc_year,
 )
 from enrollsight.operators import ratings as R
-from enrollsight.schema import STAR_VALUES
+from enrollsight.schema import RATINGS_SCHEMA, STAR_VALUES
 from enrollsight.sources.reports import publish
 from enrollsight.sources.tables import load_movies, load_ratings
-from enrollsight.sources.versions import append_rows, read_appended, replace_table
+from enrollsight.sources.versions import append_rows, current_number, read_appended, read_current, replace_table
 from enrollsight.sources.workspace import fresh_dir
 
 #: Join keys that one film's users are spread over.
 SALTS = 16
+#: Seconds in a quarter of the versions table, 90 days.
+QUARTER = 90 * 86_400
+#: Columns of the versions table.
+VERSIONS_SCHEMA = T.StructType([*RATINGS_SCHEMA.fields, T.StructField("quarter", T.LongType())])
 
 # ---------------------------------------------------------------- ingest
 
@@ -47,39 +52,55 @@ def ingest_ratings(spark: SparkSession, location: str | None, clean_path: str |
     return replace_table(R.clean_ratings(raw), clean_path or f"{base}/clean")
 
 
-def latest_ratings(versions: DataFrame) -> DataFrame:
+def latest_ratings(versions: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per (userId, movieId) of a versions table: the rating of the newest row
     (highest rating on a time tie) and the number of distinct valid rows of the pair.
 
-    Both are aggregates combined per task (a maximum of (rated_at, rating) and a
-    count), so a pair with very many versions costs one partial row per task.
+    ``known`` is such a result for other rows, to which these are added.  All values
+    are aggregates combined per task (a maximum of (rated_at, rating) and a sum), so a
+    pair with very many versions costs one partial row per task.
     """
+    rows = versions.select(*RATING_COLUMNS, F.lit(1).cast("long").alias("versions"))
     latest = F.max(F.struct(F.col("rated_at"), F.col("rating")))
-    out = versions.groupBy("userId", "movieId").agg(latest.alias("_l"), F.count(F.lit(1)).alias("versions"))
+    out = (rows if known is None else rows.unionByName(known)).groupBy("userId", "movieId").agg(latest.alias("_l"), F.sum("versions").alias("versions"))
     return out.select(
         "userId", "movieId", F.col("_l.rating").alias("rating"), F.col("_l.rated_at").alias("rated_at"), "versions"
     )
 
 
 def new_versions(table: DataFrame | None, arriving: DataFrame) -> DataFrame:
-    """The distinct valid ratings among ``arriving`` that the versions table doesn't hold yet.
+    """The distinct valid ratings among ``arriving`` that the versions table doesn't hold yet, with their quarter.
 
     Adding them makes the table a set union, so merging the same rows again, or
     in any order or batches, gives the same table; the current rating of a pair
     is read from it with :func:`latest_ratings`, so a late row never replaces a
-    newer one.
+    newer one.  Only stored quarters in which some arriving row was given are read.
     """
-    rows = arriving.filter(is_fully_valid()).select(*RATING_COLUMNS).distinct()
-    return rows if table is None else rows.join(table, RATING_COLUMNS, "left_anti")
+    quarter = F.floor(F.unix_seconds("rated_at") / QUARTER).alias("quarter")
+    rows = arriving.filter(is_fully_valid()).select(*RATING_COLUMNS, quarter)
+    if table is None:
+        return rows.distinct()
+    # The calendar bounds this list, however many ratings arrive.
+    quarters = [r.quarter for r in rows.select("quarter").distinct().collect()]
+    return rows.distinct().join(table.filter(F.col("quarter").isin(quarters)), rows.columns, "left_anti")
 
 
 def latest_rating_per_user_movie(spark: SparkSession, location: str | None,
                                  path: str | None = None) -> DataFrame:
-    """Add the ratings to the versions table under ``path``, replace the latest-rating table
-    beside it and return that.  Only ratings that are new are written to the versions table."""
+    """Add the ratings to the versions table under ``path``, merge the new ones into the
+    latest-rating table beside it and return that.
+
+    Each state of the latest-rating table has the number of the last batch of versions
+    it holds, so after a stop between the two writes the next run merges what is missing.
+    """
     base = path or fresh_dir(spark, "latest_ratings")
-    new = new_versions(read_appended(spark, f"{base}/versions"), load_ratings(spark, location))
-    return replace_table(latest_ratings(append_rows(new, f"{base}/versions")), f"{base}/latest")
+    versions, latest = f"{base}/versions", f"{base}/latest"
+    new = new_versions(read_appended(spark, versions, VERSIONS_SCHEMA), load_ratings(spark, location))
+    append_rows(new.hint("rebalance", F.col("quarter")), versions, by="quarter")
+    merged = current_number(spark, latest)
+    missing = read_appended(spark, versions, VERSIONS_SCHEMA, after=merged)
+    known = read_current(spark, latest) if merged else None
+    return replace_table(latest_ratings(missing, known), latest, current_number(spark, versions))
 
 
 # ---------------------------------------------------------------- film and user statistics

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 LOG_SCHEMA = "number long, folder string"
 
@@ -44,28 +45,35 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def _write_folder(df: DataFrame, path: str) -> str:
+def current_number(spark: SparkSession, path: str) -> int:
+    """Number of the newest complete version of the table at ``path``; 0 if there is none."""
+    return max((r.number for r in recorded(spark, f"{path}/log", LOG_SCHEMA)), default=0)
+
+
+def _write_folder(df: DataFrame, path: str, number: int | None = None, by: str | None = None) -> str:
     """Write ``df`` to a new folder of the table at ``path`` and log it once it is whole."""
     spark = df.sparkSession
-    folder = f"version-{uuid.uuid4().hex}"
-    df.write.parquet(f"{path}/{folder}")
-    numbers = [r.number for r in recorded(spark, f"{path}/log", LOG_SCHEMA)]
-    record(spark, f"{path}/log", LOG_SCHEMA, [(max(numbers, default=0) + 1, folder)])
+    folder = f"version={uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{folder}", partitionBy=by)
+    number = number or current_number(spark, path) + 1
+    record(spark, f"{path}/log", LOG_SCHEMA, [(number, folder)])
     return f"{path}/{folder}"
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Make ``df`` the newest version of the table at ``path`` and return it read back."""
-    return df.sparkSession.read.parquet(_write_folder(df, path))
+def replace_table(df: DataFrame, path: str, number: int | None = None) -> DataFrame:
+    """Make ``df`` the newest version of the table at ``path`` and return it read back.
+
+    ``number`` must exceed those of all versions before it; by default it is the next one.
+    """
+    return df.sparkSession.read.parquet(_write_folder(df, path, number))
 
 
-def read_appended(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows of the table that :func:`append_rows` fills at ``path``; None if there is no such table yet."""
-    folders = [f"{path}/{r.folder}" for r in recorded(spark, f"{path}/log", LOG_SCHEMA)]
-    return spark.read.parquet(*folders) if folders else None
+def read_appended(spark: SparkSession, path: str, schema: StructType, after: int = 0) -> DataFrame | None:
+    """Rows of all batches numbered above ``after`` that :func:`append_rows` put at ``path``; None if there is none."""
+    folders = [f"{path}/{r.folder}" for r in recorded(spark, f"{path}/log", LOG_SCHEMA) if r.number > after]
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names) if folders else None
 
 
-def append_rows(df: DataFrame, path: str) -> DataFrame:
-    """Add the rows of ``df`` to the table at ``path``, all or none, and return the whole table."""
-    _write_folder(df, path)
-    return read_appended(df.sparkSession, path)
+def append_rows(df: DataFrame, path: str, by: str | None = None) -> None:
+    """Add the rows of ``df`` to the table at ``path`` as its next batch, all or none, in a subfolder for each value of ``by``."""
+    _write_folder(df, path, by=by)

@@ -134,10 +134,37 @@ def test_latest_rating_merge_is_idempotent_and_order_free(spark, scratch):
         for part in order:
             got = rating_jobs.latest_rating_per_user_movie(spark, f"{scratch}/{part}", path=path)
         assert_same_rows(got.collect(), expected)
-        versions = read_appended(spark, f"{path}/versions").count()
+        versions = read_appended(spark, f"{path}/versions", rating_jobs.VERSIONS_SCHEMA).count()
         again = rating_jobs.latest_rating_per_user_movie(spark, location, path=path)
         assert_same_rows(again.collect(), expected)
-        assert read_appended(spark, f"{path}/versions").count() == versions
+        assert read_appended(spark, f"{path}/versions", rating_jobs.VERSIONS_SCHEMA).count() == versions
+
+
+def test_latest_rating_merge_recovers_from_a_stop_between_its_writes(spark, scratch, monkeypatch):
+    parts = spark.read.parquet(f"{data_dir('odd')}/ratings.parquet").randomSplit([0.4, 0.3, 0.3], seed=5)
+    for name, part in zip("abc", parts):
+        part.write.parquet(f"{scratch}/{name}/ratings.parquet")
+    merge = lambda name: rating_jobs.latest_rating_per_user_movie(spark, f"{scratch}/{name}", path=f"{scratch}/kept")
+    merge("a")
+
+    def stops(*_):
+        raise KeyboardInterrupt("stopped after the new versions were stored")
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(rating_jobs, "replace_table", stops)
+        merge("b")
+    expected = duck(data_dir("odd")).execute(reference_sql("latest_rating_per_user_movie")).fetchall()
+    assert_same_rows(merge("c").collect(), expected)
+
+
+def test_arriving_ratings_meet_only_stored_ones_of_their_quarters(spark, scratch):
+    ratings = spark.read.parquet(f"{data_dir('sf0.001')}/ratings.parquet")
+    rating_jobs.latest_rating_per_user_movie(spark, data_dir("sf0.001"), path=scratch)
+    stored = read_appended(spark, f"{scratch}/versions", rating_jobs.VERSIONS_SCHEMA)
+    month = ratings.filter("date_format(rated_at, 'yyyy-MM') = '2020-02'")
+    assert month.count() and rating_jobs.new_versions(stored, month).count() == 0
+    scans = rating_jobs.new_versions(stored, month)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(quarter" in scans or "PartitionFilters: [(quarter" in scans
 
 
 def test_score_auc_comparison_naive_bayes_row_is_exact(spark):
