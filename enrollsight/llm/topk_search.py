@@ -3,9 +3,9 @@
 Vectors travel in tiles of a few thousand.  Queries and table are each cut into
 blocks of tiles, and every pair of blocks meets in a group of its own, however
 large either side is.  There every query tile meets every tile of the table: one
-matrix product, from which each query keeps its best ``k``.  The
-short lists are merged in two levels, first within groups of tiles and then
-over all of them, so no task sees all lists of a query at once.
+matrix product, from which each query keeps its best ``k``.  The short lists are
+merged in three levels, first within a block as they arise, then within groups of
+blocks and last over all of them, so no task sees all lists of a query at once.
 """
 
 from __future__ import annotations
@@ -17,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Groups in which the tiles' lists are merged before the last merge.
+#: Groups in which the blocks' lists are merged before the last merge.
 MERGE_GROUPS = 32
 #: Vectors in a tile at most.
 TILE = 4096
 #: Vectors in a block, about.  Each vector is sent once for every block of the other side.
-BLOCK = 1 << 15
+BLOCK = 1 << 17
 
 
 def _tiles(vectors: DataFrame) -> DataFrame:
     """Pack ``id, vector`` rows of equal length into tiles ``ids, matrix, width``.
 
-    Rows are sorted first, so a task that is repeated makes the same tiles.
+    Rows are sorted first, so a task that is repeated makes the same tiles.  A
+    matrix takes the shortest integers that hold its values.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,11 +41,44 @@ def _tiles(vectors: DataFrame) -> DataFrame:
                 rows = np.flatnonzero(widths == width)
                 for part in np.array_split(rows, -(-len(rows) // TILE)):
                     matrix = values[starts[part][:, None] + np.arange(width)]
+                    low, high = matrix.min(initial=0), matrix.max(initial=0)
+                    matrix = matrix.astype(next(t for t in (np.int8, np.int16, np.int32, np.int64) if np.iinfo(t).min <= low and high <= np.iinfo(t).max))
                     yield pa.RecordBatch.from_pydict({"ids": [ids[part].tobytes()], "matrix": [matrix.tobytes()], "width": pa.array([width], pa.int32())})
 
     return vectors.sortWithinPartitions("id", "vector").mapInArrow(pack, "ids binary, matrix binary, width int")
 
 
+def _matrix(packed: bytes, rows: int, width: int) -> np.ndarray:
+    """A tile's matrix; the space that it takes tells its type."""
+    size = len(packed) // (rows * width) if width else 8
+    return np.frombuffer(packed, f"i{size}").reshape(rows, width)
+
+
+def _first(k: int, at: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The ``k`` highest scores of each query row ``at``, ties to the smaller id."""
+    order = np.lexsort((ids, -scores, at))
+    at = at[order]
+    kept = np.arange(len(at)) - np.searchsorted(at, at) < k
+    return at[kept], ids[order][kept], scores[order][kept]
+
+
+def _matches(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, m: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Query rows with the ids and scores of their ``k`` best matches in ``m``, for 256 queries at a time."""
+    # Floats hold these sums exactly below 2**53 and multiply far faster.
+    largest = float(np.abs(q.astype(float)).max(initial=0)) * float(np.abs(m.astype(float)).max(initial=0)) * q.shape[1]
+    exact = np.float64 if largest < 2 ** 53 else np.int64
+    m = m.astype(exact).T
+    for start in range(0, len(q), 256):
+        scores = (q[start:start + 256].astype(exact) @ m).astype(np.int64)
+        low = np.iinfo(np.int64).min
+        scores[q_ids[start:start + 256, None] == ids] = low
+        kept = min(k, len(ids))
+        least = np.partition(scores, len(ids) - kept, axis=1)[:, len(ids) - kept]
+        # Ties with the last place stay in until the ids have decided.
+        at, col = np.nonzero((scores >= least[:, None]) & (scores > low))
+        yield _first(k, at + start, ids[col], scores[at, col])
+
+
 def _best(lists: DataFrame, k: int, *by: str) -> DataFrame:
     order = Window.partitionBy(*by).orderBy(F.desc("score"), "vec_id")
     return lists.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
@@ -70,35 +104,28 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
     asked = _tiles(queries).select(F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"), "width",
                                    own_block[0].alias("q_block"), every_block[1].alias("block"))
     table = _tiles(usable).select("ids", "matrix", "width", every_block[0].alias("q_block"), own_block[1].alias("block"),
-                                  F.pmod(F.xxhash64("ids"), F.lit(MERGE_GROUPS)).cast("int").alias("merge_group"))
+                                  F.pmod(own_block[1], F.lit(MERGE_GROUPS)).alias("merge_group"))
     pairs = asked.join(table, ["q_block", "block", "width"]).drop("q_block", "block")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def answers() -> Iterator[pa.RecordBatch]:
+            for at, ids, scores in best:
+                yield pa.RecordBatch.from_pydict({"query_id": np.frombuffer(tile[0], np.int64)[at], "vec_id": ids, "score": scores,
+                                                  "merge_group": pa.array([tile[2]] * len(at), pa.int32())})
+
+        # The join puts the matches of a query tile one after another, so most of their lists merge here.
+        tile, best = None, []
         for batch in batches:
             for row in range(batch.num_rows):
                 value = lambda name: batch.column(name)[row].as_py()
-                width = value("width")
-                q_ids, ids = np.frombuffer(value("q_ids"), np.int64), np.frombuffer(value("ids"), np.int64)
-                q, m = (np.frombuffer(value(x), np.int64).reshape(-1, width) for x in ("q_matrix", "matrix"))
-                # Floats hold these sums exactly below 2**53 and multiply far faster.
-                largest = float(np.abs(q.astype(float)).max(initial=0)) * float(np.abs(m.astype(float)).max(initial=0)) * width
-                exact = np.float64 if largest < 2 ** 53 else np.int64
-                m = m.astype(exact).T
-                for start in range(0, len(q), 256):
-                    own = q_ids[start:start + 256]
-                    scores = (q[start:start + 256].astype(exact) @ m).astype(np.int64)
-                    low = np.iinfo(np.int64).min
-                    scores[own[:, None] == ids] = low
-                    kept = min(k, len(ids))
-                    least = np.partition(scores, len(ids) - kept, axis=1)[:, len(ids) - kept]
-                    # Ties with the last place stay in until the ids have decided.
-                    at, col = np.nonzero((scores >= least[:, None]) & (scores > low))
-                    order = np.lexsort((ids[col], -scores[at, col], at))
-                    at, col = at[order], col[order]
-                    place = np.arange(len(at)) - np.searchsorted(at, at)
-                    at, col = at[place < k], col[place < k]
-                    yield pa.RecordBatch.from_pydict({"query_id": own[at], "vec_id": ids[col], "score": scores[at, col],
-                                                      "merge_group": pa.array([value("merge_group")] * len(at), pa.int32())})
+                arriving = value("q_ids"), value("q_matrix"), value("merge_group")
+                if arriving != tile:
+                    yield from answers()
+                    tile, best = arriving, []
+                q_ids, ids = np.frombuffer(tile[0], np.int64), np.frombuffer(value("ids"), np.int64)
+                q, m = _matrix(tile[1], len(q_ids), value("width")), _matrix(value("matrix"), len(ids), value("width"))
+                best = [_first(k, *map(np.concatenate, zip(*best, *_matches(q_ids, q, ids, m, k))))]
+        yield from answers()
 
     lists = pairs.mapInArrow(multiply, "query_id long, vec_id long, score long, merge_group int")
     merged = _best(_best(lists, k, "query_id", "merge_group"), k, "query_id")
