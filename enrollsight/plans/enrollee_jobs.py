@@ -34,6 +34,7 @@ from enrollsight.operators.metrics import (
 )
 from enrollsight.operators.naive_bayes import class_sum_aggs, fit_naive_bayes, model_from_sums
 from enrollsight.operators.ranking import with_rank
+from enrollsight.operators.segments import telling_segments
 from enrollsight.operators.tree import fit_tree, fit_trees, split_nodes, tree_summary_frame
 from enrollsight.plans.enrollees import (
     COMPARISON_TREE,
@@ -48,7 +49,7 @@ from enrollsight.plans.enrollees import (
     split_frame,
 )
 from enrollsight.plans.scoring import resume_score
-from enrollsight.schema import FEATURES, ID, LABEL
+from enrollsight.schema import CODED_FEATURES, FEATURES, ID, LABEL
 from enrollsight.sources.predictions import read_predictions_csv, write_predictions_csv
 from enrollsight.sources.tables import load_scoring, load_training, require_not_null
 from enrollsight.sources.workspace import fresh_dir
@@ -174,6 +175,17 @@ def approx_distinct_feature_values(spark: SparkSession, location: str | None) ->
     return profile.approx_distinct(load_training(spark, location))
 
 
+def job_seeker_segments(spark: SparkSession, location: str | None, max_attributes: int = 3, min_share: float = 0.02) -> DataFrame:
+    """conditions, enrollees, job_seekers, rate, lift: groups that look for a new job clearly more often than others.
+
+    A group is told by up to ``max_attributes`` attribute values and holds at least
+    ``min_share`` of the labelled enrollees, each counted once.
+    """
+    people = load_training(spark, location).dropDuplicates([ID])
+    found = telling_segments(people, CODED_FEATURES, F.col(LABEL) == 1, max_attributes, min_share, z=3.0)
+    return found.withColumnsRenamed({"rows": "enrollees", "hits": "job_seekers"})
+
+
 # ---------------------------------------------------------------- single models
 
 
