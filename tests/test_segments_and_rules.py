@@ -62,7 +62,7 @@ def test_segments_find_a_planted_pair_and_nothing_in_odd_tables(spark):
 
 def test_association_rules_match_counting_all_sets(spark, scratch):
     rng = random.Random(3)
-    liked = {u: {f for f in range(1, 9) if rng.random() < (0.8 if f % 3 == u % 3 else 0.2)} for u in range(60)}
+    liked = {u: {f for f in range(1, 9) if rng.random() < (0.9 if f % 3 == u % 3 else 0.3)} for u in range(60)}
     rows = [(u, f, 4.5 if f in films else 2.0, "2020-01-01 00:00:00") for u, films in liked.items() for f in range(1, 9)]
     rows += rows[:50] + [(1, 99, 5.0, "2020-01-01 00:00:00"), (2, None, 5.0, "2020-01-01 00:00:00")]
     ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double, at string").withColumn("rated_at", F.col("at").cast("timestamp")).drop("at")
@@ -77,7 +77,7 @@ def test_association_rules_match_counting_all_sets(spark, scratch):
             if rest and n >= 0.125 * len(lists) and n >= 0.451 * users[rest]:
                 wanted[rest, film] = n / len(lists), n / users[rest], n / users[rest] * len(lists) / users[film,]
     found = {(tuple(r.liked), r.also_liked): tuple(r)[2:] for r in taste_jobs.film_association_rules(spark, scratch, 0.125, 0.451).collect()}
-    assert len(wanted) > 20 and set(found) == set(wanted)
+    assert max(len(films) for films, _ in wanted) > 2 and set(found) == set(wanted)
     assert all(found[rule] == pytest.approx(wanted[rule]) for rule in wanted)
 
 
