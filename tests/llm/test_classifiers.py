@@ -77,3 +77,49 @@ def test_nothing_to_learn_from(documents, spark):
     none = df.filter("false")
     assert none.select(quality.quality_score(quality.fit_quality(none, labels))).count() == 0
     assert none.select(toxicity.toxicity_score(toxicity.fit_toxicity(none, labels))).count() == 0
+
+
+def readings(piece, at, text, state, cost, model):
+    """Every way to read ``piece`` from ``at`` on, with its cost."""
+    if at == len(piece):
+        yield cost - model[*state, toxicity.EDGE], text
+        return
+    char = piece[at]
+    if at and char == piece[at - 1] and char.isalpha():
+        run = char * 3 in piece[max(at - 2, 0):at + 3]
+        yield from readings(piece, at + 1, text, state, cost + (toxicity.REPETITION if run else toxicity.DOUBLING), model)
+    for letter in char + toxicity.IMITATED.get(char, ""):
+        symbol = ord(letter) - 97 if letter.isalpha() else toxicity.EDGE
+        change = toxicity.SUBSTITUTION if letter != char else toxicity.UNREAD if char in toxicity.IMITATED else 0
+        yield from readings(piece, at + 1, text + letter, (state[1], symbol), cost + change - model[*state, symbol], model)
+
+
+def test_restored_words_are_the_likeliest_of_all_readings():
+    rng = np.random.default_rng(5)
+    changed = 0
+    for _ in range(150):
+        model = np.log(rng.dirichlet(np.full(toxicity.SYMBOLS, 0.3), (toxicity.SYMBOLS, toxicity.SYMBOLS)) + 1e-9)
+        piece = "".join(rng.choice(list("aabilos015$!|"), rng.integers(1, 9)))
+        piece += piece[-1] * rng.integers(0, 3)
+        wanted = min(readings(piece, 0, "", (toxicity.EDGE, toxicity.EDGE), 0.0, model))[1]
+        assert toxicity.restore(piece, model) == wanted
+        changed += wanted != piece
+    assert changed > 50
+
+
+def test_quality_weights_solve_the_ridge_problem(documents, spark):
+    rng = random.Random(6)
+    texts = {i: prose(rng, rng.randint(5, 90)).replace(" ", " | " if i % 3 == 0 and rng.random() < 0.7 else " ") for i in range(400)}
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in texts], "doc_id long, label int")
+    model = quality.fit_quality(documents(texts.items()), labels)
+    fitted = [r.doc_id for r in labels.filter("pmod(xxhash64(doc_id), 5) <> 0").collect()]
+    statistics = quality.text_statistics([texts[i].encode() for i in fitted])
+    x, y = model.features(statistics), np.array([i % 3 > 0 for i in fitted], float)
+    penalty = np.sqrt(quality.RIDGE * len(texts) / quality.FEATURES) * np.eye(x.shape[1])
+    wanted = np.linalg.lstsq(np.vstack([x, penalty]), np.append(y, np.zeros(len(penalty))), rcond=None)[0]
+    assert np.allclose(model.weights, wanted, atol=1e-6)
+    scaled = (statistics - model.mean) / model.spread
+    distances = ((scaled[:, None] - scaled) ** 2).sum(2)
+    near = (np.abs(scaled) < 6).all(1)
+    kernel = np.exp(-distances / (2 * scaled.shape[1]))[near][:, near]
+    assert np.abs(x[near, :-1] @ x[near, :-1].T - kernel).mean() < 0.1

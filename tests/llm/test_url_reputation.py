@@ -1,5 +1,8 @@
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from enrollsight.llm import url_reputation
 from enrollsight.llm.url_reputation import UrlRule, host_reputation, judge_pages, registered_domain
 
 RULES = [UrlRule("allow", "com", "/"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/"), UrlRule("block", "net", "/es/")]
@@ -45,3 +48,26 @@ def test_registered_domains(spark):
     hosts = ["a.b.example.co.uk", "example.com", "x.example.com", "localhost", "", "a.co.com"]
     df = spark.createDataFrame([(h,) for h in hosts], "host string").select(registered_domain(F.col("host")))
     assert [r[0] for r in df.collect()] == ["example.co.uk", "example.com", "example.com", "localhost", "", "co.com"]
+
+
+def test_posteriors_match_a_hand_computation(spark, monkeypatch):
+    monkeypatch.setattr(url_reputation, "prior_strength", lambda members: 4.0)
+    rows = [("a.x.org", True)] * 9 + [("a.x.org", False)] + [("b.x.org", False)] * 2 + [("y.org", False)] * 7 + [("z.com", None)]
+    found = {r.host: r for r in host_reputation(spark.createDataFrame(rows, "host string, is_bad boolean")).collect()}
+    overall = 9.5 / 20
+    org = (4 * overall + 9) / (4 + 19)
+    x = (4 * org + 9) / (4 + 12)
+    wanted = {"a.x.org": (4 * x + 9) / 14, "b.x.org": 4 * x / 6, "y.org": 4 * (4 * org / 11) / 11, "z.com": overall}
+    assert {h: r.bad_share for h, r in found.items()} == pytest.approx(wanted)
+    share = wanted["a.x.org"]
+    assert found["a.x.org"].bad_at_least == pytest.approx(share - 1.64 * (share * (1 - share) / 15) ** 0.5)
+    assert found["a.x.org"].blocked and not found["b.x.org"].blocked
+
+
+def test_prior_strength_is_recovered_from_drawn_hosts(spark):
+    rng = np.random.default_rng(4)
+    for strength in (5, 40):
+        pages = rng.integers(20, 200, 2000)
+        bad = rng.binomial(pages, rng.beta(0.3 * strength, 0.7 * strength, 2000))
+        members = spark.createDataFrame([*zip(pages.tolist(), bad.tolist()), (0, 0)], "labelled long, bad long")
+        assert url_reputation.prior_strength(members) == pytest.approx(strength, rel=0.15)
