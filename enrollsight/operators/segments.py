@@ -18,6 +18,7 @@ def _condition(attribute: str) -> Column:
 
 def _lower_bound(hits: Column, rows: Column, z: float) -> Column:
     """Wilson's lower bound of a share, ``z`` standard errors below it."""
+    rows = rows.cast("double")  # the square of a count may not fit 64 bits
     share = hits / rows
     return (share + z * z / (2 * rows) - z * F.sqrt(share * (1 - share) / rows + z * z / (4 * rows * rows))) / (1 + z * z / rows)
 
@@ -50,7 +51,8 @@ def telling_segments(rows: DataFrame, attributes: list[str], hit: Column, max_at
     wider = segments.filter(F.size(conditions) > 0).select("conditions", "rows", "hits", subset.alias("subset")).withColumn(
         "wider", F.expr("filter(conditions, (c, i) -> getbit(subset, i) = 1)"))
     known = segments.select(F.col("conditions").alias("wider"), F.col("rows").alias("wider_rows"), F.col("hits").alias("wider_hits"))
-    beaten = wider.join(known, "wider").filter(F.col("hits") * F.col("wider_rows") <= F.col("wider_hits") * F.col("rows")).select("conditions")
+    whole = lambda name: F.col(name).cast("decimal(19,0)")  # products stay exact
+    beaten = wider.join(known, "wider").filter(whole("hits") * whole("wider_rows") <= whole("wider_hits") * whole("rows")).select("conditions")
     rate = F.col("hits") / F.col("rows")
     return segments.filter((F.size(conditions) > 0) & (_lower_bound(F.col("hits"), F.col("rows"), z) > overall)).join(
         beaten, "conditions", "left_anti").select("conditions", "rows", "hits", rate.alias("rate"), F.try_divide(rate, F.lit(overall)).alias("lift"))

@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from enrollsight.operators.segments import telling_segments
+from enrollsight.operators.segments import _lower_bound, telling_segments
 from enrollsight.plans import enrollee_jobs, taste_jobs
 from enrollsight.schema import CODED_FEATURES
 
@@ -60,6 +60,11 @@ def test_segments_find_a_planted_pair_and_nothing_in_odd_tables(spark):
     assert not find(df.limit(0)) and not find(df.withColumn("hit", F.lit(False))) and not find(df.withColumn("hit", F.lit(None).cast("boolean")))
 
 
+def test_lower_bound_of_very_many_rows(spark):
+    found = spark.range(1).select(_lower_bound(F.col("id") + 2 ** 40, F.col("id") + 2 ** 42, 3.0)).first()[0]
+    assert 0.2499 < found < 0.25
+
+
 def test_association_rules_match_counting_all_sets(spark, scratch):
     rng = random.Random(3)
     liked = {u: {f for f in range(1, 9) if rng.random() < (0.9 if f % 3 == u % 3 else 0.3)} for u in range(60)}
