@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from enrollsight.functions.ratings import (
     RATING_COLUMNS,
+    genre_items,
     is_fully_valid,
     utc_month,
     utc_year,
@@ -319,13 +320,15 @@ def genre_audience(spark: SparkSession, location: str | None) -> DataFrame:
     genre join then sees pairs, and the distinct counts per genre start from
     (genre, user) and (genre, film) keys, which spread even the largest genre.
     The join deals each film's users to ``SALTS`` keys, so the hottest film
-    doesn't meet in one task.
+    doesn't meet in one task.  It shuffles both sides: the films times their keys
+    are too many to send to every executor.
     """
     clean = R.clean_ratings(load_ratings(spark, location))
     pairs = clean.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
     pairs = pairs.withColumn("_salt", F.pmod(F.xxhash64("userId"), F.lit(SALTS)).cast("int"))
-    genres = R.genre_pairs(load_movies(spark, location)).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    rows = pairs.join(genres, ["movieId", "_salt"])
+    films = load_movies(spark, location).select("movieId", genre_items("genres").alias("items"))
+    films = films.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    rows = pairs.join(films.hint("merge"), ["movieId", "_salt"]).withColumn("genre", F.explode("items"))
     out = rows.groupBy("genre").agg(
         F.count_distinct("userId").alias("n_users"),
         F.count_distinct("movieId").alias("n_movies"),

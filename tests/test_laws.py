@@ -106,6 +106,11 @@ def test_genre_report_matches_the_rollup_subtotals(spark, scratch):
     assert all(r.genres and r.genres == r.genres.strip() for r in report)
 
 
+def test_genre_audience_shuffles_films_with_their_join_keys(spark, capsys):
+    rating_jobs.genre_audience(spark, data_dir("sf0.001")).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_salted_top_k_equals_a_plain_ranking(spark):
     from pyspark.sql import Window
 
