@@ -52,6 +52,11 @@ def test_near_names_match_comparing_all(spark):
     assert found == {(i, j) for (i, y, a), (j, z, b) in itertools.combinations(rows, 2) if y == z and 10 * edits(a, b) <= max(len(a), len(b))}
 
 
+def test_pieces_of_names_are_never_sent_whole_to_every_executor(spark, capsys):
+    near_names(spark.createDataFrame([(1, 1999, "a long enough name")], "id long, year int, name string")).explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "Broadcast" not in plan
+
+
 def test_duplicate_films_form_groups(spark, scratch):
     titles = {9: " The Long Goodbye Again (1999)", 4: "the long goodbye again  (1999) ", 7: "The Long Goodbye Agaim (1999)", 8: "The Long Goodbye Again (2000)", 1: "Up", 2: "UP ", 3: "Us", 5: "", 6: " "}
     spark.createDataFrame([(i, t, "x") for i, t in titles.items()], "movieId long, title string, genres string").write.parquet(f"{scratch}/movies.parquet")
