@@ -25,14 +25,16 @@ from enrollsight.sources.workspace import fresh_dir
 SCORES_A_BUCKET = 100_000
 
 
-def confusion_aggs(label: str = "label", prediction: str = "prediction") -> list[Column]:
+def confusion_aggs(label: str = "label", prediction: str = "prediction", weight: str | None = None) -> list[Column]:
+    """n, tp, fp, fn, tn; a row counts ``weight`` times."""
     y, p = F.col(label), F.col(prediction)
+    rows = F.count_if if weight is None else lambda found: F.sum(F.when(found, F.col(weight)).otherwise(0))
     return [
-        F.count(F.lit(1)).alias("n"),
-        F.count_if((p == 1) & (y == 1)).alias("tp"),
-        F.count_if((p == 1) & (y == 0)).alias("fp"),
-        F.count_if((p == 0) & (y == 1)).alias("fn"),
-        F.count_if((p == 0) & (y == 0)).alias("tn"),
+        rows(F.lit(True)).alias("n"),
+        rows((p == 1) & (y == 1)).alias("tp"),
+        rows((p == 1) & (y == 0)).alias("fp"),
+        rows((p == 0) & (y == 1)).alias("fn"),
+        rows((p == 0) & (y == 0)).alias("tn"),
     ]
 
 

@@ -9,15 +9,18 @@ model's JVM ``transform``, with no Python in the row path.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from enrollsight.functions.features import feature_array
+from enrollsight.functions.features import feature_array, filled
 from enrollsight.schema import FEATURES, LABEL
+from enrollsight.sources.workspace import saved
 
 _VEC = "_features_vec"
 
@@ -68,33 +71,81 @@ def fit_tree(train: DataFrame, max_depth: int, max_bins: int, seed: int = 0,
 
 
 def fit_trees(train: DataFrame, max_depth: int, max_bins: int, runs: int, seed: int = 0,
-              label: str = LABEL, features: list[str] = FEATURES) -> list[TreeModel]:
+              label: str = LABEL, features: list[str] = FEATURES, weight: str = "") -> list[TreeModel]:
     """Fit the same tree ``runs`` times, each on all rows and all features.
 
     The fits run as one forest without resampling, so every pass over the rows
-    serves the same level of all trees.
+    serves the same level of all trees.  A row counts ``weight`` times.
     """
     est = RandomForestClassifier(featuresCol=_VEC, labelCol=label, impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed,
-                                 numTrees=runs, bootstrap=False, subsamplingRate=1.0, featureSubsetStrategy="all")
+                                 numTrees=runs, bootstrap=False, subsamplingRate=1.0, featureSubsetStrategy="all", weightCol=weight)
     trees = est.fit(with_vector(train, features)).trees
     for tree in trees:
         tree.setFeaturesCol(_VEC).setPredictionCol("_tree_prediction").setProbabilityCol("_tree_probability").setRawPredictionCol("_tree_raw")
     return [TreeModel(tree, list(features), max_depth, max_bins) for tree in trees]
 
 
+def predict_each(models: list[TreeModel], rows: DataFrame) -> DataFrame:
+    """``rows`` with a column ``predictions``: what each of several trees over the same features predicts."""
+    names = [f"_prediction_{i}" for i in range(len(models))]
+    out = with_vector(rows, models[0].features)
+    for name, m in zip(names, models):
+        out = m.model.copy().setPredictionCol(name).setProbabilityCol("").setRawPredictionCol("").transform(out)
+    return out.select(*rows.columns, F.array(*names).alias("predictions"))
+
+
+def cut_points(train: DataFrame, bins: list[int], features: list[str] = FEATURES, parallelism: int = 8) -> dict[int, dict[str, list[float]]]:
+    """For each number of bins, the thresholds at which a tree may cut each feature.
+
+    A tree that predicts a feature from itself gains by every cut it may make, so
+    it makes them all.  It learns from the feature's values and how often each occurs.
+    """
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), filled(c).alias("value")) for c in features])).alias("x")
+    counts = saved(train.select(each).groupBy("x.feature", "x.value").agg(F.count("*").alias("rows")).filter("NOT isnan(value)"), "feature-values")
+    counts = counts.withColumn(_VEC, array_to_vector(F.array("value")))
+
+    def cuts(cell: tuple[int, str]) -> list[float]:
+        b, feature = cell
+        own = counts.filter(F.col("feature") == feature)
+        if own.isEmpty():
+            return []
+        tree = DecisionTreeRegressor(featuresCol=_VEC, labelCol="value", weightCol="rows", maxBins=b, maxDepth=b - 1).fit(own)
+        return sorted(threshold for _, _, threshold in _splits(tree))
+
+    cells = [(b, feature) for b in bins for feature in features]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = dict(zip(cells, pool.map(cuts, cells)))
+    return {b: {feature: found[b, feature] for feature in features} for b in bins}
+
+
+def binned(rows: DataFrame, cuts: dict[str, list[float]], keep: list[str]) -> DataFrame:
+    """Rows that no tree with these cuts can tell apart, as one row with their number in ``rows``.
+
+    A feature becomes the number of cuts below it; ``keep`` are further columns in which rows must agree.
+    """
+    place = lambda c: sum([F.when(filled(c) > cut, 1.0).otherwise(0.0) for cut in cuts[c]], F.lit(0.0))
+    return rows.select(*keep, *[place(c).alias(c) for c in cuts]).groupBy(*keep, *cuts).agg(F.count("*").alias("rows"))
+
+
+def _splits(tree) -> list[tuple[int, int, float]]:
+    """Node, feature number and threshold of every internal node."""
+    rows, level = [], [(1, tree._call_java("rootNode"))]
+    while level:
+        node, part = level.pop()
+        if part.subtreeDepth():
+            split = part.split()
+            rows.append((node, split.featureIndex(), split.threshold()))
+            level += [(2 * node, part.leftChild()), (2 * node + 1, part.rightChild())]
+    return rows
+
+
 def split_nodes(model: TreeModel, spark: SparkSession) -> DataFrame:
     """``node, feature, threshold`` of every internal node; a tree without a split gives no rows.
 
     The root is node 1.  Rows with ``feature <= threshold`` go on to node
     ``2 * node``, the others to ``2 * node + 1``.
     """
-    rows, level = [], [(1, model.model._call_java("rootNode"))]
-    while level:
-        node, tree = level.pop()
-        if tree.subtreeDepth():
-            split = tree.split()
-            rows.append((node, model.features[split.featureIndex()], split.threshold()))
-            level += [(2 * node, tree.leftChild()), (2 * node + 1, tree.rightChild())]
+    rows = [(node, model.features[feature], threshold) for node, feature, threshold in _splits(model.model)]
     return spark.createDataFrame(rows, "node int, feature string, threshold double")
 
 

@@ -35,7 +35,7 @@ from enrollsight.operators.metrics import (
 from enrollsight.operators.naive_bayes import class_sum_aggs, fit_naive_bayes, model_from_sums
 from enrollsight.operators.ranking import with_rank
 from enrollsight.operators.segments import telling_segments
-from enrollsight.operators.tree import fit_tree, fit_trees, split_nodes, tree_summary_frame
+from enrollsight.operators.tree import binned, cut_points, fit_tree, fit_trees, predict_each, split_nodes, tree_summary_frame
 from enrollsight.plans.enrollees import (
     COMPARISON_TREE,
     SCORING_TREE,
@@ -52,7 +52,7 @@ from enrollsight.plans.scoring import resume_score
 from enrollsight.schema import CODED_FEATURES, FEATURES, ID, LABEL
 from enrollsight.sources.predictions import read_predictions_csv, write_predictions_csv
 from enrollsight.sources.tables import load_scoring, load_training, require_not_null
-from enrollsight.sources.workspace import fresh_dir
+from enrollsight.sources.workspace import fresh_dir, saved
 
 # ---------------------------------------------------------------- loading and features
 
@@ -500,13 +500,21 @@ def tree_grid(split, depths=range(3, 8), bins=range(2, 7), runs: int = 30,
     Every cell's tree is fitted ``runs`` times, in passes that its runs share, and
     all runs score the holdout in one scan.  Cells are submitted from a small
     thread pool so Spark can run their jobs side by side.
+
+    With few bins many rows look the same to a tree.  They are counted once for
+    each number of bins; fits and scores then use the counts.
     """
     cells = [(d, b) for d in depths for b in bins]
+    cuts = cut_points(split.train, list(bins))
+    cores = split.labelled.sparkSession.sparkContext.defaultParallelism
+    rows = {b: saved(binned(split.labelled, cuts[b], ["is_train", LABEL]).repartition(cores), "binned-enrollees") for b in bins}
 
     def one_cell(cell):
         d, b = cell
-        models = {f"run{r}": m for r, m in enumerate(fit_trees(split.train, d, b, runs))}
-        rates = metric_table(side_by_side(models, split.holdout)).collect()
+        trees = fit_trees(rows[b].filter("is_train"), d, b, runs, weight="rows")
+        predicted = predict_each(trees, rows[b].filter("NOT is_train")).select(
+            "rows", F.col(LABEL).alias("label"), F.posexplode("predictions").alias("model", "prediction"))
+        rates = metric_table(predicted, "rows").collect()
         accs = [r["accuracy"] for r in rates if r["accuracy"] is not None]
         aucs = [r["auc_hard"] for r in rates if r["auc_hard"] is not None]
         return (d, b, runs, sum(accs) / len(accs) if accs else None, sum(aucs) / len(aucs) if aucs else None)

@@ -106,9 +106,9 @@ def side_by_side(models: dict[str, object], holdout: DataFrame) -> DataFrame:
     )
 
 
-def metric_table(predictions: DataFrame) -> DataFrame:
+def metric_table(predictions: DataFrame, weight: str | None = None) -> DataFrame:
     """Per model: n_holdout, tp, fp, fn, tn, accuracy, auc_hard — one grouped aggregate."""
-    counts = predictions.groupBy("model").agg(*confusion_aggs("label", "prediction"))
+    counts = predictions.groupBy("model").agg(*confusion_aggs("label", "prediction", weight))
     return with_rates(counts).withColumnRenamed("n", "n_holdout")
 
 

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from enrollsight.functions.features import feature_array
 from enrollsight.operators.linear import fit_linear_svc, fit_logistic, fit_svm_sgd
+from enrollsight.operators.tree import _splits, binned, cut_points, fit_trees
 from enrollsight.plans import enrollee_jobs
 from enrollsight.plans.enrollees import load_split
+from enrollsight.schema import FEATURES
 
 from .conftest import data_dir
 
@@ -22,6 +24,16 @@ def small(spark):
     split.release()
 
 
+def test_trees_from_counts_equal_trees_from_rows(small):
+    train = small[0].train
+    cuts = cut_points(train, [3])[3]
+    counted = binned(train, cuts, ["target"])
+    (a,), (b,) = fit_trees(train, 4, 3, 1), fit_trees(counted, 4, 3, 1, weight="rows")
+    splits = [(node, feature, cuts[FEATURES[feature]].index(cut)) for node, feature, cut in _splits(a.model)]
+    assert splits and splits == [(node, feature, int(cut)) for node, feature, cut in _splits(b.model)]
+    assert counted.agg(F.sum("rows")).first()[0] == train.count()
+
+
 def test_sgd_svm_matches_the_recurrence(small):
     split, x, y = small
     z = 2 * y - 1
