@@ -1,11 +1,8 @@
-"""Streaming helpers: stream sources with explicit schemas and an idempotent keyed sink.
+"""Streaming helpers: stream sources with explicit schemas and a sink for distinct ratings.
 
-``KeyedUpsertSink`` turns an update-mode aggregation into a keyed table.  Each
-micro-batch writes its updated rows to ``<path>/batches/batch=<id>`` with
-overwrite, so a batch replayed after a restart rewrites the same folder with the
-same rows (the state store restores the state the batch started from).  Once a
-run has drained its input, :func:`merge_batches` folds the batches since the run
-before into the keyed table, so no batch is read by more than one run.
+``DistinctRatings`` keeps every valid rating once.  Each micro-batch writes its new
+rows to ``<path>/batch=<id>`` with overwrite and compares them only with batches
+before it, so a batch replayed after a restart writes the same rows again.
 """
 
 from __future__ import annotations
@@ -14,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from enrollsight.plans.rating_jobs import VERSIONS_SCHEMA, new_versions
 from enrollsight.sources.tables import conform, table_path
-from enrollsight.sources.versions import current_folder, read_current, replace_table
 
 
 def stream_table(spark: SparkSession, location: str | None, name: str, schema: T.StructType,
@@ -39,30 +36,25 @@ def stream_table(spark: SparkSession, location: str | None, name: str, schema: T
     return reader.parquet(path)
 
 
-class KeyedUpsertSink:
+class DistinctRatings:
+    """Adds the valid ratings of each micro-batch that no batch before it had.
+
+    Stored rows lie in a folder for each quarter, and only quarters in which an
+    arriving row was given are read, so late rows are found however late they are.
+    No task holds the ratings seen so far in memory.
+    """
+
     def __init__(self, path: str):
         self.path = path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batches/batch={batch_id}")
+        stored = self.read(batch.sparkSession).filter(F.col("batch") < batch_id) if batch_id else None
+        new = new_versions(stored, batch).hint("rebalance", F.col("quarter"))
+        new.write.mode("overwrite").partitionBy("quarter").parquet(f"{self.path}/batch={batch_id}")
 
-
-def merge_batches(spark: SparkSession, path: str, keys: list[str], values: list[str]) -> DataFrame:
-    """Bring the keyed table up to date and return it: per key, the values from the newest batch.
-
-    Call it when the query that fills the sink has ended, so that every batch is complete.
-    """
-    rows, table = spark.read.parquet(f"{path}/batches"), f"{path}/merged"
-    if current_folder(spark, table):
-        merged = read_current(spark, table)
-        last = merged.agg(F.max("batch")).first()[0]
-        rows = rows.filter(F.col("batch") > (-1 if last is None else last))
-        if rows.isEmpty():
-            return merged.select(*keys, *values)
-        rows = merged.unionByName(rows)
-    newest = F.max_by(F.struct(*values), "batch").alias("newest")
-    merged = rows.groupBy(*keys).agg(newest, F.max("batch").alias("batch")).select(*keys, "newest.*", "batch")
-    return replace_table(merged, table).select(*keys, *values)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All distinct valid ratings so far, with their quarter and batch."""
+        return spark.read.schema(T.StructType([*VERSIONS_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(self.path)
 
 
 def run_to_end(query) -> None:

@@ -1,5 +1,7 @@
 """Streaming jobs and resumable scoring: stopped and restarted runs end with whole, exact results."""
 
+import os
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -19,8 +21,6 @@ def split_table(src: str, dst_folder: str, pieces: int, first: int | None = None
     table = pq.read_table(src)
     n = table.num_rows
     bounds = [round(i * n / pieces) for i in range(pieces + 1)]
-    import os
-
     os.makedirs(dst_folder, exist_ok=True)
     for i in range(pieces if first is None else first):
         pq.write_table(table.slice(bounds[i], bounds[i + 1] - bounds[i]), f"{dst_folder}/part-{i:03d}.parquet")
@@ -90,6 +90,15 @@ def test_streaming_counts_continue_from_the_merged_table(spark, ratings_in_piece
     assert_same_rows(rerun.collect(), expected)
 
 
+def test_streams_keep_no_ratings_in_the_memory_of_tasks(spark, ratings_in_pieces):
+    location, src = ratings_in_pieces
+    out = f"{location}/ingest_out"
+    for _ in range(2):
+        got = rating_streams.streaming_ingest_ratings(spark, location, out=out, files_per_trigger=1)
+    assert not os.path.exists(f"{out}/_checkpoints/clean/state")
+    assert got.count() == got.distinct().count() > 0
+
+
 def test_resumable_scoring_writes_each_row_once(spark, scratch):
     location = scratch
     split_table(f"{data_dir('odd')}/aug_test.parquet", f"{location}/aug_test.parquet", 3)
