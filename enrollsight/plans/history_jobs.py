@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from enrollsight.functions.ratings import is_fully_valid, utc_day
 from enrollsight.operators import ratings as R
-from enrollsight.operators.history import activity_parts, spells, with_past
+from enrollsight.operators.history import activity_spells, frequent_keys, with_past
 from enrollsight.sources.tables import load_ratings
 
 #: Days without a rating after which a user's next one begins a new spell.
@@ -34,8 +34,8 @@ def user_retention_cohorts(spark: SparkSession, location: str | None) -> DataFra
 
 def user_activity_spells(spark: SparkSession, location: str | None, gap_days: int = GAP_DAYS) -> DataFrame:
     """userId, started_at, ended_at, n_ratings, n_movies: stretches in which a user never pauses for over ``gap_days``."""
-    gap = gap_days * MICROS_IN_DAY
-    return spells(activity_parts(R.clean_ratings(load_ratings(spark, location)), gap), gap)
+    ratings = load_ratings(spark, location).filter(is_fully_valid())
+    return activity_spells(R.clean_ratings(ratings), gap_days * MICROS_IN_DAY, frequent_keys(ratings, "userId"))
 
 
 def past_rating_features(spark: SparkSession, location: str | None) -> DataFrame:
@@ -44,5 +44,5 @@ def past_rating_features(spark: SparkSession, location: str | None) -> DataFrame
     Adds film_ratings_before, film_mean_before, user_ratings_before and
     user_mean_before.  Ratings given at the same moment don't see each other.
     """
-    rows = R.clean_ratings(load_ratings(spark, location))
-    return with_past(with_past(rows, "movieId", "film"), "userId", "user")
+    ratings = load_ratings(spark, location).filter(is_fully_valid())
+    return with_past(R.clean_ratings(ratings), {key: frequent_keys(ratings, key) for key in ("movieId", "userId")})

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from enrollsight.operators import history
 from enrollsight.operators.linear import fit_logistic
 from enrollsight.operators.titles import near_names
 from enrollsight.plans import catalogue_jobs, enrollee_jobs, history_jobs, privacy_jobs
@@ -27,6 +28,38 @@ def test_streamed_spells_equal_stored_ones(spark, folder, scratch):
     assert rows_of(streamed) == rows_of(history_jobs.user_activity_spells(spark, scratch))
 
 
+def random_ratings(spark):
+    rng = random.Random(5)
+    rows = {(rng.choice([1, 1, 1, rng.randrange(2, 40)]), rng.choice([1, 1, rng.randrange(2, 30)]), rng.randint(1, 10) / 2, rng.randrange(500) * 43_200) for _ in range(900)}
+    return sorted(rows), spark.createDataFrame(sorted(rows), "userId long, movieId long, rating double, s long").selectExpr("userId", "movieId", "rating", "timestamp_seconds(s) rated_at")
+
+
+@pytest.mark.parametrize("share", [0.0, 0.05, 1.1])
+def test_histories_read_whole_or_in_parts_are_equal(spark, monkeypatch, share):
+    monkeypatch.setattr(history, "FREQUENT_SHARE", share)
+    rows, ratings = random_ratings(spark)
+    frequent = {key: history.frequent_keys(ratings, key) for key in ("movieId", "userId")}
+    assert (frequent["userId"].count() == 0) == (share > 1)
+
+    def before(row, k):
+        stars = [r[2] for r in rows if r[k] == row[k] and r[3] < row[3]]
+        return len(stars), pytest.approx(sum(stars) / len(stars)) if stars else None
+
+    found = history.with_past(ratings, frequent).selectExpr("userId", "movieId", "rating", "unix_seconds(rated_at)", "struct(film_ratings_before, film_mean_before)", "struct(user_ratings_before, user_mean_before)")
+    found = {tuple(r[:4]): (tuple(r[4]), tuple(r[5])) for r in found.collect()}
+    assert found == {r: (before(r, 1), before(r, 0)) for r in rows}
+    gap, wanted = 3 * 86_400, []
+    for user, own in itertools.groupby(sorted(rows, key=lambda r: (r[0], r[3])), key=lambda r: r[0]):
+        spell = []
+        for r in [*own, (user, 0, 0, math.inf)]:
+            if spell and r[3] - spell[-1][3] > gap:
+                wanted.append((user, spell[0][3], spell[-1][3], len(spell), len({x[1] for x in spell})))
+                spell = []
+            spell.append(r)
+    spells = history.activity_spells(ratings, gap * 10 ** 6, frequent["userId"])
+    assert sorted(map(tuple, spells.selectExpr("userId", "unix_seconds(started_at)", "unix_seconds(ended_at)", "n_ratings", "n_movies").collect())) == sorted(wanted)
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
