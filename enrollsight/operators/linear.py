@@ -22,8 +22,11 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -73,6 +76,40 @@ class LinearModel:
         return spark.createDataFrame(rows, schema)
 
 
+class Blocks:
+    """Rows of doubles, persisted as matrices of some thousand rows for fits that pass over them many times."""
+
+    def __init__(self, rows: DataFrame):
+        self.width = width = len(rows.columns)
+
+        def matrices(batches):
+            for batch in batches:
+                block = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+                yield pa.RecordBatch.from_pydict({"block": pa.array([block.tobytes()], pa.binary())})
+
+        self.rows = rows.mapInArrow(matrices, "block binary").persist(StorageLevel.MEMORY_AND_DISK)
+        self.size = int(self.sums(lambda block: np.array([float(len(block))]), 1)[0])
+
+    def sums(self, of_block: Callable[[np.ndarray], np.ndarray], length: int) -> np.ndarray:
+        """The sum over all blocks of an array of ``length`` numbers; each task returns one such array."""
+        width = self.width
+
+        def of_task(batches):
+            total = np.zeros(length)
+            for batch in batches:
+                for block in batch.column(0):
+                    total += of_block(np.frombuffer(block.as_buffer()).reshape(-1, width))
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([total.tolist()], pa.list_(pa.float64()))})
+
+        return sum((np.array(r.sums) for r in self.rows.mapInArrow(of_task, "sums array<double>").collect()), np.zeros(length))
+
+    def __enter__(self) -> Blocks:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.rows.unpersist()
+
+
 def _norm(v: list[float]) -> float:
     return math.sqrt(sum(x * x for x in v))
 
@@ -142,63 +179,19 @@ def _vectorised(train: DataFrame, label: str, features: list[str]) -> DataFrame:
     )
 
 
-def _array_sql(values: list[float]) -> str:
-    return "array(" + ", ".join(_sql_double(v) for v in values) + ")"
-
-
-def _margin_sql(features_array: str, weights: list[float]) -> str:
-    """``w . x`` in SQL with the weights as one array literal.
-
-    The literal array is handed to the generated code as an object, so the
-    compiled code is the same for every ``w`` and is compiled once.
-    """
-    return (f"aggregate(zip_with({features_array}, {_array_sql(weights)}, (a, b) -> a * b), "
-            f"0D, (acc, v) -> acc + v)")
-
-
-def _stats_select(m: str, h: float, d: int, suffix: str = "") -> list[str]:
-    """Sums of the smoothed hinge, its gradient and its Hessian entries at margins ``m``."""
-    lo = _sql_double(1 - h)
-    lin = f"({m} <= {lo})"
-    quad = f"({m} < 1D AND {m} > {lo})"
-    out = [f"sum(CASE WHEN {lin} THEN 1D - {m} - {_sql_double(h / 2)} "
-           f"WHEN {quad} THEN (1D - {m}) * (1D - {m}) / {_sql_double(2 * h)} ELSE 0D END) AS f{suffix}"]
-    out += [f"sum(CASE WHEN {lin} THEN -z * x{j} WHEN {quad} THEN ({m} - 1D) / {_sql_double(h)} * z * x{j} "
-            f"ELSE 0D END) AS g{j}{suffix}" for j in range(d)]
-    out += [f"sum(CASE WHEN {quad} THEN x{j} * x{k} ELSE 0D END) AS h{j}_{k}{suffix}"
-            for j in range(d) for k in range(j, d)]
-    return out
-
+def _hinge_sums(x: np.ndarray, z: np.ndarray, m: np.ndarray, h: float) -> np.ndarray:
+    """Sums of the smoothed hinge, its gradient and ``h`` times its Hessian at margins ``m``, in one array."""
+    lin, quad = m <= 1 - h, (m < 1) & (m > 1 - h)
+    curved, short = x[quad], 1 - m[quad]
+    value = (1 - m[lin] - h / 2).sum() + (short ** 2).sum() / (2 * h)
+    gradient = -(z[lin] @ x[lin]) - (short / h * z[quad]) @ curved
+    return np.concatenate([[value], gradient, (curved.T @ curved).ravel()])
 
-def _observed_sums(rows: DataFrame, aggregates: list[str]) -> dict:
-    """Evaluate SQL aggregates ``expr AS name`` over ``rows`` in one single-stage pass.
 
-    The sums are observed metrics of a no-op write: per-task partial results
-    are merged on the Spark driver once per task, with no shuffle stage.
-    """
-    observed = Observation(f"pass_{uuid.uuid4().hex}")
-    exprs = [F.expr(a) for a in aggregates]
-    rows.observe(observed, *exprs).write.format("noop").mode("overwrite").save()
-    return observed.get
-
-
-def _solve(a: list[list[float]], b: list[float]) -> list[float]:
-    """Gaussian elimination with partial pivoting for the small d x d Newton system."""
-    d = len(b)
-    m = [row[:] + [b[i]] for i, row in enumerate(a)]
-    for col in range(d):
-        piv = max(range(col, d), key=lambda r: abs(m[r][col]))
-        m[col], m[piv] = m[piv], m[col]
-        p = m[col][col]
-        for r in range(col + 1, d):
-            f = m[r][col] / p
-            if f:
-                for k in range(col, d + 1):
-                    m[r][k] -= f * m[col][k]
-    x = [0.0] * d
-    for r in range(d - 1, -1, -1):
-        x[r] = (m[r][d] - sum(m[r][k] * x[k] for k in range(r + 1, d))) / m[r][r]
-    return x
+def _hinge_values(m: np.ndarray, h: float) -> float:
+    """Sum of the smoothed hinge at margins ``m``."""
+    short = 1 - m[m < 1]
+    return np.where(short < h, short ** 2 / (2 * h), short - h / 2).sum()
 
 
 # Smoothing widths of the Huber-smoothed hinge, from coarse to fine.
@@ -212,12 +205,11 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
 
     ``solver="newton"`` (default) follows a Huber-smoothed hinge from width 1
     down to 1e-6, taking Newton steps at each width.  Each step is one
-    single-stage pass over the persisted rows whose observed metrics sum the
-    objective at 30 step lengths along the Newton direction and the
-    objective, gradient and d(d+1)/2 Hessian entries at the full step.  The best step length is
+    pass over the persisted rows that sums the objective at 30 step lengths
+    along the Newton direction and the objective, gradient and Hessian at
+    the full step.  The best step length is
     taken; only when it is not the full step does the next Newton system
-    cost another pass.  Weights enter the SQL as one array literal, so the
-    generated code is compiled once per smoothing width.  The smoothed optimum at width h is within O(h) of the
+    cost another pass.  The smoothed optimum at width h is within O(h) of the
     hinge optimum in objective.  ``solver="owlqn"`` uses
     ``pyspark.ml.LinearSVC``, whose quasi-Newton method on the non-smooth loss
     stops short of the optimum (about 0.4% off in weight norm on our data).
@@ -232,76 +224,56 @@ def fit_linear_svc(train: DataFrame, label: str = LABEL, features: list[str] = F
         raise ValueError(f"unknown solver {solver}")
     d = len(features)
     z = (F.col(label) * 2 - 1).cast("double").alias("z")
-    data = train.select(z, *[filled(c).alias(f"x{j}") for j, c in enumerate(features)])
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    ts = [2.0 ** -k for k in range(30)]
-    xcols = [f"x{j}" for j in range(d)]
-    xarr = f"array({', '.join(xcols)})"
+    with Blocks(train.select(z, *[filled(c).cast("double").alias(f"x{j}") for j, c in enumerate(features)])) as data:
+        return _newton_svc(data, list(features), reg, max_iter, tol, name)
+
+
+def _newton_svc(data: Blocks, features: list[str], reg: float, max_iter: int, tol: float, name: str) -> LinearModel:
+    n, d = data.size, len(features)
+    lengths = 2.0 ** -np.arange(30)
+    size = 1 + d + d * d
     passes = 0
 
-    def unpack(r, w, h, suffix=""):
-        ww = sum(x * x for x in w)
-        f = float(r[f"f{suffix}"] or 0.0) / n + reg / 2 * ww
-        g = [float(r[f"g{j}{suffix}"] or 0.0) / n + reg * w[j] for j in range(d)]
-        hess = [[0.0] * d for _ in range(d)]
-        for j in range(d):
-            for k in range(j, d):
-                hess[j][k] = hess[k][j] = float(r[f"h{j}_{k}{suffix}"] or 0.0) / (n * h)
-            hess[j][j] += reg
-        return f, g, hess
+    def unpack(sums, w, h):
+        hessian = sums[1 + d:].reshape(d, d) / (n * h) + reg * np.eye(d)
+        return sums[0] / n + reg / 2 * (w @ w), sums[1:1 + d] / n + reg * w, hessian
 
     def stats(w, h):
         nonlocal passes
         passes += 1
-        rows = data.selectExpr(*xcols, "z", f"z * {_margin_sql(xarr, w)} AS m")
-        return unpack(_observed_sums(rows, _stats_select("m", h, d)), w, h)
+        return unpack(data.sums(lambda b: _hinge_sums(b[:, 1:], b[:, 0], b[:, 0] * (b[:, 1:] @ w), h), size), w, h)
 
     def search(w, step, h):
-        """Objective at 30 step lengths, and the statistics at the full step, in one pass."""
+        """Objective sums at 30 step lengths, and the statistics at the full step, in one pass."""
         nonlocal passes
         passes += 1
-        lo, h2, hh = _sql_double(1 - h), _sql_double(h / 2), _sql_double(2 * h)
-        trials = []
-        for i, t in enumerate(ts):
-            m = f"(a - {_sql_double(t)} * b)"
-            trials.append(f"sum(CASE WHEN {m} >= 1D THEN 0D WHEN {m} > {lo} THEN (1D - {m}) * (1D - {m}) / {hh} "
-                          f"ELSE 1D - {m} - {h2} END) AS t{i}")
-        rows = data.selectExpr(*xcols, "z", f"z * {_margin_sql(xarr, w)} AS a",
-                               f"z * {_margin_sql(xarr, step)} AS b")
-        return _observed_sums(rows, trials + _stats_select("(a - b)", h, d, "_full"))
 
-    try:
-        n = data.count()
-        w = [0.0] * d
-        if n == 0:
-            return LinearModel(name, w, list(features), "svm", 0)
-        for level, h in enumerate(SMOOTHING_WIDTHS):
-            last = level == len(SMOOTHING_WIDTHS) - 1
-            # Stop a width once the Newton decrement g.H^-1.g is negligible against the objective.
-            level_tol = tol if last else 1e-9
-            f0, g, hess = stats(w, h)
-            for _ in range(max_iter):
-                step = _solve(hess, g)
-                decrement = sum(a * b for a, b in zip(g, step))
-                if not decrement > level_tol * max(f0, 1.0):
-                    break
-                r = search(w, step, h)
-                best_t, best_f = 0.0, f0
-                for i, t in enumerate(ts):
-                    cand = [a - t * b for a, b in zip(w, step)]
-                    fc = float(r[f"t{i}"] or 0.0) / n + reg / 2 * sum(x * x for x in cand)
-                    if fc < best_f:
-                        best_t, best_f = t, fc
-                if best_t == 0.0:
-                    break
-                w = [a - best_t * b for a, b in zip(w, step)]
-                if best_t == 1.0:
-                    f0, g, hess = unpack(r, w, h, "_full")
-                else:
-                    f0, g, hess = stats(w, h)
-        return LinearModel(name, w, list(features), "svm", passes)
-    finally:
-        data.unpersist()
+        def of_block(block):
+            z, x = block[:, 0], block[:, 1:]
+            a, b = z * (x @ w), z * (x @ step)
+            return np.concatenate([[_hinge_values(a - t * b, h) for t in lengths], _hinge_sums(x, z, a - b, h)])
+
+        sums = data.sums(of_block, len(lengths) + size)
+        return sums[:len(lengths)], sums[len(lengths):]
+
+    w = np.zeros(d)
+    for level, h in enumerate(SMOOTHING_WIDTHS if n else []):
+        # Stop a width once the Newton decrement g.H^-1.g is negligible against the objective.
+        level_tol = tol if level == len(SMOOTHING_WIDTHS) - 1 else 1e-9
+        f0, g, hessian = stats(w, h)
+        for _ in range(max_iter):
+            step = np.linalg.solve(hessian, g)
+            if not g @ step > level_tol * max(f0, 1.0):
+                break
+            values, full = search(w, step, h)
+            trials = w - lengths[:, None] * step
+            values = values / n + reg / 2 * (trials ** 2).sum(axis=1)
+            best = int(np.argmin(values))
+            if not values[best] < f0:
+                break
+            w = trials[best]
+            f0, g, hessian = unpack(full, w, h) if best == 0 else stats(w, h)
+    return LinearModel(name, w.tolist(), features, "svm", passes)
 
 
 def fit_logistic(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,

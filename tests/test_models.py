@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from enrollsight.functions.features import feature_array
-from enrollsight.operators.linear import fit_linear_svc, fit_logistic, fit_svm_sgd
+from enrollsight.operators.linear import Blocks, _hinge_sums, _hinge_values, fit_linear_svc, fit_logistic, fit_svm_sgd
 from enrollsight.operators.tree import _splits, binned, cut_points, fit_trees
 from enrollsight.plans import enrollee_jobs
 from enrollsight.plans.enrollees import load_split
@@ -51,6 +51,21 @@ def test_sgd_svm_matches_the_recurrence(small):
     assert np.allclose(got, w, rtol=1e-9, atol=1e-12)
 
 
+def test_sums_over_blocks_equal_sums_over_all_rows(small, spark):
+    _, x, y = small
+    rows = np.column_stack([2 * y - 1, x])
+    w = np.linspace(-0.02, 0.03, x.shape[1])
+
+    def of_rows(b):
+        m = b[:, 0] * (b[:, 1:] @ w)
+        return np.append(_hinge_sums(b[:, 1:], b[:, 0], m, 0.5), _hinge_values(m, 0.5))
+
+    wanted = of_rows(rows)
+    with Blocks(spark.createDataFrame(rows.tolist(), [f"c{j}" for j in range(rows.shape[1])]).repartition(5)) as blocks:
+        assert blocks.size == len(rows) and np.allclose(blocks.sums(of_rows, len(wanted)), wanted, rtol=1e-10)
+    assert wanted[0] == pytest.approx(wanted[-1])
+
+
 def test_logistic_reaches_the_newton_optimum(small):
     split, x, y = small
     w = np.zeros(x.shape[1])
