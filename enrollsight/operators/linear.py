@@ -10,7 +10,7 @@ loss: ``w`` starts at 0 and step ``t`` sets
     eta_t = step / sqrt(t), z = 2 * label - 1,
 
 stopping from step 2 once ``||w_t - w_{t-1}|| < tol * max(||w_t||, 1)``.  Each step
-is one aggregate over the persisted training rows; only the twelve partial sums
+is one pass over the persisted training rows; only twelve sums for each task
 come back to the Spark driver.
 
 ``fit_linear_svc`` finds the converged optimum of the same hinge loss and
@@ -21,7 +21,6 @@ penalty with Newton steps on a smoothed hinge (see its docstring);
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,7 +29,7 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,59 +109,49 @@ class Blocks:
         self.rows.unpersist()
 
 
-def _norm(v: list[float]) -> float:
-    return math.sqrt(sum(x * x for x in v))
-
-
-def _sql_double(x: float) -> str:
-    """A double literal for Spark SQL that parses back to exactly ``x``."""
-    if math.isfinite(x):
-        return f"{float(x)!r}D"
-    return f"CAST('{'NaN' if math.isnan(x) else ('Infinity' if x > 0 else '-Infinity')}' AS DOUBLE)"
-
-
 def fit_svm_sgd(train: DataFrame, label: str = LABEL, features: list[str] = FEATURES,
                 num_iterations: int = 100, step: float = 1.0, reg: float = 0.01,
                 convergence_tol: float = 0.001, name: str = "svm") -> LinearModel:
     """Full-batch subgradient descent on the hinge loss, as described in the module doc.
 
     ``train`` may hold features already transformed (e.g. centred); the columns
-    named in ``features`` are read with NULL as 0.0.  The rows are persisted
-    once as ``v_j = z * x_j``.  Each step is one pass that computes the margin
-    ``w . v`` (weights as SQL literals) and collects the twelve sums
-    ``sum(CASE WHEN w . v < 1 THEN v_j ELSE 0 END)`` as observed metrics of a
-    no-op write: a single stage with no shuffle, whose per-task sums Spark
-    merges once per task even when tasks are retried.
+    named in ``features`` are read with NULL as 0.0.
     """
+    return fit_svms_sgd(train, 1, label, features, num_iterations, step, reg, convergence_tol, name)[0]
+
+
+def fit_svms_sgd(train: DataFrame, runs: int, label: str = LABEL, features: list[str] = FEATURES,
+                 num_iterations: int = 100, step: float = 1.0, reg: float = 0.01,
+                 convergence_tol: float = 0.001, name: str = "svm") -> list[LinearModel]:
+    """Fit :func:`fit_svm_sgd` ``runs`` times on the same rows, each run with weights of its own.
+
+    The rows are persisted once as matrices of ``z * x``, and every pass over
+    them makes the same step of all runs.
+    """
+    d = len(features)
+    weights, steps, going = np.zeros((runs, d)), np.zeros(runs, int), np.ones(runs, bool)
     z = F.col(label) * 2 - 1
-    data = train.select(*[(z * filled(c)).alias(f"v{j}") for j, c in enumerate(features)])
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n = data.count()
-        d = len(features)
-        w = [0.0] * d
-        if n == 0:
-            return LinearModel(name, w, list(features), "svm", 0)
-        vs = [f"v{j}" for j in range(d)]
-        sums = [F.expr(f"sum(CASE WHEN m < 1 THEN v{j} ELSE 0D END)").alias(f"s{j}") for j in range(d)]
-        done = 0
-        for t in range(1, num_iterations + 1):
-            margin = " + ".join(f"{_sql_double(wj)} * v{j}" for j, wj in enumerate(w))
-            observed = Observation(f"svm_sgd_step_{uuid.uuid4().hex}")
-            data.selectExpr(*vs, f"{margin} AS m").observe(observed, *sums).write.format("noop").mode(
-                "overwrite"
-            ).save()
-            row = observed.get
+    with Blocks(train.select(*[(z * filled(c)).cast("double").alias(f"v{j}") for j, c in enumerate(features)])) as data:
+        for t in range(1, num_iterations + 1 if data.size else 1):
+            old = weights[going]
+            sums = data.sums(lambda v: _short_sums(v, old).ravel(), old.size).reshape(old.shape)
             eta = step / math.sqrt(t)
-            new_w = [(1 - reg * eta) * wj + eta * (float(row[f"s{j}"] or 0.0) / n) for j, wj in enumerate(w)]
-            change = _norm([a - b for a, b in zip(new_w, w)])
-            w = new_w
-            done = t
-            if t > 1 and change < convergence_tol * max(_norm(w), 1.0):
+            new = (1 - reg * eta) * old + eta * (sums / data.size)
+            weights[going], steps[going] = new, t
+            if t > 1:
+                change, size = np.linalg.norm(new - old, axis=1), np.linalg.norm(new, axis=1)
+                going[going] = ~(change < convergence_tol * np.maximum(size, 1.0))
+            if not going.any():
                 break
-        return LinearModel(name, w, list(features), "svm", done)
-    finally:
-        data.unpersist()
+    return [LinearModel(name, w.tolist(), list(features), "svm", int(n)) for w, n in zip(weights, steps)]
+
+
+def _short_sums(v: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each row of ``weights``, the sum of the rows of ``v`` whose margin is below 1."""
+    short = weights @ v.T < 1
+    sums = short.astype(float) @ v
+    # A value that isn't finite must not count where its row is left out.
+    return sums if np.isfinite(sums).all() else np.array([v[rows].sum(axis=0) for rows in short])
 
 
 def _iterations(model) -> int:

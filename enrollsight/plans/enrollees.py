@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from enrollsight.functions.features import DEFAULT_SEED, DEFAULT_TRAIN_FRACTION, is_train, split_bucket
-from enrollsight.operators.linear import LinearModel, fit_logistic, fit_svm_sgd
+from enrollsight.operators.linear import LinearModel, fit_logistic, fit_svm_sgd, fit_svms_sgd
 from enrollsight.operators.metrics import confusion_aggs, with_rates
 from enrollsight.operators.naive_bayes import NaiveBayesModel, fit_naive_bayes
 from enrollsight.operators.tree import TreeModel, fit_tree, fit_trees
@@ -115,11 +115,13 @@ def metric_table(predictions: DataFrame, weight: str | None = None) -> DataFrame
 def fit_runs(kind: str, train: DataFrame, runs: int) -> list:
     """Fit one kind of model ``runs`` times on the same rows.
 
-    Trees share their passes; the other fits run side by side.
+    Trees share their passes, and so do SVMs; the other fits run side by side.
     """
     if kind == "tree":
         return fit_trees(train, *COMPARISON_TREE, runs=runs)
-    fit = {"svm": fit_svm_sgd, "logistic": fit_logistic, "naive_bayes": fit_naive_bayes}[kind]
+    if kind == "svm":
+        return fit_svms_sgd(train, runs)
+    fit = {"logistic": fit_logistic, "naive_bayes": fit_naive_bayes}[kind]
     with ThreadPoolExecutor(max_workers=runs) as pool:
         return list(pool.map(lambda _: fit(train), range(runs)))
 

@@ -8,7 +8,7 @@ from enrollsight.functions.features import feature_array
 from enrollsight.operators.linear import Blocks, _hinge_sums, _hinge_values, fit_linear_svc, fit_logistic, fit_svm_sgd
 from enrollsight.operators.tree import _splits, binned, cut_points, fit_trees
 from enrollsight.plans import enrollee_jobs
-from enrollsight.plans.enrollees import load_split
+from enrollsight.plans.enrollees import fit_runs, load_split
 from enrollsight.schema import FEATURES
 
 from .conftest import data_dir
@@ -51,6 +51,20 @@ def test_sgd_svm_matches_the_recurrence(small):
     assert np.allclose(got, w, rtol=1e-9, atol=1e-12)
 
 
+def test_repeated_svms_share_their_passes(small, monkeypatch):
+    one, passes, sums = fit_svm_sgd(small[0].train), [], Blocks.sums
+    monkeypatch.setattr(Blocks, "sums", lambda *args: passes.append(1) or sums(*args))
+    models = fit_runs("svm", small[0].train, 4)
+    assert len(models) == 4 and all(np.allclose(m.weights, one.weights, rtol=1e-9) and m.iterations == one.iterations for m in models)
+    assert len(passes) == 1 + one.iterations  # the first one counts the rows
+
+
+def test_values_that_are_not_finite_count_only_where_their_row_does(spark):
+    rows = spark.createDataFrame([(1.0, 1.0, 2.0), (0.0, float("nan"), 1.0), (1.0, 0.5, 0.0)], "target double, a double, b double")
+    model = fit_svm_sgd(rows, features=["a", "b"], num_iterations=1)
+    assert model.weights == pytest.approx([0.5, 2 / 3])
+
+
 def test_sums_over_blocks_equal_sums_over_all_rows(small, spark):
     _, x, y = small
     rows = np.column_stack([2 * y - 1, x])
